@@ -75,12 +75,20 @@ def classify(scored: DataFrame, threshold, inclusive: bool = False) -> DataFrame
 def tuned_threshold(scored_train: DataFrame, group_cols=()) -> DataFrame:
     """Per group: the training probability with the largest F1 for class 1.0 (ties to the
     highest) and that F1.  Exact over every distinct probability."""
-    rows = scored_train.select(*group_cols, F.col("probability").alias("score"), F.col("label").cast("int").alias("y"))
-    counts = curves.threshold_counts(rows, list(group_cols))
-    best = curves.best_threshold(curves.f1_by_threshold(counts, list(group_cols)), list(group_cols))
+    groups = list(group_cols) or ["_all"]
+    rows = scored_train.withColumn("_all", F.lit(0)).select(
+        *groups, F.col("probability").alias("score"), F.col("label").cast("int").alias("y")
+    )
+    counts = curves.threshold_counts(rows, groups)
+    best = curves.best_threshold(curves.f1_by_threshold(counts, groups), groups)
     return best.select(*group_cols, F.col("f1").alias("max_f1"), "best_threshold")
 
 
+def tuned_threshold_value(scored_train: DataFrame) -> float:
+    """The tuned threshold as a number (one aggregate row comes back)."""
+    return float(tuned_threshold(scored_train).first()["best_threshold"])
+
+
 def coefficients(spark: SparkSession, model: LogisticRegressionModel, width: int | None = None) -> DataFrame:
     """(term, coefficient): the intercept, then one weight per feature on the input scale."""
     weights = model.coefficients.toArray().tolist()

@@ -103,3 +103,116 @@ def index_features(spark: SparkSession, data_dir: str) -> DataFrame:
     labeled = labeled_rows(spark, data_dir)
     return indexing.index_features(labeled, indexing.fit_feature_indexer(labeled))
 
+
+
+# Reference SQL (DuckDB) for the tests.  ``parsed`` strips one carriage return and the
+# trailing commas, splits on commas, and reads each feature field as a number.
+PARSED_LINES_SQL = r"""
+WITH l AS (
+  SELECT line_id, file_name, value,
+         regexp_replace(CASE WHEN suffix(value, chr(13)) THEN left(value, length(value) - 1) ELSE value END,
+                        ',+$', '') AS body
+  FROM kdd_lines
+), p AS (
+  SELECT *, string_split(body, ',') AS parts FROM l
+), parsed AS (
+  SELECT line_id, file_name, value, parts[len(parts)] AS token,
+         (len(parts) - 1)::INT AS width,
+         [CASE WHEN regexp_full_match(trim(x), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+               THEN TRY_CAST(trim(x) AS DOUBLE)
+               WHEN trim(x) = 'NaN' THEN 'NaN'::DOUBLE END
+          FOR x IN parts[1:len(parts) - 1]] AS features
+  FROM p
+), checked AS (
+  SELECT *, CASE WHEN token = 'anomaly' THEN 0.0 ELSE 1.0 END AS label,
+         CASE WHEN width = 0 THEN 'no_features'
+              WHEN width <> 41 THEN 'wrong_width'
+              WHEN list_bool_or([x IS NULL FOR x IN features]) THEN 'not_numeric'
+              WHEN list_bool_or([NOT isfinite(x) FOR x IN features]) THEN 'not_finite' END AS reason
+  FROM parsed
+), valid AS (
+  SELECT line_id, features, label FROM checked WHERE reason IS NULL
+), cells AS (
+  SELECT line_id, label, unnest(generate_series(0, 40))::INT AS slot, unnest(features) + 0.0 AS value FROM valid
+)
+"""
+
+SCAN_LINES_SQL = "SELECT line_id, value FROM kdd_lines"
+
+PARSE_FEATURES_SQL = PARSED_LINES_SQL + "SELECT line_id, width, features FROM parsed"
+
+ENCODE_LABEL_SQL = PARSED_LINES_SQL + "SELECT line_id, token, label FROM checked"
+
+LOAD_LABELED_LINES_SQL = PARSED_LINES_SQL + "SELECT line_id, features, label FROM valid"
+
+QUARANTINE_BAD_LINES_SQL = PARSED_LINES_SQL + """
+SELECT line_id, file_name, value, reason FROM checked WHERE reason IS NOT NULL
+"""
+
+LABEL_TOKEN_PROFILE_SQL = PARSED_LINES_SQL + """
+SELECT token, any_value(label) AS label, count(*) AS lines FROM checked GROUP BY token
+"""
+
+LINE_WIDTH_PROFILE_SQL = PARSED_LINES_SQL + """
+SELECT file_name, width, count(*) AS lines, width = 41 AS expected FROM parsed GROUP BY file_name, width
+"""
+
+DUPLICATE_LINES_REPORT_SQL = """
+SELECT value, count(*) AS copies, min(line_id) AS first_line_id FROM kdd_lines GROUP BY value HAVING count(*) >= 2
+"""
+
+PREVIEW_ROWS_SQL = PARSED_LINES_SQL + "SELECT line_id, features, label FROM valid ORDER BY line_id LIMIT 20"
+
+SEEDED_SPLIT_SQL = PARSED_LINES_SQL + """
+SELECT line_id, 100 AS seed, b::INT AS bucket, b < 7000 AS is_train
+FROM (SELECT line_id, ('0x' || substr(md5('100:' || line_id), 1, 8))::BIGINT % 10000 AS b FROM valid)
+"""
+
+SPLIT_SIZES_BY_SEED_SQL = PARSED_LINES_SQL + """
+, s AS (
+  SELECT seed, label, ('0x' || substr(md5(seed || ':' || line_id), 1, 8))::BIGINT % 10000 < 7000 AS tr
+  FROM valid, (SELECT unnest(generate_series(100, 1000, 100))::INT AS seed)
+)
+SELECT seed, count(*) FILTER (WHERE tr) AS train_rows, count(*) FILTER (WHERE NOT tr) AS test_rows,
+       count(*) FILTER (WHERE tr AND label = 0) AS train_anomalies,
+       count(*) FILTER (WHERE NOT tr AND label = 0) AS test_anomalies
+FROM s GROUP BY seed
+"""
+
+INDEX_LABELS_SQL = PARSED_LINES_SQL + """
+SELECT label, label::VARCHAR AS label_text, count(*) AS rows,
+       (row_number() OVER (ORDER BY count(*) DESC, label::VARCHAR) - 1)::DOUBLE AS label_index
+FROM valid GROUP BY label
+"""
+
+DECODE_LABELS_SQL = PARSED_LINES_SQL + """
+, idx AS (
+  SELECT label, (row_number() OVER (ORDER BY count(*) DESC, label::VARCHAR) - 1)::DOUBLE AS label_index
+  FROM valid GROUP BY label
+)
+SELECT line_id, label, label_index, label::VARCHAR AS decoded_label FROM valid JOIN idx USING (label)
+"""
+
+FEATURE_SUMMARY_SQL = PARSED_LINES_SQL + """
+SELECT slot, count(value) AS rows, avg(value) AS mean, stddev_samp(value) AS stddev, min(value) AS min,
+       max(value) AS max, count(DISTINCT value) AS distinct
+FROM cells GROUP BY slot
+"""
+
+_CATEGORY_MAPS = """
+, vals AS (SELECT DISTINCT slot, value FROM cells),
+cat AS (SELECT slot FROM vals GROUP BY slot HAVING count(*) <= 4),
+maps AS (
+  SELECT slot, value, (row_number() OVER (PARTITION BY slot ORDER BY value <> 0, value) - 1)::INT AS category_index
+  FROM vals JOIN cat USING (slot)
+)
+"""
+
+DETECT_CATEGORICAL_SQL = PARSED_LINES_SQL + _CATEGORY_MAPS + "SELECT slot, value, category_index FROM maps"
+
+INDEX_FEATURES_SQL = PARSED_LINES_SQL + _CATEGORY_MAPS + """
+SELECT line_id, any_value(label) AS label,
+       list(coalesce(m.category_index::DOUBLE, c.value) ORDER BY c.slot) AS indexed_features
+FROM cells c LEFT JOIN maps m ON m.slot = c.slot AND m.value = c.value
+GROUP BY line_id
+"""

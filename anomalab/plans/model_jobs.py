@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from anomalab.operators import indexing, logreg, split, tree
-from anomalab.plans.line_jobs import labeled_rows
+from anomalab.plans.line_jobs import PARSED_LINES_SQL, labeled_rows
 from anomalab.session import fresh_path
 from anomalab.sources import connections
 from anomalab.sources.lines import DEFAULT_WIDTH
@@ -244,3 +244,24 @@ def batch_score_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     path = fresh_path(spark, "scored-connections")
     score_records(encoded, model, threshold).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# Reference SQL (DuckDB) for the exact root split: cumulative counts per slot in value
+# order, midpoints to the next distinct value, and the largest gain.
+TREE_ROOT_SPLIT_SQL = PARSED_LINES_SQL + """
+, per AS (
+  SELECT slot, value, count(*) AS n, count(*) FILTER (WHERE label = 0) AS a FROM cells GROUP BY slot, value
+), cum AS (
+  SELECT *, sum(n) OVER w AS nl, sum(a) OVER w AS al, lead(value) OVER w AS nxt,
+         sum(n) OVER (PARTITION BY slot) AS nn, sum(a) OVER (PARTITION BY slot) AS aa
+  FROM per WINDOW w AS (PARTITION BY slot ORDER BY value)
+), g AS (
+  SELECT slot, (value + nxt) / 2 AS threshold,
+         (2.0 * aa * (nn - aa) / nn - 2.0 * al * (nl - al) / nl - 2.0 * (aa - al) * ((nn - nl) - (aa - al)) / (nn - nl)) AS d,
+         nn, nl::BIGINT AS left_rows, (nn - nl)::BIGINT AS right_rows, al::BIGINT AS left_anomalies,
+         (aa - al)::BIGINT AS right_anomalies
+  FROM cum WHERE nxt IS NOT NULL
+)
+SELECT slot, threshold, d / nn AS gain, left_rows, right_rows, left_anomalies, right_anomalies
+FROM g WHERE d > 0 ORDER BY d DESC, slot, threshold LIMIT 1
+"""

@@ -48,10 +48,7 @@ def threshold_counts(
     )
     per_score = per_score.withColumn("_desc", -F.col("threshold")).withColumn("_one", F.lit(1).cast("long"))
     cum = running_totals(per_score, group_cols, "_desc", ["pos", "neg", "_one"])
-    totals = per_score.groupBy(*group_cols).agg(
-        F.sum("pos").alias("positives"), F.sum("neg").alias("negatives")
-    )
-    return join_on_keys(cum, totals, group_cols, "inner").select(
+    return cum.select(
         *group_cols,
         "threshold",
         "pos",
@@ -59,8 +56,8 @@ def threshold_counts(
         F.col("cum_pos").alias("tp"),
         F.col("cum_neg").alias("fp"),
         F.col("cum__one").cast("int").alias("rank"),
-        "positives",
-        "negatives",
+        F.col("tot_pos").alias("positives"),
+        F.col("tot_neg").alias("negatives"),
     )
 
 

@@ -1,11 +1,16 @@
-"""Running totals along an ordered key without sending a whole group to one task.
-
-A plain ``Window.partitionBy(g).orderBy(key)`` puts every row of a group in one task; a
-detector or a feature slot can hold a third of all rows.  Instead the key range of each
-group is cut into ordered buckets at approximate quantiles, running totals are taken
-inside each (group, bucket) window, and each bucket adds the total of the buckets before
-it.  The bucket table has at most ``groups x buckets`` rows, so joining it back is cheap;
-adaptive execution broadcasts it once its real size is known.
+"""Running totals along an ordered key without sending an unbounded group to one task.
+
+Input rows are already aggregated to one row per (group, key).  Two plans:
+
+* When the largest group has at most ``max_window_rows`` keys (checked with one small
+  aggregate), a window partitioned by the group computes the running totals: each group
+  fits comfortably in one task, and groups are spread over tasks by hash.
+* Otherwise the key range of each group is cut into ordered buckets at approximate
+  quantiles, running totals are taken inside each (group, bucket) window, and each bucket
+  adds the total of the buckets before it.  The bucket table has at most
+  ``groups x buckets`` rows, so joining it back is cheap; adaptive execution broadcasts
+  it once its real size is known.  A group holding a third of all rows is then split
+  into ``buckets`` tasks.
 """
 
 from __future__ import annotations
@@ -16,6 +21,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 64
+# Largest group (in distinct keys) whose running totals are computed in a single task.
+MAX_WINDOW_ROWS = 2_000_000
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -31,6 +38,12 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
+def largest_group(df: DataFrame, group_cols: Sequence[str]) -> int:
+    """Rows in the largest group (one aggregate; a single number returns)."""
+    value = df.groupBy(*group_cols).count().agg(F.max("count")).first()[0]
+    return int(value or 0)
+
+
 def running_totals(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -39,22 +52,41 @@ def running_totals(
     buckets: int = DEFAULT_BUCKETS,
     accuracy: int = 10_000,
     with_next_key: bool = False,
+    max_window_rows: int = MAX_WINDOW_ROWS,
 ) -> DataFrame:
     """Add ``cum_<v>`` (sum of ``v`` over rows with key <= this row's key, within the group)
-    for each value column.  Keys must be distinct within a group (aggregate first).
-
-    With ``with_next_key`` also add ``next_key``: the next larger key in the group, or null.
-    The result has the input's columns plus the new ones.
+    and ``tot_<v>`` (the group total) for each value column.  Keys must be distinct within
+    a group.  With ``with_next_key`` also add ``next_key``: the next larger key in the
+    group, or null.
     """
     group_cols = list(group_cols)
     if not group_cols:
         # A single group: give it a constant key so every join below is an equi-join.
-        whole = running_totals(df.withColumn("_all", F.lit(0)), ["_all"], key, value_cols, buckets, accuracy, with_next_key)
+        whole = running_totals(
+            df.withColumn("_all", F.lit(0)), ["_all"], key, value_cols, buckets, accuracy,
+            with_next_key, max_window_rows,
+        )
         return whole.drop("_all")
+    if largest_group(df, group_cols) <= max_window_rows:
+        return _windowed(df, group_cols, key, value_cols, with_next_key)
+    return _bucketed(df, group_cols, key, value_cols, buckets, accuracy, with_next_key)
+
+
+def _windowed(df, group_cols, key, value_cols, with_next_key):
+    ordered = Window.partitionBy(*group_cols).orderBy(key)
+    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(*group_cols)
+    out = df
+    for v in value_cols:
+        out = out.withColumn(f"cum_{v}", F.sum(v).over(running)).withColumn(f"tot_{v}", F.sum(v).over(whole))
+    if with_next_key:
+        out = out.withColumn("next_key", F.lead(key).over(ordered))
+    return out
+
+
+def _bucketed(df, group_cols, key, value_cols, buckets, accuracy, with_next_key):
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = df.groupBy(*group_cols).agg(
-        F.percentile_approx(key, probs, accuracy).alias("_bounds")
-    )
+    bounds = df.groupBy(*group_cols).agg(F.percentile_approx(key, probs, accuracy).alias("_bounds"))
     keyed = join_on_keys(df, bounds, group_cols, "left")
     keyed = keyed.withColumn(
         "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(key))).cast("int")
@@ -73,10 +105,12 @@ def running_totals(
     totals = keyed.groupBy(*group_cols, "_bucket").agg(*totals_aggs)
     before = Window.partitionBy(*group_cols).orderBy("_bucket")
     before_rows = before.rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*group_cols)
     offsets = totals.select(
         *group_cols,
         "_bucket",
         *[F.coalesce(F.sum(f"_tot_{v}").over(before_rows), F.lit(0)).alias(f"_off_{v}") for v in value_cols],
+        *[F.sum(f"_tot_{v}").over(whole).alias(f"tot_{v}") for v in value_cols],
         F.lead("_bucket_min").over(before).alias("_next_bucket_min"),
     )
     out = join_on_keys(keyed, offsets, [*group_cols, "_bucket"], "inner")

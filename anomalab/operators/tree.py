@@ -109,18 +109,21 @@ def root_split(labeled: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 0.0).alias("a"))
     )
     cum = running_totals(per_value, ["slot"], "value", ["n", "a"], with_next_key=True)
-    totals = per_value.groupBy("slot").agg(F.sum("n").alias("n_all"), F.sum("a").alias("a_all"))
-    cand = cum.join(totals, "slot").where(F.col("next_key").isNotNull())
+    cand = cum.withColumnRenamed("tot_n", "n_all").withColumnRenamed("tot_a", "a_all").where(
+        F.col("next_key").isNotNull()
+    )
     nl, al = F.col("cum_n").cast("double"), F.col("cum_a").cast("double")
     nr, ar = (F.col("n_all") - F.col("cum_n")).cast("double"), (F.col("a_all") - F.col("cum_a")).cast("double")
     n, a = F.col("n_all").cast("double"), F.col("a_all").cast("double")
     # n * Gini(S) = 2 a (n - a) / n; the gain is Gini(all) minus the row-weighted child Gini.
-    parent = F.lit(2.0) * a * (n - a) / n
-    children = F.lit(2.0) * al * (nl - al) / nl + F.lit(2.0) * ar * (nr - ar) / nr
+    # try_divide: the last key of a slot has no right side and is filtered out, but the
+    # filter and the arithmetic may be evaluated in either order.
+    parent = F.try_divide(F.lit(2.0) * a * (n - a), n)
+    children = F.try_divide(F.lit(2.0) * al * (nl - al), nl) + F.try_divide(F.lit(2.0) * ar * (nr - ar), nr)
     scored = cand.select(
         "slot",
         ((F.col("value") + F.col("next_key")) / F.lit(2.0)).alias("threshold"),
-        ((parent - children) / n).alias("gain"),
+        F.try_divide(parent - children, n).alias("gain"),
         (parent - children).alias("_drop"),
         F.col("cum_n").alias("left_rows"),
         (F.col("n_all") - F.col("cum_n")).alias("right_rows"),

@@ -182,3 +182,34 @@ SELECT conn_id,
 FROM (SELECT *, CASE WHEN lower(trim(raw_class)) LIKE '%.' THEN left(lower(trim(raw_class)), length(lower(trim(raw_class))) - 1)
                      ELSE lower(trim(raw_class)) END AS x FROM j)
 """
+
+_RATE_OUTSIDE = " OR ".join(f"{c} < 0 OR {c} > 1" for c in connections.RATE_COLUMNS)
+_NEGATIVE = " OR ".join(f"{c} < 0" for c in connections.COUNTER_COLUMNS)
+
+VALIDATE_CONNECTIONS_SQL = _DEDUPED + f"""
+, checked AS (
+  SELECT conn_id, CASE
+    WHEN duration IS NULL OR src_bytes IS NULL OR dst_bytes IS NULL THEN 'null_feature'
+    WHEN protocol_type IS NULL OR lower(trim(protocol_type)) NOT IN (SELECT token FROM codebook WHERE field = 'protocol_type')
+      THEN 'unknown_protocol'
+    WHEN service IS NULL OR service NOT IN (SELECT token FROM codebook WHERE field = 'service') THEN 'unknown_service'
+    WHEN flag IS NULL OR flag NOT IN (SELECT token FROM codebook WHERE field = 'flag') THEN 'unknown_flag'
+    WHEN {_RATE_OUTSIDE} THEN 'bad_rate'
+    WHEN {_NEGATIVE} THEN 'negative_count'
+    WHEN cc IS NULL THEN 'no_label' END AS reason
+  FROM r
+)
+SELECT conn_id, reason FROM checked WHERE reason IS NOT NULL
+"""
+
+_TAIL = ", ".join(f"{c}::DOUBLE" for c in connections.TAIL_FEATURES)
+
+ENCODE_CONNECTIONS_TO_LINES_SQL = _DEDUPED + f"""
+SELECT conn_id, [duration::DOUBLE, p.code::DOUBLE, s.code::DOUBLE, f.code::DOUBLE, {_TAIL}] AS features,
+       cc AS class_token
+FROM r
+JOIN (SELECT token, code FROM codebook WHERE field = 'protocol_type') p ON p.token = lower(trim(r.protocol_type))
+JOIN (SELECT token, code FROM codebook WHERE field = 'service') s ON s.token = r.service
+JOIN (SELECT token, code FROM codebook WHERE field = 'flag') f ON f.token = r.flag
+WHERE cc IS NOT NULL AND duration IS NOT NULL AND src_bytes IS NOT NULL AND dst_bytes IS NOT NULL
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from anomalab.functions.columns import ANOMALY, NORMAL, clean_class
 from anomalab.operators import curves
 from anomalab.operators.connection_reports import apply_label_corrections
+from anomalab.plans.connection_jobs import APPLY_LABEL_CORRECTIONS_SQL
 from anomalab.sources.connections import dedupe_records
 from anomalab.sources.tables import read_table
 
@@ -230,3 +231,27 @@ SELECT detector, service, any_value(p)::BIGINT AS positives, any_value(n)::BIGIN
             THEN sum(neg * (tp - pos / 2.0)) / (any_value(p) * any_value(n)) END AS auc
 FROM cum_s GROUP BY detector, service
 """
+
+DETECTOR_AUC_CORRECTED_SQL = """
+WITH corr AS (
+""" + APPLY_LABEL_CORRECTIONS_SQL + """
+), sc AS (
+  SELECT DISTINCT score_id, conn_id, detector, score FROM detector_scores WHERE score IS NOT NULL
+), scored AS (
+  SELECT detector, score, CASE class WHEN 'anomaly' THEN 1 WHEN 'normal' THEN 0 END AS y, corrected
+  FROM sc JOIN corr USING (conn_id) WHERE class IS NOT NULL
+), per AS (
+  SELECT detector, score, sum(y) AS pos, count(*) - sum(y) AS neg FROM scored GROUP BY detector, score
+), cum AS (
+  SELECT *, sum(pos) OVER (PARTITION BY detector ORDER BY score DESC) AS tp,
+         sum(pos) OVER (PARTITION BY detector) AS p, sum(neg) OVER (PARTITION BY detector) AS n
+  FROM per
+), auc AS (
+  SELECT detector, any_value(p)::BIGINT AS positives, any_value(n)::BIGINT AS negatives,
+         CASE WHEN any_value(p) > 0 AND any_value(n) > 0
+              THEN sum(neg * (tp - pos / 2.0)) / (any_value(p) * any_value(n)) END AS auc
+  FROM cum GROUP BY detector
+)
+SELECT detector, positives, negatives, auc, relabeled
+FROM auc JOIN (SELECT detector, count(*) FILTER (WHERE corrected) AS relabeled FROM scored GROUP BY detector) USING (detector)
+"""

@@ -191,3 +191,28 @@ def stream_score_connections(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, "conn_records.parquet", read_table(spark, data_dir, "codebook"),
         f"{base}/model", f"{base}/scores", f"{base}/checkpoint",
     )
+
+
+# Reference SQL (DuckDB) for the tests: what the streams hold once all input is processed.
+STREAM_INGEST_CONNECTIONS_SQL = """
+SELECT conn_id, ts, ingest_ts, dst_host, class FROM conn_records
+QUALIFY row_number() OVER (PARTITION BY conn_id) = 1
+"""
+
+STREAM_WINDOWED_CLASS_COUNTS_SQL = """
+WITH rec AS (SELECT * FROM conn_records QUALIFY row_number() OVER (PARTITION BY conn_id) = 1),
+c AS (
+  SELECT ts, CASE WHEN lower(trim(class)) LIKE '%.' THEN left(lower(trim(class)), length(lower(trim(class))) - 1)
+                  ELSE lower(trim(class)) END AS x
+  FROM rec WHERE NOT (ingest_ts > ts + INTERVAL 2 HOUR)
+)
+SELECT time_bucket(INTERVAL 1 HOUR, ts) AS window_start, time_bucket(INTERVAL 1 HOUR, ts) + INTERVAL 1 HOUR AS window_end,
+       CASE WHEN x IN ('anomaly', 'normal') THEN x ELSE 'unlabeled' END AS class, count(*) AS records
+FROM c GROUP BY ALL
+"""
+
+STREAM_DETECTOR_ALERTS_SQL = """
+SELECT conn_id, arg_min(score_id, (scored_at, score_id)) AS score_id, arg_min(detector, (scored_at, score_id)) AS detector,
+       arg_min(score, (scored_at, score_id)) AS score, min(scored_at) AS scored_at
+FROM (SELECT DISTINCT * FROM detector_scores WHERE score >= 0.9) GROUP BY conn_id
+"""

@@ -5,18 +5,24 @@ Each experiment
 1. validates the lines once, writing the labeled table and the quarantine, and reads the
    labeled table back (so the input is parsed once for all runs) and persists it;
 2. for run r = 1..10 with seed 100 r, unless the runs table already records that run,
-   splits by keyed hash, fits, evaluates and appends one row to the runs table;
+   splits by keyed hash, fits, evaluates and writes one row into the runs table folder
+   ``run=<r>``;
 3. writes the run summary (mean, min, max, deviation per metric).
 
-A restarted experiment skips the runs already recorded, so a lost driver costs at most
-the run in flight.  Fitting happens on the executors through MLlib; per run only the
-model and a few numbers reach the driver.
+Runs are independent, so a few run at once: every fit is a series of small distributed
+jobs, and interleaving them keeps the executors busy while the driver does each
+optimiser step.  Each run writes only its own ``run=<r>`` folder, so concurrent runs
+never touch each other's files, and rewriting a run is idempotent.  A restarted
+experiment skips the runs already recorded, so a lost driver costs at most the runs in
+flight.  Per run only the model and a few numbers reach the driver.
 """
 
 from __future__ import annotations
 
 import time
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +34,9 @@ from anomalab.session import fresh_path
 from anomalab.sources import lines
 from anomalab.sources.tables import table_path
 
+# Runs fitted at the same time.
+PARALLEL_RUNS = 4
+
 RUNS_SCHEMA = T.StructType([
     T.StructField("model", T.StringType()),
     T.StructField("run", T.IntegerType()),
@@ -41,24 +50,34 @@ RUNS_SCHEMA = T.StructType([
 def recorded_runs(spark: SparkSession, runs_path: str, model: str) -> set[int]:
     """Run numbers already in the runs table (at most one per planned run)."""
     try:
-        table = spark.read.schema(RUNS_SCHEMA).parquet(runs_path)
+        table = read_runs(spark, runs_path)
     except Exception:  # no runs recorded yet
         return set()
     return {r["run"] for r in table.where(F.col("model") == model).select("run").distinct().collect()}
 
 
-def append_run(spark: SparkSession, runs_path: str, row: tuple) -> None:
-    spark.createDataFrame([row], RUNS_SCHEMA).coalesce(1).write.mode("append").parquet(runs_path)
+def record_run(spark: SparkSession, runs_path: str, row: tuple) -> None:
+    """Write one run as the table folder ``run=<r>`` (the run number is the partition)."""
+    run = row[1]
+    spark.createDataFrame([row], RUNS_SCHEMA).drop("run").coalesce(1).write.mode("overwrite").parquet(
+        f"{runs_path}/run={run}"
+    )
+
+
+def read_runs(spark: SparkSession, runs_path: str) -> DataFrame:
+    return spark.read.schema(RUNS_SCHEMA).parquet(runs_path).select(*RUNS_SCHEMA.fieldNames())
 
 
 def _logreg_run(labeled: DataFrame, seed: int) -> tuple[float, float]:
     train, test = split.train_test(labeled, seed)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = logreg.fit_logreg(train)
-        scored_train = logreg.probability(model, train)
+        model = logreg.fit_logreg(train, check_labels=False)
+        scored_train = logreg.probability(model, train).select("probability", "label")
+        scored_train = scored_train.persist(StorageLevel.MEMORY_AND_DISK)
         train_acc = logreg.accuracy(logreg.classify(scored_train, 0.5))
         threshold = logreg.tuned_threshold_value(scored_train)
+        scored_train.unpersist()
         test_acc = logreg.accuracy(logreg.classify(logreg.probability(model, test), threshold))
         return train_acc, test_acc
     finally:
@@ -95,26 +114,31 @@ def run_experiment(
     labeled, _ = lines.load_and_quarantine(lines_df, f"{out_dir}/labeled", f"{out_dir}/quarantine")
     labeled = labeled.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if model == "tree":
+        if model == "logreg":
+            logreg.require_both_labels(labeled)
+            fit_and_score = partial(_logreg_run, labeled)
+        elif model == "tree":
             label_model = indexing.fit_label_indexer(labeled)
             feature_model = indexing.fit_feature_indexer(labeled)
-        for run, seed in enumerate(seeds, start=1):
-            if run in done:
-                continue
+            fit_and_score = partial(_tree_run, labeled, label_model=label_model, feature_model=feature_model)
+        else:
+            raise ValueError(f"unknown model {model!r}")
+
+        def one_run(run_seed):
+            run, seed = run_seed
             start = time.perf_counter()
-            if model == "logreg":
-                train_acc, test_acc = _logreg_run(labeled, seed)
-            elif model == "tree":
-                train_acc, test_acc = _tree_run(labeled, seed, label_model, feature_model)
-            else:
-                raise ValueError(f"unknown model {model!r}")
+            train_acc, test_acc = fit_and_score(seed)
             elapsed = max(1, int(round((time.perf_counter() - start) * 1000)))
-            append_run(spark, runs_path, (model, run, seed, train_acc, test_acc, elapsed))
+            record_run(spark, runs_path, (model, run, seed, train_acc, test_acc, elapsed))
+
+        pending = [(run, seed) for run, seed in enumerate(seeds, start=1) if run not in done]
+        if pending:
+            with ThreadPoolExecutor(max_workers=min(PARALLEL_RUNS, len(pending))) as pool:
+                list(pool.map(one_run, pending))
     finally:
         labeled.unpersist()
-    table = spark.read.schema(RUNS_SCHEMA).parquet(runs_path)
-    runs.run_summary(table, ("model",)).write.mode("overwrite").parquet(f"{out_dir}/summary")
-    return spark.read.schema(RUNS_SCHEMA).parquet(runs_path)
+    runs.run_summary(read_runs(spark, runs_path), ("model",)).write.mode("overwrite").parquet(f"{out_dir}/summary")
+    return read_runs(spark, runs_path)
 
 
 def logreg_holdout(spark: SparkSession, data_dir: str) -> DataFrame:

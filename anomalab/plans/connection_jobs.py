@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from anomalab.operators import connection_reports as reports
 from anomalab.session import fresh_path
 from anomalab.sources import connections
-from anomalab.sources.tables import read_table
+from anomalab.sources.tables import read_keyed_table, read_table
 
 CLEAN_COLUMNS = ["conn_id", "ts", "ingest_ts", "dst_host", "protocol_type", "service", "class", "label", "late"]
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "conn_records")
+    return read_keyed_table(spark, data_dir, "conn_records", "conn_id")
 
 
 def _codebook(spark: SparkSession, data_dir: str) -> DataFrame:

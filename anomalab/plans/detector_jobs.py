@@ -17,7 +17,7 @@ from anomalab.operators import curves
 from anomalab.operators.connection_reports import apply_label_corrections
 from anomalab.plans.connection_jobs import APPLY_LABEL_CORRECTIONS_SQL
 from anomalab.sources.connections import dedupe_records
-from anomalab.sources.tables import read_table
+from anomalab.sources.tables import read_keyed_table, read_table
 
 DETECTOR = ["detector"]
 ACCURACY_THRESHOLD = 0.5
@@ -38,7 +38,7 @@ def _truth(cls) -> F.Column:
 
 def scored_rows(spark: SparkSession, data_dir: str, extra_cols: tuple[str, ...] = ()) -> DataFrame:
     """(detector, score, y, extra record columns...) for labeled, scored records."""
-    records = dedupe_records(read_table(spark, data_dir, "conn_records").select("conn_id", "class", *extra_cols))
+    records = dedupe_records(read_keyed_table(spark, data_dir, "conn_records", "conn_id").select("conn_id", "class", *extra_cols))
     labeled = records.select("conn_id", _truth(clean_class(F.col("class"))).alias("y"), *extra_cols).where(
         F.col("y").isNotNull()
     )
@@ -49,7 +49,7 @@ def corrected_scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored rows whose truth comes from the analyst-corrected class, with a flag telling
     whether the record was corrected."""
     corrected = apply_label_corrections(
-        read_table(spark, data_dir, "conn_records").select("conn_id", "class", "attack_type"),
+        read_keyed_table(spark, data_dir, "conn_records", "conn_id").select("conn_id", "class", "attack_type"),
         read_table(spark, data_dir, "label_corrections"),
     )
     labeled = corrected.select("conn_id", _truth(F.col("class")).alias("y"), "corrected").where(F.col("y").isNotNull())

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from anomalab.operators import feature_stats, indexing, split
 from anomalab.session import fresh_path
 from anomalab.sources import lines
-from anomalab.sources.tables import read_table
+from anomalab.sources.tables import read_keyed_table
 
 LINES_TABLE = "kdd_lines"
 
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, LINES_TABLE)
+    return read_keyed_table(spark, data_dir, LINES_TABLE, "line_id")
 
 
 def labeled_rows(spark: SparkSession, data_dir: str) -> DataFrame:

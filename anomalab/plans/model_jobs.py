@@ -20,7 +20,7 @@ from anomalab.plans.line_jobs import PARSED_LINES_SQL, labeled_rows
 from anomalab.session import fresh_path
 from anomalab.sources import connections
 from anomalab.sources.lines import DEFAULT_WIDTH
-from anomalab.sources.tables import read_table
+from anomalab.sources.tables import read_keyed_table, read_table
 
 SPLIT_SEED = 100
 # Fits of different seeds are independent jobs; a few run at once to fill the cluster.
@@ -239,7 +239,7 @@ def batch_score_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every encodable record (class ignored) and write the scores."""
     model, threshold = scoring_model(spark, data_dir)
     encoded = connections.encode_records(
-        read_table(spark, data_dir, "conn_records"), read_table(spark, data_dir, "codebook"), require_class=False
+        read_keyed_table(spark, data_dir, "conn_records", "conn_id"), read_table(spark, data_dir, "codebook"), require_class=False
     ).where(F.col("reason").isNull())
     path = fresh_path(spark, "scored-connections")
     score_records(encoded, model, threshold).write.mode("overwrite").parquet(path)

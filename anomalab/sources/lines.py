@@ -45,14 +45,21 @@ def scan_lines(spark: SparkSession, path: str, text: bool = False) -> DataFrame:
 def split_line(lines: DataFrame) -> DataFrame:
     """Add ``token`` (the class token) and ``fields`` (the raw feature texts) to each line."""
     body = F.regexp_replace(drop_one_trailing(F.col("value"), r"\r"), r",+\z", "")
-    parts = F.split(body, ",", -1)
-    return lines.withColumn("_parts", parts).select(
+    parts = F.split(F.col("_body"), ",", -1)
+    return lines.withColumn("_body", body).withColumn("_parts", parts).select(
         "*",
         F.element_at("_parts", -1).alias("token"),
         F.slice("_parts", 1, F.size("_parts") - 1).alias("fields"),
     ).drop("_parts")
 
 
+# The decimal pattern without anchors, for use inside a whole-line pattern.
+_DECIMAL = DECIMAL_PATTERN[1:-1]
+# A body whose every feature field is a decimal number (blanks around it allowed), followed
+# by a token without commas.  Most lines look like this, and one regex per line confirms it.
+_ALL_DECIMAL_BODY = rf"^( *{_DECIMAL} *,)*[^,]*$"
+
+
 def _parse_field(x):
     t = F.trim(x)
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double")).when(
@@ -61,10 +68,22 @@ def _parse_field(x):
 
 
 def with_parsed_features(lines: DataFrame) -> DataFrame:
-    """Add ``width`` and ``features`` (doubles; null where a field is not a decimal number)."""
+    """Add ``width``, ``features`` (doubles; null where a field is not a decimal number) and
+    ``all_decimal`` (every feature field is a decimal number).
+
+    Lines whose fields are all decimal numbers are recognised with one regex over the line
+    and cast field by field; only the other lines are examined field by field.
+    """
     split = split_line(lines)
-    return split.withColumn("width", F.size("fields").cast("int")).withColumn(
-        "features", F.transform("fields", _parse_field)
+    all_decimal = F.col("_body").rlike(_ALL_DECIMAL_BODY)
+    # One array cast (code-generated) instead of a per-field lambda.
+    fast = F.col("fields").try_cast("array<double>")
+    slow = F.transform("fields", _parse_field)
+    return (
+        split.withColumn("width", F.size("fields").cast("int"))
+        .withColumn("all_decimal", all_decimal)
+        .withColumn("features", F.when(F.col("all_decimal"), fast).otherwise(slow))
+        .drop("_body")
     )
 
 
@@ -91,16 +110,23 @@ def classify_lines(
     """Every line with its parsed features, label and the first rule it breaks (null if valid)."""
     parsed = with_parsed_features(lines)
     has_null = F.exists("features", lambda x: x.isNull())
-    has_non_finite = F.exists("features", lambda x: F.isnan(x) | (F.abs(x) == F.lit(float("inf"))))
+    has_nan = F.exists("features", lambda x: F.isnan(x))
+    has_infinite = F.array_contains("features", float("inf")) | F.array_contains("features", float("-inf"))
+    # Decimal text never reads as NaN, so all-decimal lines only need the (code-generated)
+    # infinity test; the lambdas run only for the rare other lines.
     reason = (
         F.when(F.col("width") == 0, F.lit(NO_FEATURES))
         .when(F.col("width") != F.lit(width), F.lit(WRONG_WIDTH))
+        .when(F.col("all_decimal"), F.when(has_infinite, F.lit(NOT_FINITE)))
         .when(has_null, F.lit(NOT_NUMERIC))
-        .when(has_non_finite, F.lit(NOT_FINITE))
-    )
-    return parsed.withColumn("reason", reason).withColumn(
-        "label", label_of(F.col("token"), negative_token)
+        .when(has_nan | has_infinite, F.lit(NOT_FINITE))
     )
+    classified = parsed.withColumn("reason", reason).withColumn("label", label_of(F.col("token"), negative_token))
+    # Emit each classified line through a one-element generator.  Filters on its output
+    # (valid or quarantined) cannot be pushed below a generator, so the parse runs once per
+    # line instead of being inlined into every predicate that mentions it.
+    keep = [c for c in classified.columns if c not in ("fields", "all_decimal")]
+    return classified.select(F.inline(F.array(F.struct(*keep))))
 
 
 def valid_rows(classified: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Locating the Parquet tables a job reads."""
+"""Locating and reading the Parquet tables a job reads."""
 
 from __future__ import annotations
 
@@ -12,3 +12,25 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table of a data folder; Catalyst prunes columns and pushes filters."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def spread_by_key(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition a scan by ``key`` when it has fewer splits than the cluster has cores.
+
+    A large table arrives in many splits and is left alone.  A table stored as one small
+    file is a single split, so all parsing would run in one task; spreading it by its key
+    (with the shuffle partition count) lets the work run in parallel, and later
+    aggregations or joins on the same key reuse that partitioning instead of shuffling
+    again.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(partitions, cores), key)
+
+
+def read_keyed_table(spark: SparkSession, data_dir: str, name: str, key: str) -> DataFrame:
+    """Read a table, spread by its key when it is stored as too few splits."""
+    return spread_by_key(read_table(spark, data_dir, name), key)

@@ -62,7 +62,7 @@ def upsert_runs(spark: SparkSession, new_runs: DataFrame, table_path: str) -> Da
         .partitionBy("experiment", "model")
         .parquet(table_path)
     )
-    return spark.read.parquet(table_path)
+    return spark.read.parquet(table_path).select(*cols)
 
 
 def metric_values(runs: DataFrame, group_cols=("experiment", "model")) -> DataFrame:

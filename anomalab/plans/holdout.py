@@ -34,8 +34,12 @@ from anomalab.session import fresh_path
 from anomalab.sources import lines
 from anomalab.sources.tables import table_path
 
-# Runs fitted at the same time.
-PARALLEL_RUNS = 4
+# Runs fitted at the same time.  Every fit caches its own training rows, so all runs go at
+# once only while the labeled table is small; a large table is fitted two runs at a time,
+# each run then using the whole cluster.
+PARALLEL_RUNS = 10
+LARGE_RUNS_AT_ONCE = 2
+SMALL_INPUT_ROWS = 10_000_000
 
 RUNS_SCHEMA = T.StructType([
     T.StructField("model", T.StringType()),
@@ -133,7 +137,8 @@ def run_experiment(
 
         pending = [(run, seed) for run, seed in enumerate(seeds, start=1) if run not in done]
         if pending:
-            with ThreadPoolExecutor(max_workers=min(PARALLEL_RUNS, len(pending))) as pool:
+            at_once = PARALLEL_RUNS if labeled.count() <= SMALL_INPUT_ROWS else LARGE_RUNS_AT_ONCE
+            with ThreadPoolExecutor(max_workers=min(at_once, len(pending))) as pool:
                 list(pool.map(one_run, pending))
     finally:
         labeled.unpersist()

@@ -21,7 +21,6 @@ from __future__ import annotations
 
 import time
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 from pyspark import StorageLevel
@@ -30,16 +29,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from anomalab.operators import indexing, logreg, runs, split, tree
+from anomalab.plans import parallel
 from anomalab.session import fresh_path
 from anomalab.sources import lines
 from anomalab.sources.tables import table_path
 
-# Runs fitted at the same time.  Every fit caches its own training rows, so all runs go at
-# once only while the labeled table is small; a large table is fitted two runs at a time,
-# each run then using the whole cluster.
-PARALLEL_RUNS = 10
-LARGE_RUNS_AT_ONCE = 2
-SMALL_INPUT_ROWS = 10_000_000
 
 RUNS_SCHEMA = T.StructType([
     T.StructField("model", T.StringType()),
@@ -137,9 +131,7 @@ def run_experiment(
 
         pending = [(run, seed) for run, seed in enumerate(seeds, start=1) if run not in done]
         if pending:
-            at_once = PARALLEL_RUNS if labeled.count() <= SMALL_INPUT_ROWS else LARGE_RUNS_AT_ONCE
-            with ThreadPoolExecutor(max_workers=min(at_once, len(pending))) as pool:
-                list(pool.map(one_run, pending))
+            parallel.run_all(one_run, pending, parallel.fits_at_once(labeled))
     finally:
         labeled.unpersist()
     runs.run_summary(read_runs(spark, runs_path), ("model",)).write.mode("overwrite").parquet(f"{out_dir}/summary")

@@ -8,14 +8,13 @@ fit runs on the executors through MLlib, and only model-sized results come back.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from anomalab.operators import indexing, logreg, split, tree
+from anomalab.plans import parallel
 from anomalab.plans.line_jobs import PARSED_LINES_SQL, labeled_rows
 from anomalab.session import fresh_path
 from anomalab.sources import connections
@@ -23,17 +22,14 @@ from anomalab.sources.lines import DEFAULT_WIDTH
 from anomalab.sources.tables import read_keyed_table, read_table
 
 SPLIT_SEED = 100
-# Fits of different seeds are independent jobs; a few run at once to fill the cluster.
-PARALLEL_FITS = 4
 
 
 def _persisted(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _fit_many(fn, seeds):
-    with ThreadPoolExecutor(max_workers=min(PARALLEL_FITS, len(seeds))) as pool:
-        return list(pool.map(fn, seeds))
+def _fit_many(fn, seeds, labeled):
+    return parallel.run_all(fn, seeds, parallel.fits_at_once(labeled))
 
 
 # ---------------------------------------------------------------- logistic regression
@@ -95,7 +91,7 @@ def logreg_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
                 F.lit(seed).cast("int").alias("seed"), "term", "coefficient"
             )
 
-        parts = _fit_many(fit, split.EXPERIMENT_SEEDS)
+        parts = _fit_many(fit, split.EXPERIMENT_SEEDS, labeled)
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
@@ -118,7 +114,7 @@ def logreg_threshold_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
         return seed, logreg.fit_logreg(train)
 
     try:
-        models = _fit_many(fit, split.EXPERIMENT_SEEDS)
+        models = _fit_many(fit, split.EXPERIMENT_SEEDS, labeled)
         scored = None
         for seed, model in models:
             train, _ = split.train_test(labeled, seed)
@@ -126,7 +122,10 @@ def logreg_threshold_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
                 F.lit(seed).cast("int").alias("seed"), "probability", "label"
             )
             scored = part if scored is None else scored.unionByName(part)
+        # The scored rows feed both the group-size check and the curve; score them once.
+        scored = _persisted(scored)
         logreg.tuned_threshold(scored, ["seed"]).write.mode("overwrite").parquet(path)
+        scored.unpersist()
         return spark.read.parquet(path)
     finally:
         labeled.unpersist()

@@ -138,6 +138,13 @@ def run_experiment(
     return read_runs(spark, runs_path)
 
 
+def read_summary(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The summary an experiment wrote under ``out_dir``: one row per model and metric."""
+    return spark.read.parquet(f"{out_dir}/summary").select(
+        "model", "metric", "runs", "mean", "min", "max", "stddev"
+    )
+
+
 def logreg_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     lines_df = spark.read.parquet(table_path(data_dir, "kdd_lines"))
     return run_experiment(spark, lines_df, "logreg", fresh_path(spark, "logreg-holdout"))
@@ -146,3 +153,18 @@ def logreg_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 def tree_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     lines_df = spark.read.parquet(table_path(data_dir, "kdd_lines"))
     return run_experiment(spark, lines_df, "tree", fresh_path(spark, "tree-holdout"))
+
+
+def logreg_holdout_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logistic experiment's report: training accuracy, test accuracy and run time
+    (mean, min, max, deviation) over the ten seeded runs."""
+    out_dir = fresh_path(spark, "logreg-holdout")
+    run_experiment(spark, spark.read.parquet(table_path(data_dir, "kdd_lines")), "logreg", out_dir)
+    return read_summary(spark, out_dir)
+
+
+def tree_holdout_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tree experiment's report, as for the logistic one."""
+    out_dir = fresh_path(spark, "tree-holdout")
+    run_experiment(spark, spark.read.parquet(table_path(data_dir, "kdd_lines")), "tree", out_dir)
+    return read_summary(spark, out_dir)

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from anomalab.operators.indexing import with_feature_vector, with_label_text
 from anomalab.operators.ordered import running_totals
+from anomalab.session import materialize
 
 MAX_DEPTH = 10
 MAX_BINS = 32
@@ -94,6 +95,44 @@ def nodes(spark: SparkSession, tree: DecisionTreeClassificationModel, path: str)
     )
 
 
+def depth_profile(node_table: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
+    """Nodes, leaves, splits and training rows per depth of a node table (root at depth 0).
+
+    Depths are found by following child links from the root one level at a time, the way
+    the tree was grown.  A tree of depth at most ``max_depth`` has at most
+    2^(max_depth + 1) - 1 nodes, so the node table is small and each level is a small
+    join; the walk stops at the first empty level.
+    """
+    links = node_table.select("node_id", "is_leaf", "rows", "left_child", "right_child").persist()
+    level = links.where(F.col("node_id") == 0).withColumn("depth", F.lit(0)).persist()
+    levels = [level]
+    try:
+        for depth in range(1, max_depth + 1):
+            children = level.where(~F.col("is_leaf")).select(
+                F.explode(F.array("left_child", "right_child")).alias("node_id")
+            )
+            level = links.join(children, "node_id").withColumn("depth", F.lit(depth)).persist()
+            if level.isEmpty():
+                level.unpersist()
+                break
+            levels.append(level)
+        profile = levels[0]
+        for other in levels[1:]:
+            profile = profile.unionByName(other)
+        result = profile.groupBy("depth").agg(
+            F.count(F.lit(1)).alias("nodes"),
+            F.count_if("is_leaf").alias("leaves"),
+            F.count_if(~F.col("is_leaf")).alias("splits"),
+            F.sum("rows").alias("rows"),
+        )
+        # Checkpointed while the levels are still cached, so nothing recomputes the walk.
+        return materialize(result)
+    finally:
+        for frame in levels:
+            frame.unpersist()
+        links.unpersist()
+
+
 def root_split(labeled: DataFrame) -> DataFrame:
     """The best single Gini split of all rows over every slot and every midpoint between
     adjacent distinct values (rows with value <= threshold go left).

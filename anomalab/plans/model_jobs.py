@@ -203,6 +203,16 @@ def tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def tree_depth_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shape of the seed-100 tree: nodes, leaves, splits and training rows per depth."""
+    labeled, _, model = _fitted_tree_model(spark, data_dir)
+    fitted = tree.fitted_tree(model)
+    node_table = tree.nodes(spark, fitted, fresh_path(spark, "tree-nodes"))
+    out = tree.depth_profile(node_table, fitted.depth)
+    labeled.unpersist()
+    return out
+
+
 def prediction_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The first n test rows by line_id with their predicted label."""
     labeled, marked, model = _fitted_tree_model(spark, data_dir)

@@ -40,7 +40,7 @@ def test_label_index_ties_and_round_trip(spark):
     assert all(r["decoded_label"] == str(r["label"]) for r in decoded)
 
 
-def test_two_level_tree(spark):
+def test_two_level_tree(spark, tmp_path):
     rows = [([0, 0, 7], 0)] * 2 + [([0, 1, 7], 0)] * 2 + [([1, 0, 7], 0)] + [([1, 1, 7], 1)] * 3
     labeled = _labeled(spark, rows)
     label_model = indexing.fit_label_indexer(labeled)
@@ -52,6 +52,10 @@ def test_two_level_tree(spark):
     assert imp == pytest.approx([0.6, 0.4, 0.0])
     scored = tree.score_tree_model(model, labeled)
     assert scored.where(F.col("prediction") != F.col("indexed_label")).count() == 0
+    # Root splits on slot 0; its right side (x0 = 1: one 0 and three 1s) splits on slot 1.
+    node_table = tree.nodes(spark, fitted, str(tmp_path / "nodes"))
+    profile = tree.depth_profile(node_table, fitted.depth).orderBy("depth").collect()
+    assert [tuple(r) for r in profile] == [(0, 1, 0, 1, 8), (1, 2, 1, 1, 8), (2, 2, 2, 0, 4)]
 
 
 def test_root_split_matches_brute_force(spark):

@@ -3,6 +3,7 @@ feature statistics and indexing."""
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 
 from anomalab.operators import feature_stats, indexing, split
@@ -35,6 +36,14 @@ def encode_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.encode_label(read_lines(spark, data_dir))
 
 
+def assemble_vector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid labeled rows with the features packed into one dense MLlib vector, in field
+    order, as the model fits consume them."""
+    return labeled_rows(spark, data_dir).select(
+        "line_id", array_to_vector("features").alias("features"), "label"
+    )
+
+
 def load_labeled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every line, write the labeled table and the quarantine, return the former."""
     base = fresh_path(spark, "loaded-lines")

@@ -60,3 +60,33 @@ def test_alerts_raised_once(spark, tmp_path):
     got = {r["conn_id"]: r["score_id"] for r in alerts.collect()}
     assert got == {10: 1, 11: 5}
     assert alerts.groupBy("conn_id").count().where(F.col("count") > 1).count() == 0
+
+
+def test_stream_scores_equal_batch_scores(spark, small_dir, tmp_path):
+    from anomalab.plans import model_jobs
+    from anomalab.sources import connections
+    from anomalab.sources.tables import read_table
+
+    records = read_table(spark, small_dir, "conn_records")
+    codebook = read_table(spark, small_dir, "codebook")
+    model, threshold = model_jobs.scoring_model(spark, small_dir)
+    model_dir = str(tmp_path / "model")
+    jobs.save_scoring_model(spark, model, threshold, model_dir)
+
+    src, out, cp = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "cp")
+    cut = records.agg(F.percentile_approx("ingest_ts", 0.5)).first()[0]
+    early = records.where(F.col("ingest_ts") <= F.lit(cut))
+    early.coalesce(1).write.mode("append").parquet(src)
+    jobs.score_connections_stream(spark, src, "*.parquet", codebook, model_dir, out, cp, max_files_per_trigger=1)
+    # After a stop, the rest arrives together with a replay of the first delivery.
+    records.where(F.col("ingest_ts") > F.lit(cut)).unionByName(early).coalesce(1).write.mode("append").parquet(src)
+    streamed = jobs.score_connections_stream(spark, src, "*.parquet", codebook, model_dir, out, cp, max_files_per_trigger=1)
+
+    encoded = connections.encode_records(records, codebook, require_class=False).where(F.col("reason").isNull())
+    batch = model_jobs.score_records(encoded.dropDuplicates(["conn_id"]), model, threshold)
+    got = {r["conn_id"]: (r["probability"], r["prediction"]) for r in streamed.collect()}
+    want = {r["conn_id"]: (r["probability"], r["prediction"]) for r in batch.collect()}
+    assert streamed.count() == len(got)
+    assert got.keys() == want.keys() and len(got) > 0
+    for k, (p, pred) in want.items():
+        assert abs(got[k][0] - p) < 1e-12 and got[k][1] == pred

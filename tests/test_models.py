@@ -110,3 +110,33 @@ def test_keyed_split_matches_known_bucket(spark):
     import hashlib
 
     assert bucket == int(hashlib.md5(b"100:1").hexdigest()[:8], 16) % 10000
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_logreg_fit_meets_optimality_conditions(spark, data_root, folder):
+    """The returned weights satisfy the optimality conditions of mean log-loss plus
+    0.24 sum|v| + 0.03 sum v^2 on standardised weights v = w s, checked with numpy."""
+    import numpy as np
+
+    from anomalab.plans import line_jobs, model_jobs
+
+    data_dir = f"{data_root}/{folder}"
+    pdf = line_jobs.labeled_rows(spark, data_dir).select("features", "label").toPandas()
+    x = np.array(pdf["features"].tolist(), dtype=float)
+    y = pdf["label"].to_numpy(dtype=float)
+    terms = {r["term"]: r["coefficient"] for r in model_jobs.logreg_fit(spark, data_dir).collect()}
+    w = np.array([terms[f"f{j}"] for j in range(x.shape[1])])
+    b = terms["intercept"]
+    s = x.std(axis=0, ddof=1)
+    p = 1.0 / (1.0 + np.exp(-(x @ w + b)))
+    assert abs(np.mean(p - y)) < 1e-4
+    live = s > 0
+    g = ((p - y)[:, None] * x[:, live]).mean(axis=0) / s[live]
+    v = w[live] * s[live]
+    assert np.all(w[~live] == 0.0)
+    assert np.count_nonzero(np.abs(v) > 1e-6) >= 1
+    for gj, vj in zip(g, v):
+        if abs(vj) > 1e-6:
+            assert abs(gj + 0.24 * np.sign(vj) + 0.06 * vj) < 1e-3
+        else:
+            assert abs(gj) <= 0.24 + 1e-3

@@ -7,8 +7,9 @@ the highest threshold), and weighted precision at probability 0.5.  Class 1.0 (r
 whose class token is not ``anomaly``) is the positive class, so these F1 values measure
 how well normal records are found.
 
-``accuracy`` reports both models on the seed's training and test rows: the logistic model
-at 0.5 on training rows and at its F1-tuned threshold on test rows, the tree on both.
+``accuracy`` and ``confusion_matrix`` report both models on the seed's training and test
+rows: the logistic model at 0.5 on training rows and at its F1-tuned threshold on test
+rows, the tree on both.
 
 Each job fits once, writes the scored training rows to the shared folder and reads them
 back, so the curve and its checks start from a written table rather than re-running the
@@ -90,22 +91,15 @@ def weighted_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _accuracy_row(df: DataFrame, model: str, seed: int, rows: str, threshold: float, label: str) -> DataFrame:
-    return df.agg(
-        F.lit(model).alias("model"),
-        F.lit(seed).cast("int").alias("seed"),
-        F.lit(rows).alias("rows"),
-        F.lit(threshold).cast("double").alias("threshold"),
-        F.count(F.lit(1)).alias("row_count"),
-        F.avg((F.col("prediction") == F.col(label)).cast("double")).alias("accuracy"),
-    )
-
+def split_predictions(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """(model, seed, rows, threshold, line_id, label, prediction) for every labeled row under
+    both models, written to the shared folder and read back.
 
-def accuracy(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """(model, seed, rows, threshold, row_count, accuracy) for the logistic model and the
-    tree on the seed's training and test rows."""
+    The logistic model predicts at 0.5 on its training rows and at its F1-tuned threshold on
+    test rows; the tree's predicted label index is decoded back to the label value, so both
+    models' predictions are in label space.
+    """
     labeled = labeled_rows(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    path = fresh_path(spark, "split-accuracy")
     try:
         train, test = split.train_test(labeled, seed)
         lr = logreg.fit_logreg(train)
@@ -114,32 +108,50 @@ def accuracy(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
             fresh_path(spark, "training-probabilities"),
         )
         threshold = logreg.tuned_threshold_value(scored_train)
-        parts = [
-            _accuracy_row(logreg.classify(scored_train, DEFAULT_THRESHOLD), "logreg", seed, "train",
-                          DEFAULT_THRESHOLD, "label"),
-            _accuracy_row(logreg.classify(logreg.probability(lr, test), threshold), "logreg", seed, "test",
-                          threshold, "label"),
-        ]
+
+        def lr_rows(scored: DataFrame, rows: str, t: float) -> DataFrame:
+            return logreg.classify(scored, t).select(
+                F.lit("logreg").alias("model"), F.lit(rows).alias("rows"),
+                F.lit(t).cast("double").alias("threshold"), "line_id", "label", "prediction",
+            )
+
         label_model = indexing.fit_label_indexer(labeled)
         feature_model = indexing.fit_feature_indexer(labeled)
         marked = split.keyed_split(labeled, seed)
         tree_model = tree.fit_tree_model(marked.where("is_train"), label_model, feature_model)
-        scored = tree.score_tree_model(tree_model, marked)
-        # One pass over the scored rows gives both tree rows.
-        parts.append(scored.groupBy("is_train").agg(
-            F.count(F.lit(1)).alias("row_count"),
-            F.avg((F.col("prediction") == F.col("indexed_label")).cast("double")).alias("accuracy"),
-        ).select(
+        tree_rows = tree.score_tree_model(tree_model, marked).select(
             F.lit("tree").alias("model"),
-            F.lit(seed).cast("int").alias("seed"),
             F.when(F.col("is_train"), "train").otherwise("test").alias("rows"),
             F.lit(None).cast("double").alias("threshold"),
-            "row_count",
-            "accuracy",
-        ))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return write_and_read(out.coalesce(1), path)
+            "line_id",
+            "label",
+            F.col("predicted_label").cast("double").alias("prediction"),
+        )
+        out = (
+            lr_rows(scored_train, "train", DEFAULT_THRESHOLD)
+            .unionByName(lr_rows(logreg.probability(lr, test), "test", threshold))
+            .unionByName(tree_rows)
+            .withColumn("seed", F.lit(seed).cast("int"))
+        )
+        return write_and_read(out, fresh_path(spark, "split-predictions"))
     finally:
         labeled.unpersist()
+
+
+def accuracy(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """(model, seed, rows, threshold, row_count, accuracy) for the logistic model and the
+    tree on the seed's training and test rows."""
+    predictions = split_predictions(spark, data_dir, seed)
+    return predictions.groupBy("model", "seed", "rows", "threshold").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
+    )
+
+
+def confusion_matrix(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """(model, seed, rows, label, prediction, row_count): how often each true label receives
+    each predicted label, per model and per training or test rows."""
+    predictions = split_predictions(spark, data_dir, seed)
+    return predictions.groupBy("model", "seed", "rows", "label", "prediction").agg(
+        F.count(F.lit(1)).alias("row_count")
+    )

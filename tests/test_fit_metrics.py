@@ -92,3 +92,20 @@ def test_assemble_vector_keeps_field_order(spark, small_dir):
     labeled = line_jobs.labeled_rows(spark, small_dir)
     assert vec.count() == labeled.count()
     assert vec.exceptAll(labeled.select("line_id", "features", "label")).count() == 0
+
+
+def test_confusion_matrix_agrees_with_accuracy(spark, small_dir):
+    conf = fit_metrics.confusion_matrix(spark, small_dir).collect()
+    acc = {(r["model"], r["rows"]): r["accuracy"] for r in fit_metrics.accuracy(spark, small_dir).collect()}
+    totals, right = {}, {}
+    for r in conf:
+        k = (r["model"], r["rows"])
+        assert r["label"] in (0.0, 1.0) and r["prediction"] in (0.0, 1.0)
+        totals[k] = totals.get(k, 0) + r["row_count"]
+        right[k] = right.get(k, 0) + (r["row_count"] if r["label"] == r["prediction"] else 0)
+    assert set(totals) == set(acc)
+    labeled = line_jobs.labeled_rows(spark, small_dir).count()
+    for model in ("logreg", "tree"):
+        assert totals[(model, "train")] + totals[(model, "test")] == labeled
+    for k, a in acc.items():
+        assert right[k] / totals[k] == pytest.approx(a, abs=1e-12)

@@ -34,10 +34,29 @@ def feature_summary(labeled: DataFrame) -> DataFrame:
     )
 
 
-def feature_distinct_approx(labeled: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct estimates per slot (no shuffle of values)."""
-    return slot_values(labeled).groupBy("slot").agg(
-        F.approx_count_distinct("value", rsd).cast("long").alias("approx_distinct")
+# Slots whose sketch estimate is at most this many values are counted exactly.  With a 1%
+# relative error the estimate of a slot with 100 values is far below it.
+EXACT_BELOW = 200
+
+
+def feature_distinct_approx(labeled: DataFrame, rsd: float = 0.01, exact_below: int = EXACT_BELOW) -> DataFrame:
+    """Distinct values per slot: HyperLogLog++ estimates, made exact for small slots.
+
+    A sketch can merge two values that hash alike, so it may miss by one even on a handful
+    of values.  The first pass sketches every slot (no shuffle of values); slots whose
+    estimate is small are then counted exactly with a two-level distinct aggregation that
+    reads only those slots, so a slot with billions of values never has its values
+    shuffled.  The list of small slots has at most one row per slot, so broadcasting it
+    is bounded by the feature width.
+    """
+    values = slot_values(labeled)
+    estimates = values.groupBy("slot").agg(F.approx_count_distinct("value", rsd).cast("long").alias("approx_distinct"))
+    small = estimates.where(F.col("approx_distinct") <= exact_below).select("slot")
+    exact = values.join(F.broadcast(small), "slot").groupBy("slot").agg(
+        F.count_distinct("value").cast("long").alias("_exact")
+    )
+    return estimates.join(exact, "slot", "left").select(
+        "slot", F.coalesce("_exact", "approx_distinct").alias("approx_distinct")
     )
 
 

@@ -28,14 +28,35 @@ def keyed_split(df: DataFrame, seed: int, key: str = "line_id", train_share: flo
     )
 
 
-def train_test(df: DataFrame, seed: int, key: str = "line_id", train_share: float = 0.7) -> tuple[DataFrame, DataFrame]:
-    """The two sides of a keyed split."""
+def train_test(
+    df: DataFrame, seed: int, key: str = "line_id", train_share: float = 0.7, method: str = "keyed"
+) -> tuple[DataFrame, DataFrame]:
+    """The two sides of a split.
+
+    ``method="keyed"`` (the default) is the keyed hash split above.  ``method="random"`` is
+    Spark's ``randomSplit``: each partition is sorted and sampled with the seed, so the
+    sides depend on how the input is partitioned as well as on the seed.  Persist the
+    input first, or the two sides may be drawn from different orderings of it.
+    """
+    if method == "random":
+        train, test = df.randomSplit([train_share, 1.0 - train_share], seed)
+        return train, test
+    if method != "keyed":
+        raise ValueError(f"unknown split method {method!r}")
     marked = keyed_split(df, seed, key, train_share)
     return marked.where("is_train").drop("bucket", "is_train", "seed"), marked.where("NOT is_train").drop(
         "bucket", "is_train", "seed"
     )
 
 
+def marked_split(df: DataFrame, seed: int, key: str = "line_id", train_share: float = 0.7, method: str = "keyed") -> DataFrame:
+    """Every row with ``is_train``, by either split method of :func:`train_test`."""
+    if method == "keyed":
+        return keyed_split(df, seed, key, train_share)
+    train, test = train_test(df, seed, key, train_share, method)
+    return train.withColumn("is_train", F.lit(True)).unionByName(test.withColumn("is_train", F.lit(False)))
+
+
 def split_sizes_by_seed(
     labeled: DataFrame, seeds: Sequence[int] = tuple(EXPERIMENT_SEEDS), key: str = "line_id", train_share: float = 0.7
 ) -> DataFrame:

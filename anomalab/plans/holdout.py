@@ -66,8 +66,8 @@ def read_runs(spark: SparkSession, runs_path: str) -> DataFrame:
     return spark.read.schema(RUNS_SCHEMA).parquet(runs_path).select(*RUNS_SCHEMA.fieldNames())
 
 
-def _logreg_run(labeled: DataFrame, seed: int) -> tuple[float, float]:
-    train, test = split.train_test(labeled, seed)
+def _logreg_run(labeled: DataFrame, seed: int, split_method: str = "keyed") -> tuple[float, float]:
+    train, test = split.train_test(labeled, seed, method=split_method)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = logreg.fit_logreg(train, check_labels=False)
@@ -82,8 +82,10 @@ def _logreg_run(labeled: DataFrame, seed: int) -> tuple[float, float]:
         train.unpersist()
 
 
-def _tree_run(labeled: DataFrame, seed: int, label_model, feature_model) -> tuple[float, float]:
-    marked = split.keyed_split(labeled, seed)
+def _tree_run(
+    labeled: DataFrame, seed: int, label_model, feature_model, split_method: str = "keyed"
+) -> tuple[float, float]:
+    marked = split.marked_split(labeled, seed, method=split_method)
     model = tree.fit_tree_model(marked.where("is_train"), label_model, feature_model)
     scored = tree.score_tree_model(model, marked)
     acc = {
@@ -101,11 +103,13 @@ def run_experiment(
     model: str,
     out_dir: str,
     seeds: Sequence[int] = tuple(split.EXPERIMENT_SEEDS),
+    split_method: str = "keyed",
 ) -> DataFrame:
     """Run (or resume) one experiment writing under ``out_dir``; return its runs table.
 
-    ``model`` is ``logreg`` or ``tree``.  Output folders: ``labeled``, ``quarantine``,
-    ``runs`` and ``summary``.
+    ``model`` is ``logreg`` or ``tree``.  ``split_method`` is ``keyed`` (reproducible however
+    the input is partitioned) or ``random`` (Spark's ``randomSplit`` over the persisted
+    labeled table).  Output folders: ``labeled``, ``quarantine``, ``runs`` and ``summary``.
     """
     runs_path = f"{out_dir}/runs"
     done = recorded_runs(spark, runs_path, model)
@@ -114,11 +118,13 @@ def run_experiment(
     try:
         if model == "logreg":
             logreg.require_both_labels(labeled)
-            fit_and_score = partial(_logreg_run, labeled)
+            fit_and_score = partial(_logreg_run, labeled, split_method=split_method)
         elif model == "tree":
             label_model = indexing.fit_label_indexer(labeled)
             feature_model = indexing.fit_feature_indexer(labeled)
-            fit_and_score = partial(_tree_run, labeled, label_model=label_model, feature_model=feature_model)
+            fit_and_score = partial(
+                _tree_run, labeled, label_model=label_model, feature_model=feature_model, split_method=split_method
+            )
         else:
             raise ValueError(f"unknown model {model!r}")
 

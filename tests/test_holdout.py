@@ -74,3 +74,13 @@ def test_tree_experiment_summary(spark, small_dir, tmp_path):
     summary = holdout.read_summary(spark, out_dir)
     _summary_matches(runs, summary)
     assert {r["metric"] for r in summary.collect()} == {"training", "testing", "timing"}
+
+
+@pytest.mark.parametrize("model", ["logreg", "tree"])
+def test_random_split_experiment(spark, small_dir, tmp_path, model):
+    lines_df = spark.read.parquet(table_path(small_dir, "kdd_lines"))
+    out_dir = os.path.join(str(tmp_path), model)
+    runs = holdout.run_experiment(spark, lines_df, model, out_dir, seeds=(100, 200), split_method="random")
+    rows = runs.orderBy("run").collect()
+    assert [(r["run"], r["seed"]) for r in rows] == [(1, 100), (2, 200)]
+    assert all(0.5 < r["test_accuracy"] <= 1.0 and 0.5 < r["train_accuracy"] <= 1.0 for r in rows)

@@ -140,3 +140,17 @@ def test_logreg_fit_meets_optimality_conditions(spark, data_root, folder):
             assert abs(gj + 0.24 * np.sign(vj) + 0.06 * vj) < 1e-3
         else:
             assert abs(gj) <= 0.24 + 1e-3
+
+
+def test_random_split_is_disjoint_and_complete(spark):
+    labeled = _labeled(spark, [([i], i % 2) for i in range(500)]).persist()
+    train, test = split.train_test(labeled, 100, method="random")
+    a = {r["line_id"] for r in train.collect()}
+    b = {r["line_id"] for r in test.collect()}
+    assert not a & b and len(a | b) == 500
+    assert 0.6 < len(a) / 500 < 0.8
+    again = {r["line_id"] for r in split.train_test(labeled, 100, method="random")[0].collect()}
+    assert again == a
+    with pytest.raises(ValueError):
+        split.train_test(labeled, 100, method="stratified")
+    labeled.unpersist()

@@ -44,6 +44,20 @@ def append_new_keys(batch: DataFrame, out_path: str, key: str) -> None:
     fresh.write.mode("append").parquet(out_path)
 
 
+def write_batch_once(batch: DataFrame, out_path: str, batch_id: int) -> None:
+    """Write a micro-batch as the folder ``batch=<id>`` of the output.
+
+    A restart that replays a batch rewrites the same folder with the same rows, so every
+    batch lands exactly once, and the write costs only the batch itself.
+    """
+    batch.write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
+
+
+def read_batches(spark: SparkSession, out_path: str, columns: list[str]) -> DataFrame:
+    """The rows of all batches written by :func:`write_batch_once`."""
+    return spark.read.parquet(out_path).select(*columns)
+
+
 def run_until_caught_up(query: StreamingQuery) -> None:
     """Wait for an available-now query to process everything present, then stop."""
     query.awaitTermination()

@@ -19,26 +19,42 @@ from anomalab.session import fresh_path
 from anomalab.sources import connections
 from anomalab.plans.model_jobs import scoring_model
 from anomalab.sources.tables import read_table
-from anomalab.streaming.common import append_new_keys, batch_written, existing, file_stream, run_until_caught_up
+from anomalab.streaming.common import (
+    append_new_keys,
+    batch_written,
+    existing,
+    file_stream,
+    read_batches,
+    run_until_caught_up,
+    write_batch_once,
+)
 
 INGEST_COLUMNS = ["conn_id", "ts", "ingest_ts", "dst_host", "class"]
 ALERT_COLUMNS = ["conn_id", "score_id", "detector", "score", "scored_at"]
+SCORE_COLUMNS = ["conn_id", "probability", "prediction"]
 
 
 def ingest_connections_stream(
     spark: SparkSession, source_dir: str, file_glob: str, out_path: str, checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Append each conn_id once to ``out_path``; late rows are kept."""
+    """Append each conn_id once to ``out_path``; late rows are kept.
+
+    Keys already seen are held in the stream's state store (checkpointed, partitioned by
+    key), so a micro-batch costs only its own rows however large the table grows, and a
+    copy arriving at any later time is dropped.  The state keeps one entry per conn_id; on
+    a cluster use the RocksDB state store provider so it can exceed executor memory.
+    """
     stream = file_stream(spark, source_dir, file_glob, max_files_per_trigger).select(*INGEST_COLUMNS)
     query = (
-        stream.writeStream.foreachBatch(lambda batch, _id: append_new_keys(batch, out_path, "conn_id"))
+        stream.dropDuplicates(["conn_id"]).writeStream
+        .foreachBatch(lambda batch, batch_id: write_batch_once(batch, out_path, batch_id))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     run_until_caught_up(query)
-    return spark.read.parquet(out_path)
+    return read_batches(spark, out_path, INGEST_COLUMNS)
 
 
 def windowed_class_counts_stream(
@@ -143,14 +159,15 @@ def score_connections_stream(
     out_path: str, checkpoint: str, max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Score arriving records with a model saved beforehand; each encodable conn_id is
-    scored once (the class is ignored)."""
+    scored once (the class is ignored).  Repeated conn_ids are dropped by the stream's
+    state store before encoding, as in :func:`ingest_connections_stream`."""
     model, threshold = load_scoring_model(spark, model_path)
-    stream = file_stream(spark, source_dir, file_glob, max_files_per_trigger)
+    stream = file_stream(spark, source_dir, file_glob, max_files_per_trigger).dropDuplicates(["conn_id"])
 
-    def write_batch(batch: DataFrame, _batch_id: int) -> None:
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
         encoded = connections.encode_records(batch, codebook, require_class=False).where(F.col("reason").isNull())
         scored = logreg.classify(logreg.probability(model, encoded), threshold)
-        append_new_keys(scored.select("conn_id", "probability", "prediction"), out_path, "conn_id")
+        write_batch_once(scored.select(*SCORE_COLUMNS), out_path, batch_id)
 
     query = (
         stream.writeStream.foreachBatch(write_batch)
@@ -159,7 +176,7 @@ def score_connections_stream(
         .start()
     )
     run_until_caught_up(query)
-    return spark.read.parquet(out_path)
+    return read_batches(spark, out_path, SCORE_COLUMNS)
 
 
 # Jobs over a data folder: the folder's table file is the stream source.

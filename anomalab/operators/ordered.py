@@ -1,16 +1,9 @@
-"""Running totals along an ordered key without sending an unbounded group to one task.
+"""Running totals along an ordered key, spread over tasks whatever the group sizes.
 
-Input rows are already aggregated to one row per (group, key).  Two plans:
-
-* When the largest group has at most ``max_window_rows`` keys (checked with one small
-  aggregate), a window partitioned by the group computes the running totals: each group
-  fits comfortably in one task, and groups are spread over tasks by hash.
-* Otherwise the key range of each group is cut into ordered buckets at approximate
-  quantiles, running totals are taken inside each (group, bucket) window, and each bucket
-  adds the total of the buckets before it.  The bucket table has at most
-  ``groups x buckets`` rows, so joining it back is cheap; adaptive execution broadcasts
-  it once its real size is known.  A group holding a third of all rows is then split
-  into ``buckets`` tasks.
+The rows are range-partitioned by (group, key) and written once with the number of their
+part.  Totals run inside each part; a small table of totals per part and group then gives
+every part the sum of the parts before it.  The number of parts follows the number of
+rows, so a group that holds most of the rows is cut into many parts.
 """
 
 from __future__ import annotations
@@ -20,9 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
-# Largest group (in distinct keys) whose running totals are computed in a single task.
-MAX_WINDOW_ROWS = 2_000_000
+from anomalab.session import materialize
+
+ROWS_PER_PART = 1_000_000
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -38,10 +31,13 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
-def largest_group(df: DataFrame, group_cols: Sequence[str]) -> int:
-    """Rows in the largest group (one aggregate; a single number returns)."""
-    value = df.groupBy(*group_cols).count().agg(F.max("count")).first()[0]
-    return int(value or 0)
+def range_parts(df: DataFrame, keys: Sequence[str], rows_per_part: int = ROWS_PER_PART) -> DataFrame:
+    """Write the rows in key order over as many parts as their number asks for, and add
+    ``_part``, the number of the part; parts hold consecutive key ranges."""
+    rows = materialize(df)
+    wanted = -(-rows.count() // rows_per_part)
+    parts = max(wanted, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return materialize(rows.repartitionByRange(parts, *keys).withColumn("_part", F.spark_partition_id()))
 
 
 def running_totals(
@@ -49,10 +45,8 @@ def running_totals(
     group_cols: Sequence[str],
     key: str,
     value_cols: Sequence[str],
-    buckets: int = DEFAULT_BUCKETS,
-    accuracy: int = 10_000,
     with_next_key: bool = False,
-    max_window_rows: int = MAX_WINDOW_ROWS,
+    rows_per_part: int = ROWS_PER_PART,
 ) -> DataFrame:
     """Add ``cum_<v>`` (sum of ``v`` over rows with key <= this row's key, within the group)
     and ``tot_<v>`` (the group total) for each value column.  Keys must be distinct within
@@ -61,64 +55,34 @@ def running_totals(
     """
     group_cols = list(group_cols)
     if not group_cols:
-        # A single group: give it a constant key so every join below is an equi-join.
+        # A single group: give it a constant key so the join below is an equi-join.
         whole = running_totals(
-            df.withColumn("_all", F.lit(0)), ["_all"], key, value_cols, buckets, accuracy,
-            with_next_key, max_window_rows,
+            df.withColumn("_all", F.lit(0)), ["_all"], key, value_cols, with_next_key, rows_per_part
         )
         return whole.drop("_all")
-    if largest_group(df, group_cols) <= max_window_rows:
-        return _windowed(df, group_cols, key, value_cols, with_next_key)
-    return _bucketed(df, group_cols, key, value_cols, buckets, accuracy, with_next_key)
-
-
-def _windowed(df, group_cols, key, value_cols, with_next_key):
-    ordered = Window.partitionBy(*group_cols).orderBy(key)
-    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*group_cols)
-    out = df
-    for v in value_cols:
-        out = out.withColumn(f"cum_{v}", F.sum(v).over(running)).withColumn(f"tot_{v}", F.sum(v).over(whole))
-    if with_next_key:
-        out = out.withColumn("next_key", F.lead(key).over(ordered))
-    return out
 
-
-def _bucketed(df, group_cols, key, value_cols, buckets, accuracy, with_next_key):
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = df.groupBy(*group_cols).agg(F.percentile_approx(key, probs, accuracy).alias("_bounds"))
-    keyed = join_on_keys(df, bounds, group_cols, "left")
-    keyed = keyed.withColumn(
-        "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(key))).cast("int")
-    ).drop("_bounds")
-
-    in_bucket = (
-        Window.partitionBy(*group_cols, "_bucket")
-        .orderBy(key)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = range_parts(df, [*group_cols, key], rows_per_part)
+    in_part = Window.partitionBy("_part", *group_cols).orderBy(key)
+    running = in_part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = placed.groupBy("_part", *group_cols).agg(
+        *[F.sum(v).alias(f"_part_{v}") for v in value_cols], F.min(key).alias("_first_key")
     )
-    for v in value_cols:
-        keyed = keyed.withColumn(f"_in_{v}", F.sum(v).over(in_bucket))
-
-    totals_aggs = [F.sum(v).alias(f"_tot_{v}") for v in value_cols]
-    totals_aggs.append(F.min(key).alias("_bucket_min"))
-    totals = keyed.groupBy(*group_cols, "_bucket").agg(*totals_aggs)
-    before = Window.partitionBy(*group_cols).orderBy("_bucket")
-    before_rows = before.rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*group_cols)
+    by_part = Window.partitionBy(*group_cols).orderBy("_part")
+    earlier = by_part.rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
+        "_part",
         *group_cols,
-        "_bucket",
-        *[F.coalesce(F.sum(f"_tot_{v}").over(before_rows), F.lit(0)).alias(f"_off_{v}") for v in value_cols],
-        *[F.sum(f"_tot_{v}").over(whole).alias(f"tot_{v}") for v in value_cols],
-        F.lead("_bucket_min").over(before).alias("_next_bucket_min"),
+        *[F.coalesce(F.sum(f"_part_{v}").over(earlier), F.lit(0)).alias(f"_before_{v}") for v in value_cols],
+        *[F.sum(f"_part_{v}").over(Window.partitionBy(*group_cols)).alias(f"tot_{v}") for v in value_cols],
+        F.lead("_first_key").over(by_part).alias("_next_first_key"),
     )
-    out = join_on_keys(keyed, offsets, [*group_cols, "_bucket"], "inner")
+    inside = placed.select("*", *[F.sum(v).over(running).alias(f"_in_{v}") for v in value_cols])
+    if with_next_key:
+        inside = inside.withColumn("_next_inside", F.lead(key).over(in_part))
+    out = join_on_keys(inside, offsets, ["_part", *group_cols])
+    columns = [*df.columns]
     for v in value_cols:
-        out = out.withColumn(f"cum_{v}", F.col(f"_off_{v}") + F.col(f"_in_{v}"))
+        columns += [(F.col(f"_before_{v}") + F.col(f"_in_{v}")).alias(f"cum_{v}"), F.col(f"tot_{v}")]
     if with_next_key:
-        nxt = F.lead(key).over(Window.partitionBy(*group_cols, "_bucket").orderBy(key))
-        out = out.withColumn("next_key", F.coalesce(nxt, F.col("_next_bucket_min")))
-    drop = ["_bucket", "_next_bucket_min"]
-    drop += [f"_in_{v}" for v in value_cols] + [f"_off_{v}" for v in value_cols]
-    return out.drop(*drop)
+        columns.append(F.coalesce("_next_inside", "_next_first_key").alias("next_key"))
+    return out.select(*columns)

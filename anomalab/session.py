@@ -2,8 +2,8 @@
 
 Jobs that persist results (quarantines, runs tables, stream outputs, model folders) write
 under the shared folder named by ``spark.checkpoint.dir``, which on a cluster points at
-storage every executor can reach.  Only when a session has no such folder (a local test
-session) is a fresh temporary folder created and registered.
+storage every executor can reach.  A cluster session without that setting gets a clear
+error; a session in local mode, where the one machine sees every file, gets a new folder.
 """
 
 from __future__ import annotations
@@ -14,21 +14,25 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+class SharedFolderNotSet(RuntimeError):
+    """A job that writes tables ran in a cluster session without a shared folder."""
+
+
 def shared_dir(spark: SparkSession) -> str:
-    """Return the session's shared checkpoint folder, setting a local one only if unset."""
+    """The session's shared folder, also registered as its checkpoint folder."""
+    context = spark.sparkContext
+    current = context.getCheckpointDir()
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        current = spark.sparkContext.getCheckpointDir()
-        if not current:
-            spark.sparkContext.setCheckpointDir(configured)
-        return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    local = tempfile.mkdtemp(prefix="anomalab-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    if not configured and not current:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise SharedFolderNotSet(
+                "This job writes tables. Set spark.checkpoint.dir to a folder that the driver "
+                "and all executors share when the session is built."
+            )
+        configured = tempfile.mkdtemp(prefix="anomalab-")
+    if not current:
+        context.setCheckpointDir(configured)
+    return (configured or current).rstrip("/")
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:

@@ -1,4 +1,4 @@
-"""Exact curves on a hand-sized score table, in both the windowed and the bucketed plan."""
+"""Exact curves on a hand-sized score table, with few and with many parts."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,17 +8,13 @@ from anomalab.operators import curves, ordered
 SCORES = [(0.9, 1), (0.8, 1), (0.8, 0), (0.6, 1), (0.4, 0), (0.2, 0)]
 
 
-@pytest.fixture(params=["windowed", "bucketed"])
+@pytest.fixture(params=[1_000_000, 2])
 def plan(request, monkeypatch):
-    if request.param == "bucketed":
-        original = ordered.running_totals
-
-        def small_buckets(*args, **kwargs):
-            kwargs["max_window_rows"] = 0
-            kwargs["buckets"] = 3
-            return original(*args, **kwargs)
-
-        monkeypatch.setattr(curves, "running_totals", small_buckets)
+    """Run with one part for all rows, and with a part for every two rows."""
+    original = ordered.running_totals
+    monkeypatch.setattr(
+        curves, "running_totals", lambda *a, **k: original(*a, **k, rows_per_part=request.param)
+    )
     return request.param
 
 
@@ -75,3 +71,13 @@ def test_binned_auc_is_close_and_bounded(spark):
     binned = curves.binned_auc(counts, ["g"], max_points=100).first()
     assert binned["points"] <= 102
     assert binned["auc"] == pytest.approx(exact, rel=0.01)
+
+
+def test_one_large_group_is_spread_over_parts(spark):
+    rows = spark.range(20_000).select(F.lit("hot").alias("g"), F.col("id").alias("k"), F.lit(1).alias("n"))
+    placed = ordered.range_parts(rows, ["g", "k"], rows_per_part=1_000)
+    sizes = [r["count"] for r in placed.groupBy("_part").count().collect()]
+    assert len(sizes) >= 15 and max(sizes) < 3_000
+    totals = ordered.running_totals(rows, ["g"], "k", ["n"], with_next_key=True, rows_per_part=1_000)
+    wrong = totals.where("cum_n != k + 1 or tot_n != 20000 or not next_key <=> if(k = 19999, null, k + 1)")
+    assert totals.count() == 20_000 and wrong.count() == 0

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from anomalab.operators import curves, ordered
+from anomalab.operators import curves
 from anomalab.plans import detector_jobs, fit_metrics, model_jobs
 
 
@@ -63,23 +63,9 @@ def test_plan_check_catches_a_global_window(spark):
     assert _single_partition_windows(df._jdf.queryExecution().executedPlan().toString())
 
 
-@pytest.fixture(params=["windowed", "bucketed"])
-def running_plan(request, monkeypatch):
-    if request.param == "bucketed":
-        original = ordered.running_totals
-
-        def forced(*args, **kwargs):
-            kwargs["max_window_rows"] = 0
-            return original(*args, **kwargs)
-
-        monkeypatch.setattr(curves, "running_totals", forced)
-    return request.param
-
-
-def test_curve_windows_are_partitioned(spark, small_dir, running_plan):
+def test_curve_windows_are_partitioned(spark, small_dir):
     rows = detector_jobs.scored_rows(spark, small_dir)
     counts = curves.threshold_counts(rows, ["detector"])
     for df in (curves.roc_auc(counts, ["detector"]), curves.binned_auc(counts, ["detector"])):
         plan = df._jdf.queryExecution().executedPlan().toString()
-        assert "Window [" in plan
         assert _single_partition_windows(plan) == []

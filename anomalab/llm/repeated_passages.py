@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,8 +82,8 @@ def _relabel(order: np.ndarray, *keys: np.ndarray) -> np.ndarray:
 
 
 def sort_strings(data: np.ndarray, at: np.ndarray, groups: np.ndarray) -> np.ndarray:
-    """Rank of the 50-byte string at each position among those of its group and smaller groups;
-    equal strings have equal ranks."""
+    """Rank of the 50-byte string at each position, from 0 on, by group and then by its bytes;
+    equal strings of a group have equal ranks."""
     eights = _eights(data, ">u8")
     labels = groups
     for depth in range(0, SHALLOW, 8):
@@ -133,8 +134,7 @@ def earlier_strings(data: np.ndarray, starts: np.ndarray, counts: np.ndarray, an
         ids = docs[run][of_string]
         order = np.lexsort((ids, ranks))
         first = np.concatenate([[True], ranks[order[1:]] != ranks[order[:-1]]])
-        least = ids[order[first]][ranks - ranks.min()] if ranks.max() - ranks.min() + 1 == first.sum() else ids[order[first]][np.unique(ranks, return_inverse=True)[1]]
-        found = (ids > least).astype(np.uint64) << place.astype(np.uint64)
+        found = (ids > ids[order[first]][ranks]).astype(np.uint64) << place.astype(np.uint64)
         bits[run] = np.bitwise_or.reduceat(found, np.cumsum(counts[run]) - counts[run])
     all_bits = (np.uint64(1) << counts.astype(np.uint64)) - np.uint64(1)
     return np.where(docs > docs[owner_of], all_bits, bits[owner_of])
@@ -269,7 +269,7 @@ def _cut(texts: pa.Array, marks: pa.Array) -> pa.Array:
     for piece in pieces([pa.RecordBatch.from_arrays([texts, marks], ["text", "marks"])]):
         data, offsets = text_bytes(piece.column("text"))
         listed = piece.column("marks")
-        of_mark = np.repeat(np.arange(piece.num_rows), pa.compute.fill_null(pa.compute.list_value_length(listed), 0).to_numpy())
+        of_mark = np.repeat(np.arange(piece.num_rows), pc.fill_null(pc.list_value_length(listed), 0).to_numpy())
         runs = listed.flatten()
         start = runs.field("start").to_numpy() + offsets[of_mark]
         bits = runs.field("bits").to_numpy().view(np.uint64)

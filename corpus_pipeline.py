@@ -4,11 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from anomalab.llm import decontamination, mixing
+from anomalab.llm import decontamination, language_id, mixing, near_duplicates, token_files
 from anomalab.session import fresh_path, write_and_read
 from anomalab.sources.tables import read_table
 
 
+def in_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents without letters and those whose language is ambiguous, judged by a model
+    of the labelled documents."""
+    found = language_id.predict(docs, language_id.fit(docs))
+    return found.where((found["lang_pred"] != language_id.UNKNOWN) & ~found["ambiguous"]).select(*docs.columns)
+
+
+def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep one document of each group of near-duplicates."""
+    return near_duplicates.drop_near_duplicates(docs)
+
+
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
     return decontamination.decontaminate(docs, read_table(spark, data_dir, "benchmark"))
@@ -19,9 +31,17 @@ def mixed_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     return mixing.mix(docs)
 
 
+def as_token_files(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Write all documents as token files and return the index read back from them."""
+    return token_files.tokenize(docs)
+
+
 STAGES = [
+    ("language identification", in_known_languages),
+    ("near-duplicate removal", without_near_duplicates),
     ("benchmark decontamination", without_benchmark_passages),
-    ("mixing", mixed_to_weights),
+    ("source mixing", mixed_to_weights),
+    ("token files", as_token_files),
 ]
 
 

@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from anomalab.llm.components import whole_groups
 from anomalab.llm.words import hash_spans, mix, pieces, run_starts, text_bytes
 from anomalab.operators.ordered import join_on_keys
 from anomalab.sources.tables import read_table
@@ -30,6 +31,7 @@ SHALLOW = 24
 FILTER_BITS, SEEN_BITS, PART_BITS = 28, 34, 10
 
 _PIECE = 1_000_000
+_MOST_PART_BITS = 18
 _NO_ID = -(1 << 63)
 
 
@@ -177,83 +179,156 @@ def _repeated_anchors(texts: DataFrame) -> np.ndarray:
 
     listed = texts.select("text").mapInArrow(list_anchors, "part int, anchors binary")
     marks = listed.repartition("part").sortWithinPartitions("part").mapInArrow(mark, "part int, bits binary")
+    return _gathered(marks, PART_BITS)
+
+
+def _slot(whole: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Place in the owner bits of a run, given by its hash, in a document.  The leading bits are
+    the run's own."""
+    own = mix(whole ^ ids.view(np.uint64)) & np.uint64((1 << FILTER_BITS - _MOST_PART_BITS) - 1)
+    return whole >> np.uint64(64 - FILTER_BITS) ^ own
+
+
+def _has(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return bits[places >> np.uint64(3)] >> (np.uint64(7) - (places & np.uint64(7))).astype(np.uint8) & 1 > 0
+
+
+def _shared_runs(piece: pa.RecordBatch, repeated: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Runs of a piece whose anchor occurs again: the bytes, starts, numbers of strings, anchors,
+    hashes of the whole runs, and the rows and documents they are in."""
+    data, offsets, starts, counts, anchors = anchored_runs(piece.column("text"))
+    shared = _has(repeated, anchors >> np.uint64(64 - FILTER_BITS))
+    starts, counts, anchors = starts[shared], counts[shared], anchors[shared]
+    row = np.searchsorted(offsets, starts, "right") - 1
+    whole = hash_spans(data, starts, starts + counts + LENGTH - 1)
+    return data, starts, counts, anchors, whole, row, piece.column("id").to_numpy()[row], offsets
+
+
+def _owner_bits(texts: DataFrame, repeated) -> np.ndarray:
+    """One bit for each run together with the first document that has it.  A document whose bit
+    for a run is missing can't be the first, so an earlier one has the whole run; a bit set by
+    chance only means that the run is looked at again."""
+    wanted = int(np.ceil(np.log2(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))))
+    part_bits = min(max(8, wanted), _MOST_PART_BITS)
+
+    def first_of(whole: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        order = np.lexsort((ids, whole))
+        whole, ids = whole[order], ids[order]
+        first = np.concatenate([[True], whole[1:] != whole[:-1]])[: len(whole)]
+        return whole[first], ids[first]
+
+    def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bounds = np.arange(1 << part_bits, dtype=np.uint64) << np.uint64(64 - part_bits)
+        for piece in pieces(batches, most=8 * _PIECE):
+            found = [_shared_runs(part, repeated.value)[4:7:2] for part in pieces([piece], most=_PIECE)]
+            whole, ids = first_of(*(np.concatenate(x) for x in zip(*found)))
+            cuts = np.append(np.searchsorted(whole, bounds), len(whole))
+            parts = np.flatnonzero(np.diff(cuts))
+            packed = [pa.array([x[cuts[p] : cuts[p + 1]].tobytes() for p in parts], pa.binary()) for x in (whole, ids)]
+            yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), *packed], ["part", "runs", "ids"])
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size = 1 << FILTER_BITS - part_bits
+        for rows, starts in whole_groups(batches, "part"):
+            (_, runs), (_, ids) = _binary(rows.column("runs")), _binary(rows.column("ids"))
+            whole, ids = first_of(np.frombuffer(runs, np.uint64), np.frombuffer(ids, np.int64))
+            places = _slot(whole, ids)
+            parts = rows.column("part").to_numpy()[starts[:-1]]
+            slices = []
+            for part in parts.tolist():
+                own = places[places >> np.uint64(FILTER_BITS - part_bits) == part]
+                bits = np.zeros(size, bool)
+                bits[own & np.uint64(size - 1)] = True
+                slices.append(np.packbits(bits).tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array(parts), pa.array(slices)], ["part", "bits"])
+
+    listed = texts.select("id", "text").mapInArrow(list_runs, "part int, runs binary, ids binary")
+    return _gathered(listed.repartition("part").sortWithinPartitions("part").mapInArrow(mark, "part int, bits binary"), part_bits)
+
+
+def _gathered(slices: DataFrame, part_bits: int) -> np.ndarray:
+    """A bit filter of fixed size from the slices that tasks made."""
     bits = np.zeros(1 << FILTER_BITS - 3, np.uint8)
-    size = len(bits) >> PART_BITS
-    for row in marks.toLocalIterator():
+    size = len(bits) >> part_bits
+    for row in slices.toLocalIterator():
         bits[row["part"] * size : (row["part"] + 1) * size] = np.frombuffer(row["bits"], np.uint8)
     return bits
 
 
-_RUNS = "anchor long, id long, text_hash long, start int, bits long, run binary"
+def _stretches(strings: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last of each stretch of neighbouring strings in a row, as indices."""
+    new = (strings[1:] != strings[:-1] + 1) | (row[1:] != row[:-1])
+    some = len(strings) > 0
+    return np.flatnonzero(np.concatenate([[some], new])[: len(strings)]), np.flatnonzero(np.concatenate([new, [some]])[: len(strings)])
 
 
-def _runs_batch(anchors, ids, hashes, starts, bits, runs) -> pa.RecordBatch:
-    columns = [pa.array(x.astype(np.int64)) for x in (anchors, ids, hashes)]
-    columns += [pa.array(starts.astype(np.int32)), pa.array(bits.astype(np.int64)), runs]
-    return pa.RecordBatch.from_arrays(columns, ["anchor", "id", "text_hash", "start", "bits", "run"])
+_RUNS = "anchor long, id long, text_hash long, start int, last int, run binary"
 
 
-def _shared_runs(texts: DataFrame) -> DataFrame:
-    """Runs with an anchor that occurs again.  Strings found in a smaller document of the same
-    task are marked at once, and runs of nothing else travel without their bytes, so a text
-    with many copies reaches the next step about once per task."""
-    repeated = texts.sparkSession.sparkContext.broadcast(_repeated_anchors(texts))
+def _candidate_runs(texts: DataFrame) -> DataFrame:
+    """Stretches of strings that an earlier document is known to have (without ``run``), and the
+    runs, with their bytes, whose strings must be compared with those around equal anchors.
+    A run that many documents have travels about once."""
+    context = texts.sparkSession.sparkContext
+    repeated = context.broadcast(_repeated_anchors(texts))
+    owners = context.broadcast(_owner_bits(texts, repeated))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, most=4 * _PIECE):
-            data, offsets, starts, counts, anchors = _joined([anchored_runs(p.column("text")) for p in pieces([piece], most=_PIECE)])
-            value = anchors >> np.uint64(64 - FILTER_BITS)
-            shared = repeated.value[value >> np.uint64(3)] >> (np.uint64(7) - (value & np.uint64(7))).astype(np.uint8) & 1 > 0
-            starts, counts, anchors = starts[shared], counts[shared], anchors[shared]
-            text = np.searchsorted(offsets, starts, "right") - 1
-            ids = piece.column("id").to_numpy()[text]
-            bits = earlier_strings(data, starts, counts, anchors, ids)
-            done = bits == (np.uint64(1) << counts.astype(np.uint64)) - np.uint64(1)
-            sizes = np.where(done, 0, counts + LENGTH - 1)
-            ends = np.cumsum(sizes)
-            taken = data[np.repeat(starts, sizes) + run_starts(sizes)]
-            buffers = [None, pa.py_buffer(np.concatenate([[0], ends]).astype(np.int32)), pa.py_buffer(taken)]
-            runs = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
-            hashes = piece.column("text_hash").to_numpy()[text]
-            # Finished runs meet nobody, so any task may take them.
-            yield _runs_batch(np.where(done, mix(starts.astype(np.uint64)), anchors), ids, hashes, starts - offsets[text], bits, runs)
+        for piece in pieces(batches, most=_PIECE):
+            data, starts, counts, anchors, whole, row, ids, offsets = _shared_runs(piece, repeated.value)
+            first = _has(owners.value, _slot(whole, ids))
+            hashes = piece.column("text_hash").to_numpy()[row]
+            later = np.flatnonzero(~first)
+            strings = np.repeat(starts[later], counts[later]) + run_starts(counts[later])
+            of_run = np.repeat(later, counts[later])
+            begin, end = _stretches(strings, row[of_run])
+            at = of_run[begin]
+            before = offsets[row[at]]
+            # Settled stretches meet nobody, so any task may take them.
+            columns = mix(strings[begin].astype(np.uint64)).view(np.int64), ids[at], hashes[at], strings[begin] - before, strings[end] - before
+            yield _runs_batch(columns, pa.nulls(len(at), pa.binary()))
+            sizes = (counts + LENGTH - 1)[first]
+            taken = data[np.repeat(starts[first], sizes) + run_starts(sizes)]
+            ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+            runs = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(taken)])
+            place = (starts - offsets[row])[first]
+            yield _runs_batch((anchors.view(np.int64)[first], ids[first], hashes[first], place, place), runs)
 
     return texts.mapInArrow(find, _RUNS)
 
 
-def _joined(found: list[tuple]) -> tuple[np.ndarray, ...]:
-    """The runs of several pieces of texts as those of one."""
-    before = np.cumsum([0, *[len(data) for data, *_ in found]])
-    data = np.concatenate([x[0] for x in found])
-    offsets = np.concatenate([[0], *[x[1][1:] + start for x, start in zip(found, before)]])
-    starts = np.concatenate([x[2] + start for x, start in zip(found, before)])
-    return data, offsets, starts, np.concatenate([x[3] for x in found]), np.concatenate([x[4] for x in found])
+def _runs_batch(columns: tuple[np.ndarray, ...], runs: pa.Array) -> pa.RecordBatch:
+    types = (np.int64, np.int64, np.int64, np.int32, np.int32)
+    arrays = [pa.array(x.astype(t)) for x, t in zip(columns, types)]
+    return pa.RecordBatch.from_arrays([*arrays, runs], ["anchor", "id", "text_hash", "start", "last", "run"])
 
 
 def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Mark strings with a smaller document, in rows sorted by anchor and id.  The runs of the
+    """Find strings that a smaller document has, in rows sorted by anchor and id.  The runs of the
     last anchor that are first to have some string are kept for the next batch; ids ascend, so
     they stay first, and however often a string occurs, only one run of it is kept."""
+    names = ["id", "text_hash", "start", "last"]
     held: pa.RecordBatch | None = None
     for batch in batches:
+        settled = batch.column("run").is_null()
+        yield batch.filter(settled).select(names)
+        batch = batch.filter(pc.invert(settled))
         rows = pa.concat_batches([held, batch]) if held is not None else batch
-        if not rows.num_rows:
+        if not batch.num_rows:
             continue
-        anchors, ids = rows.column("anchor").to_numpy().view(np.uint64), rows.column("id").to_numpy()
         lengths, data = _binary(rows.column("run"))
-        open_ = np.flatnonzero(lengths > 0)
-        starts, counts = (np.cumsum(lengths) - lengths)[open_], lengths[open_] - LENGTH + 1
-        bits = rows.column("bits").to_numpy().view(np.uint64).copy()
-        bits[open_] |= earlier_strings(data, starts, counts, anchors[open_], ids[open_])
-        new = np.arange(rows.num_rows) >= (held.num_rows if held is not None else 0)
-        marked = np.flatnonzero(new & (bits != 0))
-        kept = rows.take(pa.array(marked))
-        yield pa.RecordBatch.from_arrays(
-            [kept.column("id"), kept.column("text_hash"), kept.column("start"), pa.array(bits[marked].view(np.int64))],
-            ["id", "text_hash", "start", "bits"],
-        )
-        first = bits[open_] != (np.uint64(1) << counts.astype(np.uint64)) - np.uint64(1)
-        held = rows.take(pa.array(open_[first & (anchors[open_] == anchors[-1])]))
+        counts, anchors = lengths - LENGTH + 1, rows.column("anchor").to_numpy().view(np.uint64)
+        bits = earlier_strings(data, np.cumsum(lengths) - lengths, counts, anchors, rows.column("id").to_numpy())
+        row = np.repeat(np.arange(rows.num_rows), counts)
+        place = run_starts(counts)
+        marked = (bits[row] >> place.astype(np.uint64) & np.uint64(1) > 0) & (row >= rows.num_rows - batch.num_rows)
+        strings, row = (rows.column("start").to_numpy()[row] + place)[marked], row[marked]
+        begin, end = _stretches(strings, row)
+        found = rows.take(pa.array(row[begin]))
+        columns = [found.column("id"), found.column("text_hash"), *(pa.array(strings[x].astype(np.int32)) for x in (begin, end))]
+        yield pa.RecordBatch.from_arrays(columns, names)
+        first = bits != (np.uint64(1) << counts.astype(np.uint64)) - np.uint64(1)
+        held = rows.take(pa.array(np.flatnonzero(first & (anchors == anchors[-1]))))
 
 
 def _binary(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -271,13 +346,9 @@ def _cut(texts: pa.Array, marks: pa.Array) -> pa.Array:
         listed = piece.column("marks")
         of_mark = np.repeat(np.arange(piece.num_rows), pc.fill_null(pc.list_value_length(listed), 0).to_numpy())
         runs = listed.flatten()
-        start = runs.field("start").to_numpy() + offsets[of_mark]
-        bits = runs.field("bits").to_numpy().view(np.uint64)
-        strings = np.zeros(len(data) + 1, np.int64)
-        for place in range(PLACES):
-            strings[start[bits >> np.uint64(place) & np.uint64(1) > 0] + place + 1] = 1
-        total = np.cumsum(strings)
-        covered = total[1:] - np.concatenate([np.zeros(min(LENGTH, len(data)), np.int64), total[1:-LENGTH]]) > 0
+        begin, end = (runs.field(name).to_numpy() + offsets[of_mark] for name in ("start", "last"))
+        change = np.bincount(begin, minlength=len(data) + 1) - np.bincount(end + LENGTH, minlength=len(data) + 1)
+        covered = np.cumsum(change)[:-1] > 0
         opens = covered.copy()
         opens[1:] &= ~covered[:-1]
         opens[offsets[:-1][offsets[:-1] < len(data)]] |= covered[offsets[:-1][offsets[:-1] < len(data)]]
@@ -304,10 +375,10 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     keys = {"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)), "_text_hash": F.xxhash64("text")}
     keyed = docs.select(*own, "text").withColumns(keys)
     texts = keyed.select(F.col("_id").alias("id"), F.col("_text_hash").alias("text_hash"), "text")
-    runs = _shared_runs(texts).repartition("anchor").sortWithinPartitions("anchor", "id")
-    found = runs.mapInArrow(_settle, "id long, text_hash long, start int, bits long")
+    runs = _candidate_runs(texts).repartition("anchor").sortWithinPartitions("anchor", "id")
+    found = runs.mapInArrow(_settle, "id long, text_hash long, start int, last int")
     marks = found.distinct().groupBy(F.col("id").alias("_id"), F.col("text_hash").alias("_text_hash")).agg(
-        F.collect_list(F.struct("start", "bits")).alias("_marks")
+        F.collect_list(F.struct("start", "last")).alias("_marks")
     )
     cut = F.arrow_udf(_cut, "struct<n_bytes: long, n_removed: long, n_spans: long, kept: binary>")
     marked = join_on_keys(keyed, marks, ["_id", "_text_hash"], "left")

@@ -30,10 +30,11 @@ RECALL = 0.9999
 #: Largest number of texts of one prefix, or of one cluster, that a task compares at once.
 PIECE_ROWS = 20_000
 BLOCK_ROWS = 1_000
-#: A text is a new leader unless its estimated similarity to one is COVERED; it is linked to
-#: every leader above LINKED.  Two texts at SIMILARITY then share a leader, with a margin of
-#: over three standard errors of the estimates.  Leaders of different pieces need NEAR.
-COVERED, LINKED, NEAR = 0.8, 0.4, 0.25
+#: A text is a new leader unless its sketch agrees with one's in a COVERED share of places; it is
+#: linked to every leader it agrees with in LINKED.  Differences of sketches obey the triangle
+#: inequality, so two texts share a leader unless their own sketches differ in 40 %, which at
+#: SIMILARITY is four standard errors off.  Leaders of the pieces of one prefix need NEAR.
+COVERED, LINKED, NEAR = 0.65, 0.25, 0.1
 
 _FACTORS = mix(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64)) | np.uint64(1)
 

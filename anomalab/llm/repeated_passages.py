@@ -179,14 +179,14 @@ def _repeated_anchors(texts: DataFrame) -> np.ndarray:
 
     listed = texts.select("text").mapInArrow(list_anchors, "part int, anchors binary")
     marks = listed.repartition("part").sortWithinPartitions("part").mapInArrow(mark, "part int, bits binary")
-    return _gathered(marks, PART_BITS)
+    return _gathered(marks, PART_BITS)[0]
 
 
-def _slot(whole: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """Place in the owner bits of a run, given by its hash, in a document.  The leading bits are
-    the run's own."""
+def _slot(anchors: np.ndarray, whole: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Place in the owner bits of a run, given by its anchor and its own hash, in a document.
+    The leading bits are the anchor's."""
     own = mix(whole ^ ids.view(np.uint64)) & np.uint64((1 << FILTER_BITS - _MOST_PART_BITS) - 1)
-    return whole >> np.uint64(64 - FILTER_BITS) ^ own
+    return anchors >> np.uint64(64 - FILTER_BITS) ^ own
 
 
 def _has(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -204,55 +204,60 @@ def _shared_runs(piece: pa.RecordBatch, repeated: np.ndarray) -> tuple[np.ndarra
     return data, starts, counts, anchors, whole, row, piece.column("id").to_numpy()[row], offsets
 
 
-def _owner_bits(texts: DataFrame, repeated) -> np.ndarray:
-    """One bit for each run together with the first document that has it.  A document whose bit
-    for a run is missing can't be the first, so an earlier one has the whole run; a bit set by
-    chance only means that the run is looked at again."""
+def _run_filters(texts: DataFrame, repeated) -> tuple[np.ndarray, np.ndarray]:
+    """Two bit filters.  The first has each run together with the first document that has it: a
+    document whose bit for a run is missing can't be the first, so an earlier one has the whole
+    run.  The second has the anchors of runs that differ.  Bits set by chance only mean that a
+    run is looked at again."""
     wanted = int(np.ceil(np.log2(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))))
     part_bits = min(max(8, wanted), _MOST_PART_BITS)
 
-    def first_of(whole: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        order = np.lexsort((ids, whole))
-        whole, ids = whole[order], ids[order]
-        first = np.concatenate([[True], whole[1:] != whole[:-1]])[: len(whole)]
-        return whole[first], ids[first]
+    def first_of(anchors: np.ndarray, whole: np.ndarray, ids: np.ndarray) -> list[np.ndarray]:
+        order = np.lexsort((ids, whole, anchors))
+        anchors, whole, ids = anchors[order], whole[order], ids[order]
+        first = np.ones(len(order), bool)
+        first[1:] = (whole[1:] != whole[:-1]) | (anchors[1:] != anchors[:-1])
+        return [anchors[first], whole[first], ids[first]]
 
     def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bounds = np.arange(1 << part_bits, dtype=np.uint64) << np.uint64(64 - part_bits)
         for piece in pieces(batches, most=8 * _PIECE):
-            found = [_shared_runs(part, repeated.value)[4:7:2] for part in pieces([piece], most=_PIECE)]
-            whole, ids = first_of(*(np.concatenate(x) for x in zip(*found)))
-            cuts = np.append(np.searchsorted(whole, bounds), len(whole))
+            found = [_shared_runs(part, repeated.value) for part in pieces([piece], most=_PIECE)]
+            anchors, whole, ids = first_of(*(np.concatenate([x[k] for x in found]) for k in (3, 4, 6)))
+            cuts = np.append(np.searchsorted(anchors, bounds), len(whole))
             parts = np.flatnonzero(np.diff(cuts))
-            packed = [pa.array([x[cuts[p] : cuts[p + 1]].tobytes() for p in parts], pa.binary()) for x in (whole, ids)]
-            yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), *packed], ["part", "runs", "ids"])
+            shown = (anchors << np.uint64(part_bits) >> np.uint64(32)).astype(np.uint32)
+            packed = [pa.array([x[cuts[p] : cuts[p + 1]].tobytes() for p in parts], pa.binary()) for x in (shown, whole, ids)]
+            yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), *packed], ["part", "anchors", "runs", "ids"])
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size = 1 << FILTER_BITS - part_bits
         for rows, starts in whole_groups(batches, "part"):
-            (_, runs), (_, ids) = _binary(rows.column("runs")), _binary(rows.column("ids"))
-            whole, ids = first_of(np.frombuffer(runs, np.uint64), np.frombuffer(ids, np.int64))
-            places = _slot(whole, ids)
-            parts = rows.column("part").to_numpy()[starts[:-1]]
-            slices = []
-            for part in parts.tolist():
-                own = places[places >> np.uint64(FILTER_BITS - part_bits) == part]
-                bits = np.zeros(size, bool)
-                bits[own & np.uint64(size - 1)] = True
-                slices.append(np.packbits(bits).tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(parts), pa.array(slices)], ["part", "bits"])
-
-    listed = texts.select("id", "text").mapInArrow(list_runs, "part int, runs binary, ids binary")
-    return _gathered(listed.repartition("part").sortWithinPartitions("part").mapInArrow(mark, "part int, bits binary"), part_bits)
-
-
-def _gathered(slices: DataFrame, part_bits: int) -> np.ndarray:
-    """A bit filter of fixed size from the slices that tasks made."""
-    bits = np.zeros(1 << FILTER_BITS - 3, np.uint8)
-    size = len(bits) >> part_bits
-    for row in slices.toLocalIterator():
-        bits[row["part"] * size : (row["part"] + 1) * size] = np.frombuffer(row["bits"], np.uint8)
-    return bits
+            for start, end in zip(starts[:-1], starts[1:]):
+                part = rows.slice(start, end - start)
+                shown, whole, ids = (_binary(part.column(name))[1].view(t) for name, t in (("anchors", np.uint32), ("runs", np.uint64), ("ids", np.int64)))
+                anchors, whole, ids = first_of(shown.astype(np.uint64) << np.uint64(32 - part_bits), whole, ids)
+                mixed = anchors[1:][anchors[1:] == anchors[:-1]] >> np.uint64(64 - FILTER_BITS)
+                filters = []
+                for places in (_slot(anchors, whole, ids), mixed):
+                    bits = np.zeros(size, bool)
+                    bits[places] = True
+                    filters.append(pa.array([np.packbits(bits).tobytes()]))
+                yield pa.RecordBatch.from_arrays([part.column("part")[:1], *filters], ["part", "owners", "mixed"])
+
+    schema = "part int, anchors binary, runs binary, ids binary"
+    listed = texts.select("id", "text").mapInArrow(list_runs, schema).repartition("part").sortWithinPartitions("part")
+    return _gathered(listed.mapInArrow(mark, "part int, owners binary, mixed binary"), part_bits)
+
+
+def _gathered(slices: DataFrame, part_bits: int) -> tuple[np.ndarray, ...]:
+    """Bit filters of fixed size from the slices that tasks made, one for each column but the first."""
+    filters = tuple(np.zeros(1 << FILTER_BITS - 3, np.uint8) for _ in slices.columns[1:])
+    size = 1 << FILTER_BITS - 3 - part_bits
+    for part, *bits in slices.toLocalIterator():
+        for whole, own in zip(filters, bits):
+            whole[part * size : (part + 1) * size] = np.frombuffer(own, np.uint8)
+    return filters
 
 
 def _stretches(strings: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -271,12 +276,13 @@ def _candidate_runs(texts: DataFrame) -> DataFrame:
     A run that many documents have travels about once."""
     context = texts.sparkSession.sparkContext
     repeated = context.broadcast(_repeated_anchors(texts))
-    owners = context.broadcast(_owner_bits(texts, repeated))
+    filters = context.broadcast(_run_filters(texts, repeated))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, most=_PIECE):
             data, starts, counts, anchors, whole, row, ids, offsets = _shared_runs(piece, repeated.value)
-            first = _has(owners.value, _slot(whole, ids))
+            owners, mixed = filters.value
+            first = _has(owners, _slot(anchors, whole, ids))
             hashes = piece.column("text_hash").to_numpy()[row]
             later = np.flatnonzero(~first)
             strings = np.repeat(starts[later], counts[later]) + run_starts(counts[later])
@@ -287,6 +293,7 @@ def _candidate_runs(texts: DataFrame) -> DataFrame:
             # Settled stretches meet nobody, so any task may take them.
             columns = mix(strings[begin].astype(np.uint64)).view(np.int64), ids[at], hashes[at], strings[begin] - before, strings[end] - before
             yield _runs_batch(columns, pa.nulls(len(at), pa.binary()))
+            first &= _has(mixed, anchors >> np.uint64(64 - FILTER_BITS))
             sizes = (counts + LENGTH - 1)[first]
             taken = data[np.repeat(starts[first], sizes) + run_starts(sizes)]
             ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)

@@ -25,16 +25,17 @@ from anomalab.sources.tables import read_table
 
 SHINGLE = 5
 SIMILARITY = 0.8
-TREES, DEPTH = 16, 4
+TREES, DEPTH = 20, 4
 RECALL = 0.9999
 #: Largest number of texts of one prefix, or of one cluster, that a task compares at once.
 PIECE_ROWS = 20_000
 BLOCK_ROWS = 1_000
-#: A text is a new leader unless its sketch agrees with one's in a COVERED share of places; it is
-#: linked to every leader it agrees with in LINKED.  Differences of sketches obey the triangle
-#: inequality, so two texts share a leader unless their own sketches differ in 40 %, which at
-#: SIMILARITY is four standard errors off.  Leaders of the pieces of one prefix need NEAR.
-COVERED, LINKED, NEAR = 0.65, 0.25, 0.1
+#: A text belongs to the first leader its sketch agrees with in a COVERED share of places, or
+#: leads itself.  Others are linked to a leader if they agree with it at most SLACK less than
+#: all its own texts do.  Differences of sketches obey the triangle inequality, so two texts share
+#: a leader unless their sketches differ in 40 %, at SIMILARITY over four standard errors off.
+#: Leaders of the pieces of one prefix get ACROSS instead.
+COVERED, SLACK, ACROSS = 0.65, 0.4, 0.9
 
 _FACTORS = mix(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -78,7 +79,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*piece.select(["id", "text_hash"]).columns, column], ["id", "text_hash", "sketch"])
 
 
-def _link_to_leaders(least_link: float):
+def _link_to_leaders(slack: float):
     """Links of the texts of each group to its leaders, and the leaders' sketches."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,10 +92,11 @@ def _link_to_leaders(least_link: float):
                 at = 0
                 while at < len(covered):
                     alike = (group == group[at]).mean(axis=1)
-                    near = np.flatnonzero(alike >= least_link)
+                    own = ~covered & (alike >= COVERED)
+                    near = np.flatnonzero(alike >= alike[own].min() - slack)
                     texts.append(near + start)
                     leaders.append(np.full(len(near), at + start))
-                    covered |= alike >= COVERED
+                    covered |= own
                     rest = np.flatnonzero(~covered[at:])
                     at = at + int(rest[0]) if len(rest) else len(covered)
             texts, leaders = np.concatenate(texts), np.concatenate(leaders)
@@ -123,9 +125,9 @@ def candidate_links(texts: DataFrame) -> DataFrame:
     piece = F.xxhash64("bucket", F.pmod(F.xxhash64("id"), "pieces"))
     schema = f"a {id_type}, b {id_type}, bucket long, pieces int, sketch binary"
     grouped = lambda rows: rows.repartition("group").sortWithinPartitions("group")
-    inside = materialize(grouped(members.withColumn("group", piece)).mapInArrow(_link_to_leaders(LINKED), schema))
+    inside = materialize(grouped(members.withColumn("group", piece)).mapInArrow(_link_to_leaders(SLACK), schema))
     leaders = inside.where("pieces > 1 and sketch is not null").select(F.col("a").alias("id"), "bucket", "pieces", "sketch")
-    across = grouped(leaders.withColumn("group", F.col("bucket"))).mapInArrow(_link_to_leaders(NEAR), schema)
+    across = grouped(leaders.withColumn("group", F.col("bucket"))).mapInArrow(_link_to_leaders(ACROSS), schema)
     return inside.select("a", "b").union(across.select("a", "b")).where("a <> b")
 
 

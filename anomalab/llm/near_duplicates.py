@@ -80,35 +80,34 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _link_to_leaders(slack: float):
-    """Links of the texts of each group to its leaders, and the leaders' sketches."""
+    """Link each text of a group to the first one it is connected to by way of leaders."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, starts in whole_groups(batches, "group"):
             sketches = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), "<u4").reshape(rows.num_rows, -1)
-            texts, leaders = [], []
+            roots, leads = np.arange(rows.num_rows), np.zeros(rows.num_rows, bool)
             for start, end in zip(starts[:-1].tolist(), starts[1:].tolist()):
-                group = sketches[start:end]
+                group, root = sketches[start:end], roots[start:end]
                 covered = np.zeros(end - start, bool)
                 at = 0
                 while at < len(covered):
                     alike = (group == group[at]).mean(axis=1)
                     own = ~covered & (alike >= COVERED)
-                    near = np.flatnonzero(alike >= alike[own].min() - slack)
-                    texts.append(near + start)
-                    leaders.append(np.full(len(near), at + start))
+                    joined = np.unique(root[alike >= alike[own].min() - slack])
+                    if len(joined) > 1:
+                        root[np.isin(root, joined)] = joined[0]
+                    leads[start + at] = True
                     covered |= own
                     rest = np.flatnonzero(~covered[at:])
                     at = at + int(rest[0]) if len(rest) else len(covered)
-            texts, leaders = np.concatenate(texts), np.concatenate(leaders)
-            linked = rows.take(pa.array(texts))
-            # A leader is linked to itself; that row carries its sketch on.
-            of_leader = pa.array(np.where(texts == leaders, texts, -1))
-            sketch = rows.column("sketch").take(pc.if_else(pc.less(of_leader, 0), None, of_leader))
-            leader_ids = rows.column("id").take(pa.array(leaders))
-            yield pa.RecordBatch.from_arrays(
-                [linked.column("id"), leader_ids, linked.column("bucket"), linked.column("pieces"), sketch],
-                ["a", "b", "bucket", "pieces", "sketch"],
-            )
+            # One link per text says all: to the first of those it is connected to.  Leaders of a
+            # prefix in several pieces carry their sketches on.
+            leads &= rows.column("pieces").to_numpy() > 1
+            kept = np.flatnonzero((roots != np.arange(len(roots))) | leads)
+            linked = rows.take(pa.array(kept))
+            sketch = pc.if_else(pa.array(leads[kept]), linked.column("sketch"), pa.scalar(None, pa.binary()))
+            columns = [linked.column("id"), rows.column("id").take(pa.array(roots[kept])), linked.column("bucket"), linked.column("pieces"), sketch]
+            yield pa.RecordBatch.from_arrays(columns, ["a", "b", "bucket", "pieces", "sketch"])
 
     return link
 

@@ -267,7 +267,7 @@ def _stretches(strings: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.flatnonzero(np.concatenate([[some], new])[: len(strings)]), np.flatnonzero(np.concatenate([new, [some]])[: len(strings)])
 
 
-_RUNS = "anchor long, id long, text_hash long, start int, last int, run binary"
+_RUNS = "anchor long, id long, text_hash long, starts array<int>, last int, run binary"
 
 
 def _candidate_runs(texts: DataFrame) -> DataFrame:
@@ -292,22 +292,30 @@ def _candidate_runs(texts: DataFrame) -> DataFrame:
             before = offsets[row[at]]
             # Settled stretches meet nobody, so any task may take them.
             columns = mix(strings[begin].astype(np.uint64)).view(np.int64), ids[at], hashes[at], strings[begin] - before, strings[end] - before
-            yield _runs_batch(columns, pa.nulls(len(at), pa.binary()))
-            first &= _has(mixed, anchors >> np.uint64(64 - FILTER_BITS))
-            sizes = (counts + LENGTH - 1)[first]
-            taken = data[np.repeat(starts[first], sizes) + run_starts(sizes)]
+            yield _runs_batch(columns, np.arange(len(at) + 1), pa.nulls(len(at), pa.binary()))
+            # A run that a text repeats travels once, with all its places.
+            rest = np.flatnonzero(first & _has(mixed, anchors >> np.uint64(64 - FILTER_BITS)))
+            rest = rest[np.lexsort((whole[rest], row[rest]))]
+            new = np.ones(len(rest), bool)
+            new[1:] = (whole[rest[1:]] != whole[rest[:-1]]) | (row[rest[1:]] != row[rest[:-1]])
+            one = rest[new]
+            sizes = counts[one] + LENGTH - 1
+            taken = data[np.repeat(starts[one], sizes) + run_starts(sizes)]
             ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
             runs = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(taken)])
-            place = (starts - offsets[row])[first]
-            yield _runs_batch((anchors.view(np.int64)[first], ids[first], hashes[first], place, place), runs)
+            columns = anchors.view(np.int64)[one], ids[one], hashes[one], (starts - offsets[row])[rest], np.zeros(len(one))
+            yield _runs_batch(columns, np.append(np.flatnonzero(new), len(rest)), runs)
 
     return texts.mapInArrow(find, _RUNS)
 
 
-def _runs_batch(columns: tuple[np.ndarray, ...], runs: pa.Array) -> pa.RecordBatch:
-    types = (np.int64, np.int64, np.int64, np.int32, np.int32)
-    arrays = [pa.array(x.astype(t)) for x, t in zip(columns, types)]
-    return pa.RecordBatch.from_arrays([*arrays, runs], ["anchor", "id", "text_hash", "start", "last", "run"])
+def _runs_batch(columns: tuple[np.ndarray, ...], cuts: np.ndarray, runs: pa.Array) -> pa.RecordBatch:
+    anchors, ids, hashes, starts, last = columns
+    listed = pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(starts.astype(np.int32)))
+    longs = [pa.array(x.astype(np.int64)) for x in (anchors, ids, hashes)]
+    return pa.RecordBatch.from_arrays(
+        [*longs, listed, pa.array(last.astype(np.int32)), runs], ["anchor", "id", "text_hash", "starts", "last", "run"]
+    )
 
 
 def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -318,7 +326,9 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: pa.RecordBatch | None = None
     for batch in batches:
         settled = batch.column("run").is_null()
-        yield batch.filter(settled).select(names)
+        done = batch.filter(settled)
+        columns = done.column("id"), done.column("text_hash"), done.column("starts").flatten(), done.column("last")
+        yield pa.RecordBatch.from_arrays(columns, names)
         batch = batch.filter(pc.invert(settled))
         rows = pa.concat_batches([held, batch]) if held is not None else batch
         if not batch.num_rows:
@@ -329,10 +339,15 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = np.repeat(np.arange(rows.num_rows), counts)
         place = run_starts(counts)
         marked = (bits[row] >> place.astype(np.uint64) & np.uint64(1) > 0) & (row >= rows.num_rows - batch.num_rows)
-        strings, row = (rows.column("start").to_numpy()[row] + place)[marked], row[marked]
-        begin, end = _stretches(strings, row)
-        found = rows.take(pa.array(row[begin]))
-        columns = [found.column("id"), found.column("text_hash"), *(pa.array(strings[x].astype(np.int32)) for x in (begin, end))]
+        place, row = place[marked], row[marked]
+        begin, end = _stretches(place, row)
+        listed = rows.column("starts")
+        times = listed.value_lengths().to_numpy()
+        of_row = row[begin]
+        again = np.repeat(np.arange(len(begin)), times[of_row])
+        at = listed.flatten().to_numpy()[(np.cumsum(times) - times)[of_row][again] + run_starts(times[of_row])]
+        found = rows.take(pa.array(of_row[again]))
+        columns = [found.column("id"), found.column("text_hash"), *(pa.array((at + place[x][again]).astype(np.int32)) for x in (begin, end))]
         yield pa.RecordBatch.from_arrays(columns, names)
         first = bits != (np.uint64(1) << counts.astype(np.uint64)) - np.uint64(1)
         held = rows.take(pa.array(np.flatnonzero(first & (anchors == anchors[-1]))))
@@ -384,7 +399,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     texts = keyed.select(F.col("_id").alias("id"), F.col("_text_hash").alias("text_hash"), "text")
     runs = _candidate_runs(texts).repartition("anchor").sortWithinPartitions("anchor", "id")
     found = runs.mapInArrow(_settle, "id long, text_hash long, start int, last int")
-    marks = found.distinct().groupBy(F.col("id").alias("_id"), F.col("text_hash").alias("_text_hash")).agg(
+    marks = found.groupBy(F.col("id").alias("_id"), F.col("text_hash").alias("_text_hash")).agg(
         F.collect_list(F.struct("start", "last")).alias("_marks")
     )
     cut = F.arrow_udf(_cut, "struct<n_bytes: long, n_removed: long, n_spans: long, kept: binary>")

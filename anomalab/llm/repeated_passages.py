@@ -327,7 +327,7 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         settled = batch.column("run").is_null()
         done = batch.filter(settled)
-        columns = done.column("id"), done.column("text_hash"), done.column("starts").flatten(), done.column("last")
+        columns = [done.column("id"), done.column("text_hash"), done.column("starts").flatten(), done.column("last")]
         yield pa.RecordBatch.from_arrays(columns, names)
         batch = batch.filter(pc.invert(settled))
         rows = pa.concat_batches([held, batch]) if held is not None else batch

@@ -149,7 +149,7 @@ def decode(table: bytes, coded: bytes, sizes: list[int], sums: list[int], count:
             width[at] = np.where(settled[at], width[at], (~left + _U(1)) & (_BOTTOM - _U(1))) << _WORD
             low[at] = left << _WORD
             code[at] = code[at] << _WORD | data[at_word[at]]
-            at_word[at] += 1
+            at_word[at] = np.minimum(at_word[at] + 1, len(data) - 1)  # damaged blocks may ask for more
     ids = out.T.ravel()[:count]
     for block, expected in enumerate(sums):
         if zlib.crc32(ids[block * BLOCK : (block + 1) * BLOCK].astype("<u4").tobytes()) != expected:

@@ -12,7 +12,7 @@ NORMAL = "normal"
 
 # A decimal number: optional sign, digits with an optional fraction (or a bare fraction),
 # optional exponent.  Anything else in a feature field is not a number.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 MICROS_PER_DAY = 86_400_000_000
 

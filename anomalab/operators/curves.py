@@ -162,15 +162,24 @@ def weighted_precision_from_confusion(conf: DataFrame) -> DataFrame:
 def binned_auc(counts: DataFrame, group_cols: Sequence[str], max_points: int = 1000) -> DataFrame:
     """ROC area from a curve with at most ``max_points`` threshold points per group.
 
-    Consecutive thresholds are merged into runs of ``ceil(distinct / max_points)``; each run
-    keeps its last (lowest) threshold, so the kept points lie on the exact curve.  Groups
+    The curve is cut into equal steps of its way along both axes, and the first and last
+    threshold of each step are kept.  A score that many rows share makes a step of its own,
+    so what is lost between kept points stays small however the scores are spread.  Groups
     with at most ``max_points`` distinct scores keep every point and get the exact area.
     """
     group_cols = list(group_cols)
     sizes = counts.groupBy(*group_cols).agg(F.max("rank").alias("_n"))
-    kept = join_on_keys(counts, sizes, group_cols).withColumn(
-        "_chunk", F.ceil(F.col("_n") / F.lit(float(max_points)))
-    ).where((F.col("rank") % F.col("_chunk") == 0) | (F.col("rank") == F.col("_n")))
+    way = F.coalesce(_div(F.col("fp"), F.col("negatives")), F.lit(0.0)) + F.coalesce(
+        _div(F.col("tp"), F.col("positives")), F.lit(0.0)
+    )
+    step = F.when(F.col("_n") <= max_points, F.col("rank")).otherwise(F.floor(way * F.lit((max_points / 2 - 1) / 2)))
+    point = F.struct("rank", "tp", "fp", "positives", "negatives")
+    ends = (
+        join_on_keys(counts, sizes, group_cols)
+        .groupBy(*group_cols, step.alias("_step"))
+        .agg(F.array_distinct(F.array(F.min(point), F.max(point))).alias("_ends"))
+    )
+    kept = ends.select(*group_cols, F.inline("_ends"))
     # At most max_points rows per group remain, so an ordinary window is bounded.
     w = Window.partitionBy(*group_cols).orderBy("rank")
     fpr = _div(F.col("fp"), F.col("negatives"))

@@ -54,10 +54,11 @@ def split_line(lines: DataFrame) -> DataFrame:
 
 
 # The decimal pattern without anchors, for use inside a whole-line pattern.
-_DECIMAL = DECIMAL_PATTERN[1:-1]
+_DECIMAL = DECIMAL_PATTERN.removeprefix("^").removesuffix(r"\z")
 # A body whose every feature field is a decimal number (blanks around it allowed), followed
 # by a token without commas.  Most lines look like this, and one regex per line confirms it.
-_ALL_DECIMAL_BODY = rf"^( *{_DECIMAL} *,)*[^,]*$"
+# The repeat is possessive: it never steps back, so it needs no stack however wide the line.
+_ALL_DECIMAL_BODY = rf"^( *{_DECIMAL} *,)*+[^,]*\z"
 
 
 def _parse_field(x):

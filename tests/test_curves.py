@@ -81,3 +81,15 @@ def test_one_large_group_is_spread_over_parts(spark):
     totals = ordered.running_totals(rows, ["g"], "k", ["n"], with_next_key=True, rows_per_part=1_000)
     wrong = totals.where("cum_n != k + 1 or tot_n != 20000 or not next_key <=> if(k = 19999, null, k + 1)")
     assert totals.count() == 20_000 and wrong.count() == 0
+
+
+def test_binned_auc_with_a_few_very_common_scores(spark):
+    """Two scores that hold most rows, among 10,000 others."""
+    others = spark.range(10_000).select((F.col("id") / 10_000).alias("score"), (F.col("id") % 2).cast("int").alias("y"))
+    common = spark.range(200_000).select(
+        F.when(F.col("id") % 2 == 0, 0.90005).otherwise(0.10005).alias("score"), (F.col("id") % 2 == 0).cast("int").alias("y")
+    )
+    counts = curves.threshold_counts(others.union(common).withColumn("g", F.lit("d")), ["g"])
+    exact = curves.roc_auc(counts, ["g"]).first()["auc"]
+    binned = curves.binned_auc(counts, ["g"]).first()
+    assert binned["points"] <= 1002 and binned["auc"] == pytest.approx(exact, rel=0.01)

@@ -57,3 +57,10 @@ def test_written_tables_partition_the_lines(spark, tmp_path):
     labeled, quarantine = lines.load_and_quarantine(_lines(spark), str(tmp_path / "l"), str(tmp_path / "q"), width=2)
     assert labeled.count() + quarantine.count() == len(CASES)
     assert set(quarantine.columns) == {"line_id", "file_name", "value", "reason"}
+
+
+def test_very_wide_lines_are_rejected_for_their_width(spark):
+    wide = [(n, "f", ",".join(["1.5"] * n) + ",normal") for n in (2_500, 100_000)]
+    table = spark.createDataFrame(wide, "line_id long, file_name string, value string")
+    got = {r["line_id"]: (r["width"], r["reason"]) for r in lines.classify_lines(table, width=41).collect()}
+    assert got == {n: (n, "wrong_width") for n, *_ in wide}

@@ -8,7 +8,6 @@ import re
 import zlib
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -113,13 +112,16 @@ def test_token_files_round_trip(docs, rows, spark, empty):
 
 
 @pytest.mark.parametrize("ids", [[], [0], [7] * 9000, list(range(6000)), [50256, 0, 3] * 3000])
-def test_range_coder_round_trip_and_damage(ids):
-    coded = range_coder.encode(np.array(ids, np.int64))
-    assert range_coder.decode(*coded, len(ids)).tolist() == ids
-    if len(ids) > 5000:
-        damaged = bytes([coded[1][0] ^ 255]) + coded[1][1:]
+def test_range_coder_round_trip(ids):
+    assert range_coder.decode(*range_coder.encode(np.array(ids, np.int64)), len(ids)).tolist() == ids
+
+
+def test_damaged_blocks_are_noticed():
+    table, coded, sizes, sums = range_coder.encode(np.arange(6000))
+    for at in (0, len(coded) // 2):
+        damaged = coded[:at] + bytes([coded[at] ^ 255]) + coded[at + 1 :]
         with pytest.raises(ValueError):
-            range_coder.decode(coded[0], damaged, *coded[2:], len(ids))
+            range_coder.decode(table, damaged, sizes, sums, 6000)
 
 
 def test_languages_are_told_apart(docs, empty):

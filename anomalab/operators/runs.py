@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from anomalab.session import materialize
+from anomalab.sources.tables import read_or_empty
 
 RUN_KEY = ["experiment", "model", "run"]
 RUN_COLUMNS = ["seed", "train_accuracy", "test_accuracy", "elapsed_ms"]
+# Which of two rows of the same run is the later one.
+RECENCY = ["started_at", "run_key"]
 # Metric names and the run column each summarises.
 METRICS = [("training", "train_accuracy"), ("testing", "test_accuracy"), ("timing", "elapsed_ms")]
 # Metrics with no meaningful spread; their deviation is always null.
@@ -28,41 +31,35 @@ def merge_run_log(log: DataFrame, extra_cols: tuple[str, ...] = ()) -> DataFrame
         .groupBy(*RUN_KEY)
         .agg(
             F.max_by(
-                F.struct(*RUN_COLUMNS, *extra_cols), F.struct("started_at", "run_key")
+                F.struct(*RUN_COLUMNS, *extra_cols), F.struct(*RECENCY)
             ).alias("_r")
         )
     )
     return latest.select(*RUN_KEY, *[F.col(f"_r.{c}").alias(c) for c in (*RUN_COLUMNS, *extra_cols)])
 
 
-def upsert_runs(spark: SparkSession, new_runs: DataFrame, table_path: str) -> DataFrame:
-    """Merge runs into a Parquet runs table partitioned by experiment and model.
+def upsert_runs(spark: SparkSession, log: DataFrame, table_path: str) -> DataFrame:
+    """Merge logged runs into a Parquet runs table partitioned by experiment and model.
 
-    Only the (experiment, model) partitions present in ``new_runs`` are rewritten (dynamic
+    The table keeps when each run started, so a log merged late never replaces a later run.
+    Only the (experiment, model) partitions present in ``log`` are rewritten (dynamic
     partition overwrite); the merged rows are checkpointed first, so the table is never
     read and overwritten by the same job.
     """
     cols = [*RUN_KEY, *RUN_COLUMNS]
-    try:
-        existing = spark.read.parquet(table_path).select(*cols)
-        touched = new_runs.select("experiment", "model").distinct()
-        existing = existing.join(touched, ["experiment", "model"], "left_semi")
-        prior = existing.withColumn("_new", F.lit(0))
-    except Exception:  # the table does not exist yet
-        prior = None
-    incoming = new_runs.select(*cols).withColumn("_new", F.lit(1))
-    combined = incoming if prior is None else prior.unionByName(incoming)
-    merged = combined.groupBy(*RUN_KEY).agg(
-        F.max_by(F.struct(*RUN_COLUMNS), F.col("_new")).alias("_r")
-    ).select(*RUN_KEY, *[F.col(f"_r.{c}").alias(c) for c in RUN_COLUMNS])
-    merged = materialize(merged)
+    incoming = log.select(*cols, *RECENCY)
+    touched = log.select("experiment", "model").distinct().alias("t")
+    stored = read_or_empty(spark, table_path, incoming.schema).alias("s")
+    same_part = F.expr("s.experiment <=> t.experiment AND s.model <=> t.model")
+    prior = stored.join(touched, same_part, "left_semi")
+    merged = materialize(merge_run_log(prior.unionByName(incoming), tuple(RECENCY)))
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("experiment", "model")
         .parquet(table_path)
     )
-    return spark.read.parquet(table_path).select(*cols)
+    return read_or_empty(spark, table_path, incoming.schema).select(*cols)
 
 
 def metric_values(runs: DataFrame, group_cols=("experiment", "model")) -> DataFrame:

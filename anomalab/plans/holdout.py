@@ -2,19 +2,16 @@
 
 Each experiment
 
-1. validates the lines once, writing the labeled table and the quarantine, and reads the
-   labeled table back (so the input is parsed once for all runs) and persists it;
-2. for run r = 1..10 with seed 100 r, unless the runs table already records that run,
-   splits by keyed hash, fits, evaluates and writes one row into the runs table folder
-   ``run=<r>``;
+1. validates the lines once, writing the labeled table and the quarantine, and caches the
+   labeled table for all runs;
+2. for run r = 1..10 with seed 100 r, splits by keyed hash, fits, evaluates and writes one
+   row into the runs table folder ``run=<r>``;
 3. writes the run summary (mean, min, max, deviation per metric).
 
-Runs are independent, so a few run at once: every fit is a series of small distributed
-jobs, and interleaving them keeps the executors busy while the driver does each
-optimiser step.  Each run writes only its own ``run=<r>`` folder, so concurrent runs
-never touch each other's files, and rewriting a run is idempotent.  A restarted
-experiment skips the runs already recorded, so a lost driver costs at most the runs in
-flight.  Per run only the model and a few numbers reach the driver.
+Runs follow one another: each fit has the whole cluster, and its time is not stretched by
+the others.  A run's time includes reading the input, which all runs share.  An experiment
+started again in the same folder uses the tables already written and adds only the missing
+runs.  Per run only the model and a few numbers reach the driver.
 """
 
 from __future__ import annotations
@@ -29,11 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from anomalab.operators import indexing, logreg, runs, split, tree
-from anomalab.plans import parallel
-from anomalab.session import fresh_path
+from anomalab.session import resumable_path
 from anomalab.sources import lines
-from anomalab.sources.tables import table_path
-
+from anomalab.sources.tables import read_or_empty, table_path
 
 RUNS_SCHEMA = T.StructType([
     T.StructField("model", T.StringType()),
@@ -43,14 +38,12 @@ RUNS_SCHEMA = T.StructType([
     T.StructField("test_accuracy", T.DoubleType()),
     T.StructField("elapsed_ms", T.LongType()),
 ])
+SUMMARY_SCHEMA = "model string, metric string, runs long, mean double, min double, max double, stddev double"
 
 
 def recorded_runs(spark: SparkSession, runs_path: str, model: str) -> set[int]:
     """Run numbers already in the runs table (at most one per planned run)."""
-    try:
-        table = read_runs(spark, runs_path)
-    except Exception:  # no runs recorded yet
-        return set()
+    table = read_or_empty(spark, runs_path, RUNS_SCHEMA)
     return {r["run"] for r in table.where(F.col("model") == model).select("run").distinct().collect()}
 
 
@@ -68,18 +61,12 @@ def read_runs(spark: SparkSession, runs_path: str) -> DataFrame:
 
 def _logreg_run(labeled: DataFrame, seed: int, split_method: str = "keyed") -> tuple[float, float]:
     train, test = split.train_test(labeled, seed, method=split_method)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        model = logreg.fit_logreg(train, check_labels=False)
-        scored_train = logreg.probability(model, train).select("probability", "label")
-        scored_train = scored_train.persist(StorageLevel.MEMORY_AND_DISK)
-        train_acc = logreg.accuracy(logreg.classify(scored_train, 0.5))
-        threshold = logreg.tuned_threshold_value(scored_train)
-        scored_train.unpersist()
-        test_acc = logreg.accuracy(logreg.classify(logreg.probability(model, test), threshold))
-        return train_acc, test_acc
-    finally:
-        train.unpersist()
+    model = logreg.fit_logreg(train, check_labels=False)
+    scored_train = logreg.probability(model, train).select("probability", "label")
+    train_acc = logreg.accuracy(logreg.classify(scored_train, 0.5))
+    threshold = logreg.tuned_threshold_value(scored_train)
+    test_acc = logreg.accuracy(logreg.classify(logreg.probability(model, test), threshold))
+    return train_acc, test_acc
 
 
 def _tree_run(
@@ -97,6 +84,26 @@ def _tree_run(
     return acc.get(True, float("nan")), acc.get(False, float("nan"))
 
 
+def _milliseconds_since(start: float) -> int:
+    return max(1, round((time.perf_counter() - start) * 1000))
+
+
+def _loaded_once(spark: SparkSession, lines_df: DataFrame, out_dir: str) -> tuple[DataFrame, int]:
+    """The labeled table under ``out_dir`` and the milliseconds that loading it took.
+
+    The time is written after the table, so finding it means that the table is complete.
+    """
+    lines_path, time_path, time_schema = f"{out_dir}/lines", f"{out_dir}/loading", "elapsed_ms long"
+    loading = read_or_empty(spark, time_path, time_schema).first()
+    if loading is not None:
+        return lines.read_loaded(spark, lines_path)[0], loading["elapsed_ms"]
+    start = time.perf_counter()
+    labeled, _ = lines.load_and_quarantine(lines_df, lines_path)
+    elapsed = _milliseconds_since(start)
+    spark.createDataFrame([(elapsed,)], time_schema).coalesce(1).write.mode("overwrite").parquet(time_path)
+    return labeled, elapsed
+
+
 def run_experiment(
     spark: SparkSession,
     lines_df: DataFrame,
@@ -109,68 +116,68 @@ def run_experiment(
 
     ``model`` is ``logreg`` or ``tree``.  ``split_method`` is ``keyed`` (reproducible however
     the input is partitioned) or ``random`` (Spark's ``randomSplit`` over the persisted
-    labeled table).  Output folders: ``labeled``, ``quarantine``, ``runs`` and ``summary``.
+    labeled table).  Output folders: ``lines`` (labeled table and quarantine), ``loading``
+    (its time), ``runs`` and ``summary``.
     """
+    if model not in ("logreg", "tree"):
+        raise ValueError(f"unknown model {model!r}")
     runs_path = f"{out_dir}/runs"
     done = recorded_runs(spark, runs_path, model)
-    labeled, _ = lines.load_and_quarantine(lines_df, f"{out_dir}/labeled", f"{out_dir}/quarantine")
-    labeled = labeled.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if model == "logreg":
-            logreg.require_both_labels(labeled)
-            fit_and_score = partial(_logreg_run, labeled, split_method=split_method)
-        elif model == "tree":
-            label_model = indexing.fit_label_indexer(labeled)
-            feature_model = indexing.fit_feature_indexer(labeled)
-            fit_and_score = partial(
-                _tree_run, labeled, label_model=label_model, feature_model=feature_model, split_method=split_method
-            )
-        else:
-            raise ValueError(f"unknown model {model!r}")
-
-        def one_run(run_seed):
-            run, seed = run_seed
-            start = time.perf_counter()
-            train_acc, test_acc = fit_and_score(seed)
-            elapsed = max(1, int(round((time.perf_counter() - start) * 1000)))
-            record_run(spark, runs_path, (model, run, seed, train_acc, test_acc, elapsed))
-
-        pending = [(run, seed) for run, seed in enumerate(seeds, start=1) if run not in done]
-        if pending:
-            parallel.run_all(one_run, pending, parallel.fits_at_once(labeled))
-    finally:
-        labeled.unpersist()
-    runs.run_summary(read_runs(spark, runs_path), ("model",)).write.mode("overwrite").parquet(f"{out_dir}/summary")
+    pending = [(run, seed) for run, seed in enumerate(seeds, start=1) if run not in done]
+    if pending:
+        labeled, loading_ms = _loaded_once(spark, lines_df, out_dir)
+        start = time.perf_counter()
+        labeled = labeled.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if model == "logreg":
+                logreg.require_both_labels(labeled)
+                fit_and_score = partial(_logreg_run, labeled, split_method=split_method)
+            else:
+                fit_and_score = partial(
+                    _tree_run, labeled, label_model=indexing.fit_label_indexer(labeled),
+                    feature_model=indexing.fit_feature_indexer(labeled), split_method=split_method,
+                )
+            shared_ms = loading_ms + _milliseconds_since(start)
+            for run, seed in pending:
+                start = time.perf_counter()
+                train_acc, test_acc = fit_and_score(seed)
+                elapsed = shared_ms + _milliseconds_since(start)
+                record_run(spark, runs_path, (model, run, seed, train_acc, test_acc, elapsed))
+        finally:
+            labeled.unpersist()
+    if pending or read_summary(spark, out_dir).isEmpty():
+        runs.run_summary(read_runs(spark, runs_path), ("model",)).write.mode("overwrite").parquet(f"{out_dir}/summary")
     return read_runs(spark, runs_path)
 
 
 def read_summary(spark: SparkSession, out_dir: str) -> DataFrame:
     """The summary an experiment wrote under ``out_dir``: one row per model and metric."""
-    return spark.read.parquet(f"{out_dir}/summary").select(
-        "model", "metric", "runs", "mean", "min", "max", "stddev"
-    )
+    return read_or_empty(spark, f"{out_dir}/summary", SUMMARY_SCHEMA)
+
+
+def _holdout(spark: SparkSession, data_dir: str, model: str) -> tuple[DataFrame, str]:
+    """The runs table of a data folder's experiment and the folder it is kept in."""
+    path = table_path(data_dir, "kdd_lines")
+    out_dir = resumable_path(spark, f"{model}-holdout", path)
+    return run_experiment(spark, spark.read.parquet(path), model, out_dir), out_dir
 
 
 def logreg_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines_df = spark.read.parquet(table_path(data_dir, "kdd_lines"))
-    return run_experiment(spark, lines_df, "logreg", fresh_path(spark, "logreg-holdout"))
+    """Ten seeded runs of the logistic model; called again after a stop, adds the missing ones."""
+    return _holdout(spark, data_dir, "logreg")[0]
 
 
 def tree_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines_df = spark.read.parquet(table_path(data_dir, "kdd_lines"))
-    return run_experiment(spark, lines_df, "tree", fresh_path(spark, "tree-holdout"))
+    """Ten seeded runs of the tree, resumed in the same way."""
+    return _holdout(spark, data_dir, "tree")[0]
 
 
 def logreg_holdout_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logistic experiment's report: training accuracy, test accuracy and run time
     (mean, min, max, deviation) over the ten seeded runs."""
-    out_dir = fresh_path(spark, "logreg-holdout")
-    run_experiment(spark, spark.read.parquet(table_path(data_dir, "kdd_lines")), "logreg", out_dir)
-    return read_summary(spark, out_dir)
+    return read_summary(spark, _holdout(spark, data_dir, "logreg")[1])
 
 
 def tree_holdout_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tree experiment's report, as for the logistic one."""
-    out_dir = fresh_path(spark, "tree-holdout")
-    run_experiment(spark, spark.read.parquet(table_path(data_dir, "kdd_lines")), "tree", out_dir)
-    return read_summary(spark, out_dir)
+    return read_summary(spark, _holdout(spark, data_dir, "tree")[1])

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from anomalab.operators import feature_stats, indexing, split
 from anomalab.session import fresh_path
 from anomalab.sources import lines
-from anomalab.sources.tables import read_keyed_table
+from anomalab.sources.tables import read_keyed_table, read_table
 
 LINES_TABLE = "kdd_lines"
 
@@ -25,7 +25,7 @@ def labeled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored line, unchanged."""
-    return read_lines(spark, data_dir).select("line_id", "value")
+    return read_table(spark, data_dir, LINES_TABLE).select("line_id", "value")
 
 
 def parse_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,15 +46,13 @@ def assemble_vector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_labeled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every line, write the labeled table and the quarantine, return the former."""
-    base = fresh_path(spark, "loaded-lines")
-    labeled, _ = lines.load_and_quarantine(read_lines(spark, data_dir), f"{base}/labeled", f"{base}/quarantine")
+    labeled, _ = lines.load_and_quarantine(read_lines(spark, data_dir), fresh_path(spark, "loaded-lines"))
     return labeled
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every line, write both tables, return the quarantine."""
-    base = fresh_path(spark, "loaded-lines")
-    _, quarantine = lines.load_and_quarantine(read_lines(spark, data_dir), f"{base}/labeled", f"{base}/quarantine")
+    _, quarantine = lines.load_and_quarantine(read_lines(spark, data_dir), fresh_path(spark, "loaded-lines"))
     return quarantine
 
 
@@ -67,7 +65,7 @@ def line_width_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lines.duplicate_lines_report(read_lines(spark, data_dir))
+    return lines.duplicate_lines_report(read_table(spark, data_dir, LINES_TABLE))
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from anomalab.operators import indexing, logreg, split, tree
 from anomalab.plans import parallel
 from anomalab.plans.line_jobs import PARSED_LINES_SQL, labeled_rows
-from anomalab.session import fresh_path
+from anomalab.session import fresh_path, write_and_read
 from anomalab.sources import connections
 from anomalab.sources.lines import DEFAULT_WIDTH
 from anomalab.sources.tables import read_keyed_table, read_table
@@ -28,10 +28,6 @@ def _persisted(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _fit_many(fn, seeds, labeled):
-    return parallel.run_all(fn, seeds, parallel.fits_at_once(labeled))
-
-
 # ---------------------------------------------------------------- logistic regression
 
 
@@ -91,7 +87,7 @@ def logreg_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
                 F.lit(seed).cast("int").alias("seed"), "term", "coefficient"
             )
 
-        parts = _fit_many(fit, split.EXPERIMENT_SEEDS, labeled)
+        parts = parallel.run_all(fit, split.EXPERIMENT_SEEDS)
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
@@ -114,7 +110,7 @@ def logreg_threshold_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
         return seed, logreg.fit_logreg(train)
 
     try:
-        models = _fit_many(fit, split.EXPERIMENT_SEEDS, labeled)
+        models = parallel.run_all(fit, split.EXPERIMENT_SEEDS)
         scored = None
         for seed, model in models:
             train, _ = split.train_test(labeled, seed)
@@ -122,10 +118,7 @@ def logreg_threshold_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
                 F.lit(seed).cast("int").alias("seed"), "probability", "label"
             )
             scored = part if scored is None else scored.unionByName(part)
-        # The scored rows feed both the group-size check and the curve; score them once.
-        scored = _persisted(scored)
         logreg.tuned_threshold(scored, ["seed"]).write.mode("overwrite").parquet(path)
-        scored.unpersist()
         return spark.read.parquet(path)
     finally:
         labeled.unpersist()
@@ -179,7 +172,10 @@ def tree_model_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and test rows with label index, predicted index and decoded label."""
     labeled, marked, model = _fitted_tree_model(spark, data_dir)
     scored = tree.score_tree_model(model, marked)
-    return scored.select("line_id", "is_train", "indexed_label", "prediction", "predicted_label")
+    columns = ["line_id", "is_train", "indexed_label", "prediction", "predicted_label"]
+    out = write_and_read(scored.select(*columns), fresh_path(spark, "tree-scores"))
+    labeled.unpersist()
+    return out
 
 
 def tree_importances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,7 +214,10 @@ def prediction_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataF
     labeled, marked, model = _fitted_tree_model(spark, data_dir)
     test = marked.where("NOT is_train").orderBy("line_id").limit(n)
     scored = tree.score_tree_model(model, test)
-    return scored.select("line_id", "predicted_label", "label", "features")
+    columns = ["line_id", "predicted_label", "label", "features"]
+    out = write_and_read(scored.select(*columns), fresh_path(spark, "prediction-preview"))
+    labeled.unpersist()
+    return out
 
 
 def tree_root_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ def merged_runs(spark: SparkSession, data_dir: str, extra_cols: tuple[str, ...]
 
 def merge_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the logged runs into a runs table and return the table."""
-    return runs.upsert_runs(spark, merged_runs(spark, data_dir), fresh_path(spark, "runs"))
+    return runs.upsert_runs(spark, read_table(spark, data_dir, "trial_runs"), fresh_path(spark, "runs"))
 
 
 def metric_min(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class SharedFolderNotSet(RuntimeError):
@@ -40,6 +41,18 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def resumable_path(spark: SparkSession, name: str, *tables: str) -> str:
+    """The folder under the shared folder for one job over these table files.
+
+    It stays the same while the files do (their paths, sizes and times), so a job that was
+    stopped finds what it had finished; after a change of the input it starts afresh.  Two
+    sessions must not run the same job over the same files at once.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(tables))
+    state = files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
+    return f"{shared_dir(spark)}/{name}-{state}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared folder (survives executor loss)."""
     shared_dir(df.sparkSession)

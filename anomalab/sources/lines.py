@@ -12,7 +12,7 @@ on every executor; nothing is collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from anomalab.functions.columns import DECIMAL_PATTERN, drop_one_trailing
@@ -27,18 +27,25 @@ NOT_NUMERIC = "not_numeric"
 NOT_FINITE = "not_finite"
 
 
-def scan_lines(spark: SparkSession, path: str, text: bool = False) -> DataFrame:
-    """Read raw lines unchanged.
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of plain text files as ``line_id``, ``file_name`` and ``value``.
 
-    ``path`` is either a Parquet table with ``line_id``, ``file_name`` and ``value`` or, with
-    ``text=True``, plain text files (one row per line; ``line_id`` is then derived from the
-    file name and position so it is stable across runs).
+    ``line_id`` counts the lines of all files from 0, by file name and then position.  Files
+    are read in blocks; each block's number of lines tells where the next one starts, so the
+    ids, and every split keyed by them, are the same however the files are cut.
     """
-    if not text:
-        return spark.read.parquet(path)
-    raw = spark.read.text(path).withColumn("file_name", F.input_file_name())
-    return raw.select(
-        F.monotonically_increasing_id().alias("line_id"), "file_name", "value"
+    rows = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"),
+        "value",
+    )
+    blocks = rows.groupBy("file_name", "_block").agg(F.min("_row").alias("_first"), F.count("*").alias("_lines"))
+    # One row per block, so this window stays small.
+    earlier = Window.orderBy("file_name", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) - F.col("_first")
+    return rows.join(blocks.select("file_name", "_block", shift.alias("_shift")), ["file_name", "_block"]).select(
+        (F.col("_row") + F.col("_shift")).alias("line_id"), "file_name", "value"
     )
 
 
@@ -154,29 +161,35 @@ def quarantine_bad_lines(lines: DataFrame, width: int = DEFAULT_WIDTH) -> DataFr
     return quarantined_rows(classify_lines(lines, width))
 
 
+WRITTEN_LINES = (
+    "line_id long, features array<double>, label double, file_name string, value string, reason string, "
+    "rejected boolean"
+)
+
+
 def load_and_quarantine(
-    lines: DataFrame,
-    labeled_path: str,
-    quarantine_path: str,
-    width: int = DEFAULT_WIDTH,
-    negative_token: str = NEGATIVE_TOKEN,
+    lines: DataFrame, path: str, width: int = DEFAULT_WIDTH, negative_token: str = NEGATIVE_TOKEN
 ) -> tuple[DataFrame, DataFrame]:
-    """Validate every line once and write both the labeled table and the quarantine.
+    """Validate every line and write the labeled table and the quarantine in one pass.
 
-    The lines are parsed a single time: the classified rows are checkpointed to the shared
-    folder, and both outputs are written from that, so every line_id lands in exactly one
-    of the two tables.  Returns the two written tables.
+    They are the folders ``rejected=false`` and ``rejected=true`` of ``path``, so every
+    line_id lands in exactly one of the two.  Returns both, as :func:`read_loaded` does.
     """
-    spark = lines.sparkSession
-    classified = classify_lines(lines, width, negative_token).select(
-        "line_id", "file_name", "value", "features", "label", "reason"
-    )
-    from anomalab.session import materialize
-
-    classified = materialize(classified)
-    valid_rows(classified).write.mode("overwrite").parquet(labeled_path)
-    quarantined_rows(classified).write.mode("overwrite").parquet(quarantine_path)
-    return spark.read.parquet(labeled_path), spark.read.parquet(quarantine_path)
+    rejected = F.col("reason").isNotNull()
+    classify_lines(lines, width, negative_token).select(
+        "line_id",
+        *[F.when(~rejected, F.col(c)).alias(c) for c in ("features", "label")],
+        *[F.when(rejected, F.col(c)).alias(c) for c in ("file_name", "value", "reason")],
+        rejected.alias("rejected"),
+    ).write.mode("overwrite").partitionBy("rejected").parquet(path)
+    return read_loaded(lines.sparkSession, path)
+
+
+def read_loaded(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The labeled table and the quarantine written by :func:`load_and_quarantine`."""
+    written = spark.read.schema(WRITTEN_LINES).parquet(path)
+    labeled = written.where(~F.col("rejected")).select("line_id", "features", "label")
+    return labeled, written.where("rejected").select("line_id", "file_name", "value", "reason")
 
 
 def label_token_profile(lines: DataFrame, negative_token: str = NEGATIVE_TOKEN) -> DataFrame:

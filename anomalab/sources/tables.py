@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -14,6 +16,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read a table that a job writes, or an empty one where nothing has been written yet.
+    Any other failure to read it is raised: taking it for an empty table would lose rows."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def spread_by_key(df: DataFrame, key: str) -> DataFrame:
     """Hash-partition a scan by ``key`` when it has fewer splits than the cluster has cores.
 

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from anomalab.sources.tables import read_or_empty
+
 
 def file_stream(
     spark: SparkSession, source_dir: str, file_glob: str, max_files_per_trigger: int | None = None
@@ -21,14 +25,6 @@ def file_stream(
     return reader.parquet(source_dir)
 
 
-def existing(spark: SparkSession, path: str, columns: list[str]) -> DataFrame | None:
-    """The columns of an output table written so far, or None before the first write."""
-    try:
-        return spark.read.parquet(path).select(*columns)
-    except Exception:  # nothing written yet
-        return None
-
-
 def append_new_keys(batch: DataFrame, out_path: str, key: str) -> None:
     """Append the rows of a micro-batch whose key is not in the output yet.
 
@@ -36,26 +32,40 @@ def append_new_keys(batch: DataFrame, out_path: str, key: str) -> None:
     or by this batch before a restart replayed it) are removed with an anti-join that
     reads only the key column of the output, so replays add nothing.
     """
-    spark = batch.sparkSession
-    fresh = batch.dropDuplicates([key])
-    seen = existing(spark, out_path, [key])
-    if seen is not None:
-        fresh = fresh.join(seen, key, "left_anti")
-    fresh.write.mode("append").parquet(out_path)
+    written = read_or_empty(batch.sparkSession, out_path, batch.select(key).schema)
+    batch.dropDuplicates([key]).join(written, key, "left_anti").write.mode("append").parquet(out_path)
 
 
 def write_batch_once(batch: DataFrame, out_path: str, batch_id: int) -> None:
     """Write a micro-batch as the folder ``batch=<id>`` of the output.
 
     A restart that replays a batch rewrites the same folder with the same rows, so every
-    batch lands exactly once, and the write costs only the batch itself.
+    batch lands exactly once and whole, and the write costs only the batch itself.
     """
     batch.write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
 
 
-def read_batches(spark: SparkSession, out_path: str, columns: list[str]) -> DataFrame:
-    """The rows of all batches written by :func:`write_batch_once`."""
-    return spark.read.parquet(out_path).select(*columns)
+def once_per_key(out_path: str, key: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` writer for a stream that has dropped its own repeats of ``key``.
+
+    Batches go to ``query=<id>/batch=<number>`` of the output; the query's id lasts as long
+    as its checkpoint.  A query that starts under a new checkpoint over a table with rows
+    thus leaves those alone, and skips the keys in them.  They are looked up once per start,
+    and a query that was the table's only writer has none to compare with.
+    """
+    others: DataFrame | None = None
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        nonlocal others
+        spark = batch.sparkSession
+        query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if others is None:
+            key_type = batch.schema[key].dataType.simpleString()
+            written = read_or_empty(spark, out_path, f"{key} {key_type}, query string, batch long")
+            others = written.where(F.col("query") != query).select(key)
+        write_batch_once(batch.join(others, key, "left_anti"), f"{out_path}/query={query}", batch_id)
+
+    return write
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:
@@ -63,9 +73,3 @@ def run_until_caught_up(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-
-
-def batch_written(spark: SparkSession, out_path: str, batch_id: int) -> bool:
-    """Whether a micro-batch's rows are already in an output that records batch ids."""
-    seen = existing(spark, out_path, ["batch_id"])
-    return seen is not None and seen.where(F.col("batch_id") == batch_id).limit(1).count() > 0

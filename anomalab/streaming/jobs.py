@@ -15,16 +15,14 @@ from pyspark.sql import functions as F
 
 from anomalab.functions.columns import clean_class
 from anomalab.operators import logreg
-from anomalab.session import fresh_path
+from anomalab.session import resumable_path
 from anomalab.sources import connections
 from anomalab.plans.model_jobs import scoring_model
-from anomalab.sources.tables import read_table
+from anomalab.sources.tables import read_or_empty, read_table, table_path
 from anomalab.streaming.common import (
     append_new_keys,
-    batch_written,
-    existing,
     file_stream,
-    read_batches,
+    once_per_key,
     run_until_caught_up,
     write_batch_once,
 )
@@ -32,6 +30,8 @@ from anomalab.streaming.common import (
 INGEST_COLUMNS = ["conn_id", "ts", "ingest_ts", "dst_host", "class"]
 ALERT_COLUMNS = ["conn_id", "score_id", "detector", "score", "scored_at"]
 SCORE_COLUMNS = ["conn_id", "probability", "prediction"]
+SCORE_SCHEMA = "conn_id long, probability double, prediction double"
+COUNT_SCHEMA = "window_start timestamp, window_end timestamp, class string, records long, batch long"
 
 
 def ingest_connections_stream(
@@ -43,18 +43,19 @@ def ingest_connections_stream(
     Keys already seen are held in the stream's state store (checkpointed, partitioned by
     key), so a micro-batch costs only its own rows however large the table grows, and a
     copy arriving at any later time is dropped.  The state keeps one entry per conn_id; on
-    a cluster use the RocksDB state store provider so it can exceed executor memory.
+    a cluster use the RocksDB state store provider so it can exceed executor memory.  A new
+    checkpoint over a table with rows adds only the conn_ids that it lacks.
     """
     stream = file_stream(spark, source_dir, file_glob, max_files_per_trigger).select(*INGEST_COLUMNS)
     query = (
         stream.dropDuplicates(["conn_id"]).writeStream
-        .foreachBatch(lambda batch, batch_id: write_batch_once(batch, out_path, batch_id))
+        .foreachBatch(once_per_key(out_path, "conn_id"))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     run_until_caught_up(query)
-    return read_batches(spark, out_path, INGEST_COLUMNS)
+    return read_or_empty(spark, out_path, stream.schema)
 
 
 def windowed_class_counts_stream(
@@ -66,7 +67,7 @@ def windowed_class_counts_stream(
 
     Counts use a watermark on event time, so window state is dropped once the watermark
     passes; repeated conn_ids are dropped within the watermark.  Each micro-batch writes
-    the updated window counts tagged with its batch id (skipped if already written), and
+    the updated window counts as its own folder (again, whole, if a restart replays it), and
     the result keeps each window's count from the latest batch.
     """
     stream = file_stream(spark, source_dir, file_glob, max_files_per_trigger).select(
@@ -90,13 +91,9 @@ def windowed_class_counts_stream(
     )
     counts_path = f"{out_dir}/counts"
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_written(batch.sparkSession, counts_path, batch_id):
-            return
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(counts_path)
-
     count_query = (
-        counts.writeStream.outputMode("update").foreachBatch(write_batch)
+        counts.writeStream.outputMode("update")
+        .foreachBatch(lambda batch, batch_id: write_batch_once(batch, counts_path, batch_id))
         .option("checkpointLocation", f"{out_dir}/_counts_checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -107,11 +104,9 @@ def windowed_class_counts_stream(
 
 
 def latest_window_counts(spark: SparkSession, counts_path: str) -> DataFrame:
-    written = existing(spark, counts_path, ["window_start", "window_end", "class", "records", "batch_id"])
-    if written is None:
-        return spark.createDataFrame([], "window_start timestamp, window_end timestamp, class string, records bigint")
-    return written.groupBy("window_start", "class").agg(
-        F.max_by(F.struct("window_end", "records"), F.col("batch_id")).alias("_r")
+    """Each window's count from the latest micro-batch that updated it."""
+    return read_or_empty(spark, counts_path, COUNT_SCHEMA).groupBy("window_start", "class").agg(
+        F.max_by(F.struct("window_end", "records"), F.col("batch")).alias("_r")
     ).select("window_start", "_r.window_end", "class", "_r.records")
 
 
@@ -137,7 +132,7 @@ def detector_alerts_stream(
         .start()
     )
     run_until_caught_up(query)
-    return spark.read.parquet(out_path)
+    return read_or_empty(spark, out_path, stream.schema)
 
 
 def save_scoring_model(spark: SparkSession, model: LogisticRegressionModel, threshold: float, path: str) -> None:
@@ -162,12 +157,13 @@ def score_connections_stream(
     scored once (the class is ignored).  Repeated conn_ids are dropped by the stream's
     state store before encoding, as in :func:`ingest_connections_stream`."""
     model, threshold = load_scoring_model(spark, model_path)
+    write_scores = once_per_key(out_path, "conn_id")
     stream = file_stream(spark, source_dir, file_glob, max_files_per_trigger).dropDuplicates(["conn_id"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         encoded = connections.encode_records(batch, codebook, require_class=False).where(F.col("reason").isNull())
         scored = logreg.classify(logreg.probability(model, encoded), threshold)
-        write_batch_once(scored.select(*SCORE_COLUMNS), out_path, batch_id)
+        write_scores(scored.select(*SCORE_COLUMNS), batch_id)
 
     query = (
         stream.writeStream.foreachBatch(write_batch)
@@ -176,34 +172,37 @@ def score_connections_stream(
         .start()
     )
     run_until_caught_up(query)
-    return read_batches(spark, out_path, SCORE_COLUMNS)
+    return read_or_empty(spark, out_path, SCORE_SCHEMA)
 
 
-# Jobs over a data folder: the folder's table file is the stream source.
+# Jobs over a data folder: the folder's table file is the stream source.  Each keeps its output
+# and checkpoint in one folder as long as its input files stay the same, so it resumes after a stop.
 
 
 def stream_ingest_connections(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = fresh_path(spark, "stream-ingest")
+    base = resumable_path(spark, "stream-ingest", table_path(data_dir, "conn_records"))
     return ingest_connections_stream(
         spark, data_dir, "conn_records.parquet", f"{base}/table", f"{base}/checkpoint"
     )
 
 
 def stream_windowed_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return windowed_class_counts_stream(spark, data_dir, "conn_records.parquet", fresh_path(spark, "stream-counts"))
+    base = resumable_path(spark, "stream-counts", table_path(data_dir, "conn_records"))
+    return windowed_class_counts_stream(spark, data_dir, "conn_records.parquet", base)
 
 
 def stream_detector_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = fresh_path(spark, "stream-alerts")
+    base = resumable_path(spark, "stream-alerts", table_path(data_dir, "detector_scores"))
     return detector_alerts_stream(
         spark, data_dir, "detector_scores.parquet", f"{base}/alerts", f"{base}/checkpoint"
     )
 
 
 def stream_score_connections(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = fresh_path(spark, "stream-scores")
-    model, threshold = scoring_model(spark, data_dir)
-    save_scoring_model(spark, model, threshold, f"{base}/model")
+    inputs = [table_path(data_dir, name) for name in ("conn_records", "codebook", "kdd_lines")]
+    base = resumable_path(spark, "stream-scores", *inputs)
+    if read_or_empty(spark, f"{base}/model/threshold", "threshold double").isEmpty():
+        save_scoring_model(spark, *scoring_model(spark, data_dir), f"{base}/model")
     return score_connections_stream(
         spark, data_dir, "conn_records.parquet", read_table(spark, data_dir, "codebook"),
         f"{base}/model", f"{base}/scores", f"{base}/checkpoint",

@@ -84,3 +84,22 @@ def test_random_split_experiment(spark, small_dir, tmp_path, model):
     rows = runs.orderBy("run").collect()
     assert [(r["run"], r["seed"]) for r in rows] == [(1, 100), (2, 200)]
     assert all(0.5 < r["test_accuracy"] <= 1.0 and 0.5 < r["train_accuracy"] <= 1.0 for r in rows)
+
+
+def test_a_repeated_job_adds_only_missing_runs(spark, small_dir, monkeypatch):
+    fitted, fit = [], holdout._tree_run
+
+    def counted(labeled, seed, **options):
+        if len(fitted) == 2:
+            fitted.append(None)
+            raise RuntimeError("stopped")
+        fitted.append(seed)
+        return fit(labeled, seed, **options)
+
+    monkeypatch.setattr(holdout, "_tree_run", counted)
+    with pytest.raises(RuntimeError, match="stopped"):
+        holdout.tree_holdout(spark, small_dir)
+    monkeypatch.setattr(holdout.lines, "load_and_quarantine", None)
+    table = holdout.tree_holdout(spark, small_dir)
+    _check_runs(sorted(table.collect(), key=lambda r: r["run"]), "tree")
+    assert [seed for seed in fitted if seed] == list(split.EXPERIMENT_SEEDS)

@@ -54,7 +54,7 @@ def test_parse_marks_unparsable_fields(spark):
 
 
 def test_written_tables_partition_the_lines(spark, tmp_path):
-    labeled, quarantine = lines.load_and_quarantine(_lines(spark), str(tmp_path / "l"), str(tmp_path / "q"), width=2)
+    labeled, quarantine = lines.load_and_quarantine(_lines(spark), str(tmp_path / "lines"), width=2)
     assert labeled.count() + quarantine.count() == len(CASES)
     assert set(quarantine.columns) == {"line_id", "file_name", "value", "reason"}
 
@@ -64,3 +64,23 @@ def test_very_wide_lines_are_rejected_for_their_width(spark):
     table = spark.createDataFrame(wide, "line_id long, file_name string, value string")
     got = {r["line_id"]: (r["width"], r["reason"]) for r in lines.classify_lines(table, width=41).collect()}
     assert got == {n: (n, "wrong_width") for n, *_ in wide}
+
+
+def test_text_lines_keep_their_ids_however_files_are_cut(spark, tmp_path):
+    from anomalab.operators import split
+
+    (tmp_path / "a.csv").write_text("".join(f"{i},{i * i},normal\n" for i in range(3000)))
+    (tmp_path / "b.csv").write_text("7,8,anomaly\r\n\n9,10,normal")
+    expected = [f"{i},{i * i},normal" for i in range(3000)] + ["7,8,anomaly\r", "", "9,10,normal"]
+    found, blocks = [], []
+    for block_size in ("64m", "5000b"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", block_size)
+        try:
+            table = lines.read_text_lines(spark, str(tmp_path))
+            found.append(split.keyed_split(table, 100).select("line_id", "value", "is_train").orderBy("line_id").collect())
+            blocks.append(spark.read.text(str(tmp_path)).select("_metadata.file_block_start").distinct().count())
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert blocks[0] == 1 and blocks[1] > 5
+    assert found[0] == found[1]
+    assert [(r["line_id"], r["value"]) for r in found[0]] == list(enumerate(expected))

@@ -12,7 +12,7 @@ def _plan(df):
 @pytest.mark.parametrize(
     "job",
     [
-        line_jobs.load_labeled_lines, line_jobs.feature_summary, detector_jobs.detector_roc_auc,
+        line_jobs.labeled_rows, line_jobs.feature_summary, detector_jobs.detector_roc_auc,
         connection_jobs.dst_host_load, text_jobs.word_count,
     ],
     ids=lambda j: j.__name__,

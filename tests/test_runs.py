@@ -50,11 +50,30 @@ def test_merge_keeps_latest_and_is_idempotent(spark, tmp_path):
     got = {r["run"]: r["train_accuracy"] for r in merged.collect()}
     assert got == {1: 0.2, 2: 0.4}
     path = str(tmp_path / "runs")
-    first = sorted(map(tuple, runs.upsert_runs(spark, merged, path).select("run", "train_accuracy").collect()))
-    again = sorted(map(tuple, runs.upsert_runs(spark, merged, path).select("run", "train_accuracy").collect()))
+    first = sorted(map(tuple, runs.upsert_runs(spark, log, path).select("run", "train_accuracy").collect()))
+    again = sorted(map(tuple, runs.upsert_runs(spark, log, path).select("run", "train_accuracy").collect()))
     assert first == again == [(1, 0.2), (2, 0.4)]
 
 
+def test_a_log_merged_late_keeps_the_later_run(spark, tmp_path):
+    path = str(tmp_path / "runs")
+    runs.upsert_runs(spark, _log(spark, [
+        (2, "7", "tree", 1, 100, 0.9, 0.9, 20, _ts(5), "d"), (3, None, "tree", 1, 100, 0.5, 0.5, 20, _ts(5), "d"),
+    ]), path)
+    older = _log(spark, [
+        (1, "7", "tree", 1, 100, 0.1, 0.1, 10, _ts(1), "d"), (4, None, "tree", 2, 200, 0.6, 0.6, 20, _ts(1), "d"),
+    ])
+    got = {(r["experiment"], r["run"]): r["train_accuracy"] for r in runs.upsert_runs(spark, older, path).collect()}
+    assert got == {("7", 1): 0.9, (None, 1): 0.5, (None, 2): 0.6}
+
+
+def test_an_unreadable_table_is_not_taken_for_an_empty_one(spark, tmp_path):
+    (tmp_path / "part-0.parquet").write_text("not a table")
+    with pytest.raises(Exception):
+        runs.upsert_runs(spark, _log(spark, [(1, "e", "tree", 1, 100, 0.1, 0.1, 10, _ts(1), "d")]), str(tmp_path))
+    assert (tmp_path / "part-0.parquet").read_text() == "not a table"
+
+
 def test_failed_runs_report(spark):
     log = _log(spark, [
         (1, "e", "tree", 1, 100, 0.9, 0.9, 10, _ts(1), "d"),

@@ -5,6 +5,7 @@ import datetime
 from pyspark.sql import functions as F
 
 from anomalab.streaming import jobs
+from anomalab.streaming.common import write_batch_once
 
 
 def _records(spark, rows):
@@ -30,6 +31,25 @@ def test_ingest_dedupes_across_batches_and_restarts(spark, tmp_path):
     assert ids == [1, 2, 3, 4]
 
 
+def test_ingest_under_a_new_checkpoint_adds_no_repeats(spark, tmp_path):
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    rows = [(i, _t(1), _t(1, i), "h", "normal") for i in range(1, 5)]
+    _records(spark, rows[:3]).coalesce(1).write.mode("append").parquet(src)
+    jobs.ingest_connections_stream(spark, src, "*.parquet", out, str(tmp_path / "cp1"))
+    _records(spark, rows[2:]).coalesce(1).write.mode("append").parquet(src)
+    for checkpoint in ("cp2", "cp1", "cp2"):
+        table = jobs.ingest_connections_stream(spark, src, "*.parquet", out, str(tmp_path / checkpoint))
+        assert sorted(r["conn_id"] for r in table.collect()) == [1, 2, 3, 4]
+
+
+def test_a_half_written_batch_is_completed(spark, tmp_path):
+    whole = _records(spark, [(i, _t(1), _t(1, i), "h", "normal") for i in range(1, 5)])
+    out = str(tmp_path / "out")
+    write_batch_once(whole.where("conn_id < 3"), out, 0)
+    write_batch_once(whole, out, 0)
+    assert sorted(r["conn_id"] for r in spark.read.parquet(out).collect()) == [1, 2, 3, 4]
+
+
 def test_windowed_counts_set_late_rows_aside(spark, tmp_path):
     src, out = str(tmp_path / "src"), str(tmp_path / "out")
     rows = [

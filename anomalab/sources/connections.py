@@ -2,7 +2,7 @@
 
 Repeated deliveries of a record are exact copies sharing a ``conn_id``, so a record is
 deduplicated by key alone.  The codebook that codes protocol, service and flag text is a
-small dimension table; it is broadcast only after its row count is checked.
+small dimension table; Spark broadcasts it when its size allows.
 """
 
 from __future__ import annotations
@@ -39,9 +39,6 @@ COUNTER_COLUMNS = [
 
 CODED_FIELDS = ["protocol_type", "service", "flag"]
 
-# Largest codebook that is broadcast to every executor; a larger one is shuffle-joined.
-MAX_BROADCAST_CODES = 100_000
-
 
 def dedupe_records(records: DataFrame) -> DataFrame:
     """One row per conn_id (repeats are exact copies, so any copy will do)."""
@@ -70,24 +67,18 @@ def clean_connections(records: DataFrame, late_after_seconds: int = 3600) -> Dat
 
 
 def codebook_side(codebook: DataFrame, field: str, name: str) -> DataFrame:
-    """Codes of one field as (token, code) renamed for a join; broadcast when small."""
+    """Codes of one field as (token, code) renamed for a join."""
     side = codebook.where(F.col("field") == field).select(
         F.col("token").alias(f"_{name}_token"), F.col("code").alias(f"{name}_code")
     ).dropDuplicates([f"_{name}_token"])
     return side
 
 
-def _broadcast_if_small(df: DataFrame, limit: int = MAX_BROADCAST_CODES) -> DataFrame:
-    """Broadcast a dimension table only after checking its size."""
-    return F.broadcast(df) if df.count() <= limit else df
-
-
 def with_codes(records: DataFrame, codebook: DataFrame) -> DataFrame:
     """Add protocol_code, service_code and flag_code (null when a value has no code).
 
     protocol_type is matched trimmed and lower-cased; service and flag as stored.
     """
-    small = _broadcast_if_small(codebook)
     out = records
     keys = {
         "protocol_type": normalized_protocol(),
@@ -96,7 +87,7 @@ def with_codes(records: DataFrame, codebook: DataFrame) -> DataFrame:
     }
     for field in CODED_FIELDS:
         short = field.split("_")[0]
-        side = codebook_side(small, field, short)
+        side = codebook_side(codebook, field, short)
         out = out.join(side, keys[field] == F.col(f"_{short}_token"), "left").drop(f"_{short}_token")
     return out
 

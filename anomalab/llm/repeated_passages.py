@@ -9,7 +9,8 @@ the bytes that tell strings apart.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -142,13 +143,35 @@ def earlier_strings(data: np.ndarray, starts: np.ndarray, counts: np.ndarray, an
     return np.where(docs > docs[owner_of], all_bits, bits[owner_of])
 
 
-def _repeated_anchors(texts: DataFrame) -> np.ndarray:
-    """One bit per leading hash bits of an anchor: set if two runs or more have it."""
+class BitFilter:
+    """One bit for each leading part of a hash.  Most bits are zeros, so it travels compressed."""
+
+    def __init__(self, bits: np.ndarray):
+        self.bits = bits
+
+    def __reduce__(self):
+        return _unpacked, (zlib.compress(self.bits, 1),)
+
+    def has(self, places: np.ndarray) -> np.ndarray:
+        return self.bits[places >> np.uint64(3)] >> (np.uint64(7) - (places & np.uint64(7))).astype(np.uint8) & 1 > 0
+
+
+def _unpacked(packed: bytes) -> BitFilter:
+    return BitFilter(np.frombuffer(zlib.decompress(packed), np.uint8))
+
+
+def _all_anchors(piece: pa.RecordBatch) -> np.ndarray:
+    return anchored_runs(piece.column("text"))[-1]
+
+
+def _repeated_anchors(texts: DataFrame, anchors_of: Callable[[pa.RecordBatch], np.ndarray] = _all_anchors) -> BitFilter:
+    """One bit per leading hash bits of an anchor: set if ``anchors_of`` lists it twice or more
+    over all pieces, by default once for each run."""
     low = SEEN_BITS - PART_BITS
 
     def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, most=4 * _PIECE):
-            found = [anchored_runs(part.column("text"))[-1] for part in pieces([piece], most=_PIECE)]
+            found = [anchors_of(part) for part in pieces([piece], most=_PIECE)]
             values = np.sort(np.concatenate(found) >> np.uint64(64 - SEEN_BITS))
             cuts = np.searchsorted(values, np.arange(0, (1 << PART_BITS) + 1, dtype=np.uint64) << np.uint64(low))
             packed = (values & np.uint64((1 << low) - 1)).astype("<u4").tobytes()
@@ -177,7 +200,7 @@ def _repeated_anchors(texts: DataFrame) -> np.ndarray:
         if part is not None:
             yield marked()
 
-    listed = texts.select("text").mapInArrow(list_anchors, "part int, anchors binary")
+    listed = texts.select("id", "text").mapInArrow(list_anchors, "part int, anchors binary")
     marks = listed.repartition("part").sortWithinPartitions("part").mapInArrow(mark, "part int, bits binary")
     return _gathered(marks, PART_BITS)[0]
 
@@ -189,26 +212,22 @@ def _slot(anchors: np.ndarray, whole: np.ndarray, ids: np.ndarray) -> np.ndarray
     return anchors >> np.uint64(64 - FILTER_BITS) ^ own
 
 
-def _has(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
-    return bits[places >> np.uint64(3)] >> (np.uint64(7) - (places & np.uint64(7))).astype(np.uint8) & 1 > 0
-
-
-def _shared_runs(piece: pa.RecordBatch, repeated: np.ndarray) -> tuple[np.ndarray, ...]:
+def _shared_runs(piece: pa.RecordBatch, repeated: BitFilter) -> tuple[np.ndarray, ...]:
     """Runs of a piece whose anchor occurs again: the bytes, starts, numbers of strings, anchors,
     hashes of the whole runs, and the rows and documents they are in."""
     data, offsets, starts, counts, anchors = anchored_runs(piece.column("text"))
-    shared = _has(repeated, anchors >> np.uint64(64 - FILTER_BITS))
+    shared = repeated.has(anchors >> np.uint64(64 - FILTER_BITS))
     starts, counts, anchors = starts[shared], counts[shared], anchors[shared]
     row = np.searchsorted(offsets, starts, "right") - 1
     whole = hash_spans(data, starts, starts + counts + LENGTH - 1)
     return data, starts, counts, anchors, whole, row, piece.column("id").to_numpy()[row], offsets
 
 
-def _run_filters(texts: DataFrame, repeated) -> tuple[np.ndarray, np.ndarray]:
+def _run_filters(texts: DataFrame, repeated) -> tuple[BitFilter, ...]:
     """Two bit filters.  The first has each run together with the first document that has it: a
     document whose bit for a run is missing can't be the first, so an earlier one has the whole
-    run.  The second has the anchors of runs that differ.  Bits set by chance only mean that a
-    run is looked at again."""
+    run.  The second has the anchors of runs that differ.  Bits set by chance must only mean that
+    a run is looked at again."""
     wanted = int(np.ceil(np.log2(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))))
     part_bits = min(max(8, wanted), _MOST_PART_BITS)
 
@@ -250,14 +269,14 @@ def _run_filters(texts: DataFrame, repeated) -> tuple[np.ndarray, np.ndarray]:
     return _gathered(listed.mapInArrow(mark, "part int, owners binary, mixed binary"), part_bits)
 
 
-def _gathered(slices: DataFrame, part_bits: int) -> tuple[np.ndarray, ...]:
+def _gathered(slices: DataFrame, part_bits: int) -> tuple[BitFilter, ...]:
     """Bit filters of fixed size from the slices that tasks made, one for each column but the first."""
     filters = tuple(np.zeros(1 << FILTER_BITS - 3, np.uint8) for _ in slices.columns[1:])
     size = 1 << FILTER_BITS - 3 - part_bits
     for part, *bits in slices.toLocalIterator():
         for whole, own in zip(filters, bits):
             whole[part * size : (part + 1) * size] = np.frombuffer(own, np.uint8)
-    return filters
+    return tuple(map(BitFilter, filters))
 
 
 def _stretches(strings: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -278,11 +297,27 @@ def _candidate_runs(texts: DataFrame) -> DataFrame:
     repeated = context.broadcast(_repeated_anchors(texts))
     filters = context.broadcast(_run_filters(texts, repeated))
 
+    def taken_for_first(piece: pa.RecordBatch) -> np.ndarray:
+        """Anchors whose runs are all equal, once for each text that may be the first to have them."""
+        _, _, _, anchors, whole, row, ids, _ = _shared_runs(piece, repeated.value)
+        owners, mixed = filters.value
+        kept = owners.has(_slot(anchors, whole, ids)) & ~mixed.has(anchors >> np.uint64(64 - FILTER_BITS))
+        anchors, row = anchors[kept], row[kept]
+        order = np.lexsort((anchors, row))
+        anchors, row = anchors[order], row[order]
+        new = np.ones(len(order), bool)
+        new[1:] = (anchors[1:] != anchors[:-1]) | (row[1:] != row[:-1])
+        return anchors[new]
+
+    # Only one text is the first to have a run.  Where several pass for it, the bits of some are set
+    # by chance, and their runs are compared like those that differ.
+    contested = context.broadcast(_repeated_anchors(texts, taken_for_first))
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, most=_PIECE):
             data, starts, counts, anchors, whole, row, ids, offsets = _shared_runs(piece, repeated.value)
             owners, mixed = filters.value
-            first = _has(owners, _slot(anchors, whole, ids))
+            first = owners.has(_slot(anchors, whole, ids))
             hashes = piece.column("text_hash").to_numpy()[row]
             later = np.flatnonzero(~first)
             strings = np.repeat(starts[later], counts[later]) + run_starts(counts[later])
@@ -294,7 +329,8 @@ def _candidate_runs(texts: DataFrame) -> DataFrame:
             columns = mix(strings[begin].astype(np.uint64)).view(np.int64), ids[at], hashes[at], strings[begin] - before, strings[end] - before
             yield _runs_batch(columns, np.arange(len(at) + 1), pa.nulls(len(at), pa.binary()))
             # A run that a text repeats travels once, with all its places.
-            rest = np.flatnonzero(first & _has(mixed, anchors >> np.uint64(64 - FILTER_BITS)))
+            leading = anchors >> np.uint64(64 - FILTER_BITS)
+            rest = np.flatnonzero(first & (mixed.has(leading) | contested.value.has(leading)))
             rest = rest[np.lexsort((whole[rest], row[rest]))]
             new = np.ones(len(rest), bool)
             new[1:] = (whole[rest[1:]] != whole[rest[:-1]]) | (row[rest[1:]] != row[rest[:-1]])

@@ -87,6 +87,13 @@ def test_repeated_passages_match_all_substrings(docs, rows, empty):
     assert repeated_passages.remove_repeated_passages(empty).count() == 0
 
 
+def test_every_copy_in_a_large_group_goes_whole(spark):
+    text = " ".join(_words(random.Random(3), 60))
+    copies = spark.range(8000).select(F.col("id").alias("doc_id"), F.lit(text).alias("text"))
+    left = repeated_passages.remove_repeated_passages(copies).where(F.length("kept") > 0).collect()
+    assert [(r.doc_id, r.n_removed, bytes(r.kept)) for r in left] == [(0, 0, text.encode())]
+
+
 def test_benchmark_passages_with_replaced_words_are_found(spark):
     rng = random.Random(2)
     item, other = _words(rng, 30), _words(rng, 200)

@@ -3,7 +3,7 @@
 E-mail addresses, IP addresses, card and phone numbers have a known form.  The words around
 them form patterns; Spark scores patterns by the share of known identifiers among what they
 surround, and other identifier-like tokens by the patterns around them, in turn.  Tokens
-that only trusted patterns surround are reported too.
+next to a trusted pattern are reported too.
 """
 
 from __future__ import annotations
@@ -107,11 +107,12 @@ def _find(texts: pa.Array) -> pa.Array:
 
 
 def trusted_values(mentions: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """Values that trusted patterns surround, from rows of ``value``, ``known`` and ``patterns``.
+    """Values that a trusted pattern stands next to, from rows of ``value``, ``known`` and ``patterns``.
 
     Patterns and values form a graph.  A pattern's score is the mean belief in its distinct
-    values; a value that is not known gets the mean score of its patterns as its belief, and
-    only patterns with enough values count.
+    values, and only patterns with enough values and a high score are trusted.  A value that is
+    not known is believed as much as its best trusted pattern; ordinary words around it elsewhere
+    don't speak against it.
     """
     links = materialize(mentions.select("value", "known", F.explode("patterns").alias("pattern")).distinct())
     beliefs = links.groupBy("value").agg(F.max(F.col("known").cast("double")).alias("belief"))
@@ -122,7 +123,7 @@ def trusted_values(mentions: DataFrame, rounds: int = ROUNDS) -> DataFrame:
         )
         scores = patterns.where((F.col("n") >= FEWEST_SEEN) & (F.col("score") >= LEAST_SHARE)).select("pattern", "score")
         found = links.join(scores, "pattern", "left").groupBy("value").agg(
-            F.max(F.col("known").cast("double")).alias("known"), F.avg(F.coalesce("score", F.lit(0.0))).alias("_score")
+            F.max(F.col("known").cast("double")).alias("known"), F.max(F.coalesce("score", F.lit(0.0))).alias("_score")
         )
         beliefs = materialize(found.select("value", F.greatest("known", "_score").alias("belief")))
     return beliefs.where(F.col("belief") >= LEAST_SHARE).join(known, "value", "left_anti").select("value")

@@ -157,6 +157,15 @@ def test_contexts_reveal_unknown_identifiers(spark):
     assert found[90] == ["context"] and found[91] == found[92] == [] and found[0] == ["email"]
 
 
+def test_one_trusted_context_is_enough(spark):
+    # Made-up addresses and member numbers, each with another word after it.
+    known = [(i, f"please write to user{i}@mail.org {word}") for i, word in enumerate(_words(random.Random(6), 40))]
+    new = [(90, "please write to member-77123 soon"), (91, "then write to member-88456 instead"), (92, "born in 1984-05 there")]
+    docs = spark.createDataFrame([*known, *new], "doc_id int, text string")
+    found = {r.doc_id: [s.kind for s in r.spans] for r in personal_data.find_personal_data(docs).collect()}
+    assert found[90] == found[91] == ["context"] and found[92] == []
+
+
 def test_widespread_lines_go(spark):
     rows = [(i, f"only in {i} here\nshared by all sites\nok", f"s{i}") for i in range(6)] + [(9, None, "s1"), (10, "", None)]
     cleaned = line_dedup.remove_boilerplate(spark.createDataFrame(rows, "doc_id int, text string, source string"))

@@ -68,7 +68,7 @@ def _rows(ids: pa.Array, found, texts_words, length_of_text) -> Iterator[pa.Reco
 
 
 def _benchmark_seeds(benchmark: DataFrame, item_id: str, text: str) -> DataFrame:
-    """Distinct windows of all items with their keys, each with the smallest item id."""
+    """All windows of all items with their keys."""
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
@@ -78,8 +78,7 @@ def _benchmark_seeds(benchmark: DataFrame, item_id: str, text: str) -> DataFrame
 
     items = benchmark.select(F.col(item_id).alias("id"), F.col(text).alias("text"))
     id_type = benchmark.schema[item_id].dataType.simpleString()
-    seeds = items.mapInArrow(make, f"id {id_type}, at long, {_SEED_TYPE}")
-    return seeds.groupBy("key", "window").agg(F.min("id").alias("item"))
+    return items.mapInArrow(make, f"id {id_type}, at long, {_SEED_TYPE}")
 
 
 def _bit_filter(seeds: DataFrame) -> np.ndarray:
@@ -107,12 +106,24 @@ def find_overlaps(
 
     A passage is a window of ten words of which at least eight agree in place, or the whole
     of an item with five to nine words.  Case and punctuation don't count.  Shorter items,
-    and null or empty texts, match nothing.  Items with a window in common are reported
-    under the smallest id that has it.  Returns ``doc_id``, ``item_id``, ``first_word``
-    and ``last_word`` of the overlap in the document, and ``n_windows`` that agree.
+    and null or empty texts, match nothing.  Items with a window in common are all reported.
+    Returns ``doc_id``, ``item_id``, ``first_word`` and ``last_word`` of the overlap in the
+    document, and ``n_windows`` that agree.
     """
-    spark = docs.sparkSession
     seeds = _benchmark_seeds(benchmark, item_id, item_text)
+    holders = seeds.select(F.col("id").alias("item_id"), F.col("window").alias("item_window")).distinct()
+    return (
+        _matched_windows(docs, seeds.select("key", "window").distinct(), doc_id, text)
+        .join(holders, "item_window")
+        .groupBy("doc_id", "item_id")
+        .agg(F.min("at").alias("first_word"), F.max("last").alias("last_word"), F.count_distinct("at").alias("n_windows"))
+    )
+
+
+def _matched_windows(docs: DataFrame, seeds: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """First and last word of every window of a document that agrees with a benchmark window,
+    and that window, from the benchmark's distinct windows with their keys."""
+    spark = docs.sparkSession
     bits = spark.sparkContext.broadcast(_bit_filter(seeds))
     short = [r[0] for r in seeds.select(F.size("window").alias("n")).distinct().collect() if r[0] < WINDOW]
     lengths = [*short, WINDOW]
@@ -132,25 +143,22 @@ def find_overlaps(
     hits = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).mapInArrow(
         search, f"id {id_type}, at long, {_SEED_TYPE}"
     )
-    items = seeds.select("key", "item", F.col("window").alias("item_window"))
+    items = seeds.select("key", F.col("window").alias("item_window"))
     agree = F.size(F.filter(F.zip_with("window", "item_window", lambda a, b: a == b), lambda same: same))
     needed = F.when(F.size("window") < WINDOW, F.size("window")).otherwise(WINDOW - MOST_REPLACED)
     return (
         hits.join(items, "key")
         .where((F.size("window") == F.size("item_window")) & (agree >= needed))
-        .groupBy(F.col("id").alias("doc_id"), F.col("item").alias("item_id"))
-        .agg(
-            F.min("at").alias("first_word"),
-            F.max(F.col("at") + F.size("window") - 1).alias("last_word"),
-            F.count_distinct("at").alias("n_windows"),
-        )
+        .select(F.col("id").alias("doc_id"), "at", (F.col("at") + F.size("window") - 1).alias("last"), "item_window")
+        .distinct()
     )
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that share no passage with the benchmark, with all their columns.  Rows with
     one ``doc_id`` are judged together."""
-    leaked = find_overlaps(docs, benchmark).select(F.col("doc_id").alias("_leaked")).distinct()
+    seeds = _benchmark_seeds(benchmark, "item_id", "text").select("key", "window").distinct()
+    leaked = _matched_windows(docs, seeds).select(F.col("doc_id").alias("_leaked")).distinct()
     return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["_leaked"]), "left_anti")
 
 

@@ -101,11 +101,19 @@ def test_benchmark_passages_with_replaced_words_are_found(spark):
     texts = [" ".join(other[:50] + item + other[50:]), " ".join(other[:9] + replaced), " ".join(other), None, " ".join(item[:6])]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
     bench = spark.createDataFrame([(7, " ".join(item)), (8, None), (9, "x"), (9, " ".join(item))], "item_id int, text string")
-    assert {(r.doc_id, r.item_id) for r in decontamination.find_overlaps(docs, bench).collect()} == {(0, 7), (1, 7)}
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_overlaps(docs, bench).collect()} == {(0, 7), (0, 9), (1, 7), (1, 9)}
     assert {r.doc_id for r in decontamination.decontaminate(docs, bench).collect()} == {2, 3, 4}
     assert decontamination.decontaminate(docs, bench.limit(0)).count() == 5
 
 
+def test_items_that_share_a_passage_are_all_found(spark):
+    passage = " ".join(_words(random.Random(4), 12))
+    docs = spark.createDataFrame([(0, f"before {passage} after"), (1, "nothing of it")], "doc_id int, text string")
+    bench = spark.createDataFrame([(7, passage), (8, passage), (9, f"{passage} and more")], "item_id int, text string")
+    found = decontamination.find_overlaps(docs, bench).collect()
+    assert sorted(map(tuple, found)) == [(0, 7, 1, 12, 3), (0, 8, 1, 12, 3), (0, 9, 1, 13, 4)]
+
+
 def test_token_files_round_trip(docs, rows, spark, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)
     tokenizer = token_files.load_tokenizer(path)

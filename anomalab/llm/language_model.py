@@ -1,8 +1,9 @@
 """Scoring texts with a hashed maximum-entropy language model.
 
 The softmax over words is factored: first the class of the next word, given features of the
-words before it, then the word within its class.  Class weights are trained by gradients
-that tasks sum over the training texts; word frequencies are exact counts of the corpus.
+words before it, then the word within its class, by its frequency alone.  Class weights are
+trained by gradients that tasks sum over the training texts; word frequencies are exact counts
+of the corpus.
 """
 
 from __future__ import annotations

@@ -2,7 +2,8 @@
 
 Every 50-byte string has one anchor: the 20-byte sequence in it with the smallest hash.  Two
 equal strings have the same anchor at the same place, so only strings around equal anchors
-need comparing.  Those are put in order as suffixes of their texts: by their first bytes
+need comparing.  Stretches that an earlier document has whole are found by their hashes.  Where
+they differ, their strings are put in order as suffixes of their texts: by their first bytes
 with multikey quicksort, and where long prefixes agree with blind tries, which look only at
 the bytes that tell strings apart.
 """

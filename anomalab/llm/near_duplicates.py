@@ -1,8 +1,8 @@
 """Near-duplicate texts: a join on the Jaccard similarity of five-word shingles.
 
-A MinHash LSH forest finds candidates: the hashes of a text make one label per tree, and
-texts whose labels share a prefix meet.  Prefixes are shortened until pairs at the wanted
-similarity meet in some tree with the target recall.  Texts that meet are linked only to a
+MinHash banding finds candidates: the hashes of a text make one label per band, and texts with
+an equal label meet.  Labels are short enough that pairs at the wanted similarity meet in some
+band with the target recall.  Texts that meet are linked only to a
 few leaders, never to each other, so a group of copies costs no more than its length; the
 resulting clusters are then compared exactly.
 """

@@ -110,3 +110,14 @@ def accuracy(predicted: DataFrame, label: str = "label", prediction: str = "pred
     """Share of rows whose prediction equals the label (one aggregate, one number back)."""
     value = predicted.agg(F.avg((F.col(label) == F.col(prediction)).cast("double"))).first()[0]
     return float(value) if value is not None else float("nan")
+
+
+def quality(scored: DataFrame) -> tuple[int, float, float]:
+    """Rows, mean log-loss and accuracy at 0.5 of rows with ``probability`` and ``label`` (one
+    row comes back).  A label's own probability counts as 1e-15 at least."""
+    own = F.when(F.col("label") == 1.0, F.col("probability")).otherwise(1.0 - F.col("probability"))
+    right = (F.col("label") == 1.0) == (F.col("probability") > 0.5)
+    rows, loss, share = scored.agg(
+        F.count("*"), F.avg(-F.log(F.greatest(own, F.lit(1e-15)))), F.avg(right.cast("double"))
+    ).first()
+    return rows, float("nan") if loss is None else loss, float("nan") if share is None else share

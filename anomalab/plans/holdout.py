@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from anomalab.operators import indexing, logreg, runs, split, tree
-from anomalab.session import resumable_path
+from anomalab.session import persist_for_fits, resumable_path
 from anomalab.sources import lines
 from anomalab.sources.tables import read_or_empty, table_path
 
@@ -62,9 +62,12 @@ def read_runs(spark: SparkSession, runs_path: str) -> DataFrame:
 def _logreg_run(labeled: DataFrame, seed: int, split_method: str = "keyed") -> tuple[float, float]:
     train, test = split.train_test(labeled, seed, method=split_method)
     model = logreg.fit_logreg(train, check_labels=False)
-    scored_train = logreg.probability(model, train).select("probability", "label")
-    train_acc = logreg.accuracy(logreg.classify(scored_train, 0.5))
-    threshold = logreg.tuned_threshold_value(scored_train)
+    scored_train = logreg.probability(model, train).select("probability", "label").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        train_acc = logreg.accuracy(logreg.classify(scored_train, 0.5))
+        threshold = logreg.tuned_threshold_value(scored_train)
+    finally:
+        scored_train.unpersist()
     test_acc = logreg.accuracy(logreg.classify(logreg.probability(model, test), threshold))
     return train_acc, test_acc
 
@@ -127,7 +130,7 @@ def run_experiment(
     if pending:
         labeled, loading_ms = _loaded_once(spark, lines_df, out_dir)
         start = time.perf_counter()
-        labeled = labeled.persist(StorageLevel.MEMORY_AND_DISK)
+        labeled = persist_for_fits(labeled)
         try:
             if model == "logreg":
                 logreg.require_both_labels(labeled)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,3 +64,16 @@ def write_and_read(df: DataFrame, path: str, mode: str = "overwrite") -> DataFra
     """Write a result as Parquet and return the written table, so later steps start from it."""
     df.write.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+ROWS_PER_TASK = 100_000
+
+
+def persist_for_fits(df: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Persist rows that a fit reads once per iteration, in as few partitions as their number
+    asks for: on few rows, starting tasks takes far longer than the tasks.
+
+    ``df`` should be a written table, as its rows are counted first.
+    """
+    tasks = -(-df.count() // rows_per_task)
+    return df.coalesce(max(tasks, 1)).persist(StorageLevel.MEMORY_AND_DISK)

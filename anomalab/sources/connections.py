@@ -7,6 +7,8 @@ small dimension table; Spark broadcasts it when its size allows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -115,15 +117,18 @@ def encode_reason(require_class: bool = True):
     return reason
 
 
-def encode_records(records: DataFrame, codebook: DataFrame, require_class: bool = True) -> DataFrame:
+def encode_records(
+    records: DataFrame, codebook: DataFrame, require_class: bool = True, keep: Sequence[str] = ()
+) -> DataFrame:
     """Deduplicated records with codes, the feature array, the cleaned class and the reason
-    a record cannot be encoded (null when it can)."""
+    a record cannot be encoded (null when it can).  Columns named in ``keep`` are passed on."""
     coded = with_codes(dedupe_records(records), codebook)
     return coded.select(
         "conn_id",
         feature_array(coded).alias("features"),
         clean_class(F.col("class")).alias("class_token"),
         encode_reason(require_class).alias("reason"),
+        *keep,
     )
 
 

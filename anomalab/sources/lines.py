@@ -49,6 +49,57 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_line_files(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of plain text files as ``file_name``, ``line_number`` and ``value``.
+
+    LF, CR LF and a lone CR end a line; a byte-order mark that opens a file is left out.  Line
+    numbers count from 1 in each file, blank lines included, and are the same however the
+    files are cut, ordered or read in parallel.  Where the folder names its files by folders
+    ``file_name=...``, that is the name; otherwise it is the file's own.
+    """
+    # Spark escapes these names as in addresses, but for the plus sign.
+    files, name = spark.read.text(path), F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    if "file_name" in files.columns:
+        # Read as text: left to itself, Spark would take a name such as 007 for a number.
+        files, name = spark.read.schema("value string, file_name string").text(path), F.col("file_name")
+    rows = files.select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"),
+        name.alias("file_name"),
+        "value",
+    )
+    blocks = rows.groupBy("_path", "_block").agg(F.min("_row").alias("_first"), F.count("*").alias("_lines"))
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) - F.col("_first") + 1
+    return rows.join(blocks.select("_path", "_block", shift.alias("_shift")), ["_path", "_block"]).select(
+        "file_name", (F.col("_row") + F.col("_shift")).alias("line_number"), "value"
+    )
+
+
+def load_line_files(
+    spark: SparkSession, source: str, path: str, width: int = DEFAULT_WIDTH, negative_token: str = NEGATIVE_TOKEN
+) -> tuple[DataFrame, DataFrame]:
+    """Load the text files under ``source`` and return the labeled table and the quarantine.
+
+    Both are written in one pass, as the folders ``part=labeled`` and ``part=quarantine`` of
+    ``path``, so every line is in exactly one of them.
+    """
+    rejected = F.col("reason").isNotNull()
+    judged = classify_lines(read_line_files(spark, source), width, negative_token)
+    judged.select(
+        "file_name", "line_number",
+        *[F.when(~rejected, F.col(c)).alias(c) for c in ("features", "label")],
+        *[F.when(rejected, F.col(c)).alias(c) for c in ("value", "reason")],
+        F.when(rejected, "quarantine").otherwise("labeled").alias("part"),
+    ).write.mode("overwrite").partitionBy("part").parquet(path)
+    written = spark.read.schema(
+        "file_name string, line_number long, features array<double>, label double, value string, reason string, part string"
+    ).parquet(path)
+    labeled = written.where("part = 'labeled'").select("file_name", "line_number", "features", "label")
+    return labeled, written.where("part = 'quarantine'").select("file_name", "line_number", "value", "reason")
+
+
 def split_line(lines: DataFrame) -> DataFrame:
     """Add ``token`` (the class token) and ``fields`` (the raw feature texts) to each line."""
     body = F.regexp_replace(drop_one_trailing(F.col("value"), r"\r"), r",+\z", "")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from anomalab.operators.ordered import join_on_keys, running_totals
-from anomalab.session import materialize
+from anomalab.session import fresh_path, materialize, write_and_read
 from anomalab.sources.tables import read_table
 
 WORD = r"[^ \t-\r]+"
@@ -53,30 +53,40 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share:
     return levels.select("source", "source_size", target.alias("target"))
 
 
-def plan_mix(
+PLANNED = ("size", "source_size", "target", "copies")
+
+
+def plan_mix(docs: DataFrame, **options) -> DataFrame:
+    """Add to every document ``size`` (its words), its source's ``source_size`` and ``target``,
+    and ``copies``, how often the mix takes it; input columns of these names are replaced.
+    Options are those of :func:`mix`.
+    """
+    own = [c for c in docs.columns if c not in PLANNED]
+    return _planned(docs, **options).select(*own, *[F.col(f"_{name}").alias(name) for name in PLANNED])
+
+
+def _planned(
     docs: DataFrame,
     quality: Column | None = None,
     weights: Sequence[float] = WEIGHTS,
     share: float = BUDGET_SHARE,
     seed: int = 17,
 ) -> DataFrame:
-    """Add to every document ``size`` (its words), its source's ``source_size`` and ``target``,
-    and ``copies``, how often the mix takes it; input columns of these names are replaced.
+    """Add the planned columns, each with an underscore before its name.
 
     Needs ``doc_id``, ``text`` and ``source``.  Null texts have size 0; a null source is a
     source.  The document on which a source's words pass the target is taken if that brings
     them nearer.  Keys depend on ``doc_id`` and ``seed`` alone, so reruns agree, and rows with
     one id are taken together.
     """
-    own = [c for c in docs.columns if c not in ("size", "source_size", "target", "copies")]
     uniform = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 52)) + 0.5) / F.lit(float(1 << 52))
     weight = text_quality(F.col("text")) if quality is None else quality
     keyed = docs.select(
-        *own,
-        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        *docs.columns,
+        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("_size"),
         (-F.log(uniform) / weight).alias("_key"),
     )
-    sizes = materialize(keyed.groupBy("source", "_key").agg(F.sum("size").alias("_words")))
+    sizes = materialize(keyed.groupBy("source", "_key").agg(F.sum("_size").alias("_words")))
     targets = source_targets(sizes.groupBy("source").agg(F.sum("_words").alias("source_size")), weights, share)
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size") + 1e-9), F.lit(0))
     targets = materialize(
@@ -90,18 +100,27 @@ def plan_mix(
         .groupBy("source")
         .agg(F.max("_key").alias("_last"))
     )
-    by_source = join_on_keys(targets, last, ["source"], "left")
-    copies = F.col("_epochs") + F.coalesce((F.col("_key") <= F.col("_last")).cast("int"), F.lit(0))
-    return join_on_keys(keyed, by_source, ["source"]).select(
-        *own, "size", "source_size", "target", copies.cast("int").alias("copies")
+    # Read back from a written table, whose size Spark knows: documents then need no shuffle.
+    by_source = write_and_read(
+        join_on_keys(targets, last, ["source"], "left").select(
+            "source", "_epochs", "_last", F.col("source_size").alias("_source_size"), F.col("target").alias("_target")
+        ),
+        fresh_path(docs.sparkSession, "source-targets"),
     )
+    copies = F.col("_epochs") + F.coalesce((F.col("_key") <= F.col("_last")).cast("int"), F.lit(0))
+    return join_on_keys(keyed, by_source, ["source"]).withColumn("_copies", copies.cast("int"))
 
 
 def mix(docs: DataFrame, **options) -> DataFrame:
-    """The mixed corpus: every document as often as ``plan_mix`` takes it, with its own columns."""
-    planned = plan_mix(docs, **options)
-    repeated = planned.where("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return repeated.select(*docs.columns)
+    """The mixed corpus: every document as often as its source's target asks for, with its own
+    columns.
+
+    ``quality`` is the weight of a document (by default ``text_quality``), ``weights`` those of
+    the sources in turn, ``share`` the words of the mix as a share of all, ``seed`` that of the
+    keys documents are drawn by.
+    """
+    planned = _planned(docs, **options).where("_copies > 0")
+    return planned.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,13 +33,11 @@ _SEGMENTS = (
 
 
 def load_tokenizer(path: str):
-    """The tokenizer in a file, with strings of special tokens in texts as ordinary text."""
+    """The tokenizer in a file, as the file sets it up."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks share the cores already
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(path)
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, path: str) -> DataFrame:

@@ -211,3 +211,36 @@ def test_mix_reaches_its_targets(spark, docs, empty):
     assert sum(r[1] for r in got) == pytest.approx(1.5 * sum(r[3] for r in got))
     assert sorted(map(tuple, mixing.mix(table).collect()), key=str) == sorted(map(tuple, mixing.mix(table.repartition(5)).collect()), key=str)
     assert mixing.mix(docs).columns == docs.columns and mixing.mix(empty).count() == 0
+
+
+def test_token_ids_are_those_of_the_tokenizer_for_special_strings_too(spark):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)
+    texts = ["before <|endoftext|> after", "<|endoftext|>", None, "plain"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    plain, start = Tokenizer.from_file(path), 0
+    for row in sorted(token_files.tokenize(docs).collect()):
+        ids = np.array([*plain.encode(texts[row["doc_id"]] or "", add_special_tokens=False).ids, 0], "<u4")
+        assert tuple(row) == (row["doc_id"], start, len(ids), zlib.crc32(ids.tobytes()))
+        start += len(ids)
+
+
+def test_a_mix_keeps_the_documents_own_columns(spark):
+    names = "size string, source_size string, target string, copies string, _row string"
+    rows = [(i, f"some words of text {i}", f"s{i % 2}", "a", "b", "c", "d", "e") for i in range(20)]
+    docs = spark.createDataFrame(rows, f"doc_id long, text string, source string, {names}")
+    mixed = mixing.mix(docs)
+    assert mixed.columns == docs.columns
+    assert {tuple(r) for r in mixed.collect()} <= set(rows)
+
+
+def test_fewer_links_join_the_same_texts(spark):
+    from anomalab.llm.components import connected_components
+
+    rng = random.Random(9)
+    links = [(a, rng.randrange(a + 1)) for a in range(1, 40)] + [(a, rng.randrange(50, a + 1)) for a in range(50, 90) for _ in range(6)]
+    table = spark.createDataFrame(links, "a long, b long").where("a <> b")
+    fewer = near_duplicates.to_smallest(table)
+    before, after = ({r["node"]: r["component"] for r in connected_components(t).collect()} for t in (table, fewer))
+    assert before == after and fewer.count() < table.count()

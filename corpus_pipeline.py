@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from anomalab.llm import decontamination, language_id, mixing, near_duplicates, token_files
 from anomalab.session import fresh_path, write_and_read
@@ -12,8 +13,10 @@ from anomalab.sources.tables import read_table
 def in_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters and those whose language is ambiguous, judged by a model
     of the labelled documents."""
-    found = language_id.predict(docs, language_id.fit(docs))
-    return found.where((found["lang_pred"] != language_id.UNKNOWN) & ~found["ambiguous"]).select(*docs.columns)
+    # Under one name, the documents' own columns are safe from those that a prediction adds.
+    rows = docs.select(F.struct("*").alias("_document"))
+    found = language_id.predict(rows, language_id.fit(docs), text="_document.text")
+    return found.where((found["lang_pred"] != language_id.UNKNOWN) & ~found["ambiguous"]).select("_document.*")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 
 from anomalab.llm.components import connected_components, whole_groups
 from anomalab.llm.words import mix, pieces, run_starts, shingles, words
-from anomalab.operators.ordered import join_on_keys
-from anomalab.session import materialize
+from anomalab.session import fresh_path, materialize, write_and_read
 from anomalab.sources.tables import read_table
 
 SHINGLE = 5
@@ -123,11 +122,21 @@ def candidate_links(texts: DataFrame) -> DataFrame:
     members = met.join(shared, "bucket").select("id", "bucket", pieces_of.alias("pieces")).join(texts.select("id", "sketch"), "id")
     piece = F.xxhash64("bucket", F.pmod(F.xxhash64("id"), "pieces"))
     schema = f"a {id_type}, b {id_type}, bucket long, pieces int, sketch binary"
-    grouped = lambda rows: rows.repartition("group").sortWithinPartitions("group")
+    grouped = lambda rows: rows.repartition("group").sortWithinPartitions("group", "id")
     inside = materialize(grouped(members.withColumn("group", piece)).mapInArrow(_link_to_leaders(SLACK), schema))
     leaders = inside.where("pieces > 1 and sketch is not null").select(F.col("a").alias("id"), "bucket", "pieces", "sketch")
     across = grouped(leaders.withColumn("group", F.col("bucket"))).mapInArrow(_link_to_leaders(ACROSS), schema)
-    return inside.select("a", "b").union(across.select("a", "b")).where("a <> b")
+    return to_smallest(inside.select("a", "b").union(across.select("a", "b")))
+
+
+def to_smallest(links: DataFrame) -> DataFrame:
+    """The same components with fewer links: of all that a text is linked to, and the text
+    itself, each goes to the smallest.  A text has at most a link or two per tree, so its list
+    is short, and texts of a large group mostly share their smallest."""
+    lists = links.groupBy("a").agg(F.collect_set("b").alias("_near"))
+    together = F.array_union("_near", F.array("a"))
+    pairs = lists.select(F.array_min(together).alias("b"), F.explode(together).alias("a"))
+    return pairs.where("a <> b").distinct().select("a", "b")
 
 
 def _alike(values: list[np.ndarray], similarity: float) -> np.ndarray:
@@ -245,11 +254,20 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each class, the one with the smallest ``doc_id``, with all its columns."""
-    first = find_near_duplicates(docs).groupBy("component").agg(F.min(F.struct("doc_id", "text_hash")).alias("_first"))
-    kept = first.select(F.col("_first.doc_id").alias("doc_id"), F.col("_first.text_hash").alias("_text_hash"))
-    hashed = docs.withColumn("_text_hash", _text_hash())
-    one_each = join_on_keys(hashed, kept, ["doc_id", "_text_hash"]).dropDuplicates(["doc_id", "_text_hash"])
-    return one_each.select(*docs.columns)
+    spark = docs.sparkSession
+    key = lambda text_hash: F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("null")), F.lit(":"), text_hash).alias("_key")
+    found = materialize(
+        find_near_duplicates(docs).groupBy("component", "doc_id", key(F.col("text_hash"))).agg(F.count("*").alias("rows"))
+    )
+    chosen = found.groupBy("component").agg(F.min(F.struct("doc_id", "_key"))["_key"].alias("_key"))
+    first = F.coalesce("_chosen", F.lit(False))
+    # Only what goes, or comes more than once, is looked up: while that is small, Spark
+    # broadcasts it and no text moves.
+    ruled = found.join(chosen.select("_key", F.lit(True).alias("_chosen")), "_key", "left").select("_key", first.alias("_first"), "rows")
+    ruled = write_and_read(ruled.where("NOT _first OR rows > 1"), fresh_path(spark, "near-duplicates"))
+    keyed = docs.select("*", key(_text_hash()))
+    repeated = keyed.join(ruled.where("_first").select("_key"), "_key", "left_semi").dropDuplicates(["_key"])
+    return keyed.join(ruled, "_key", "left_anti").unionByName(repeated).select(*docs.columns)
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from anomalab.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
-SEGMENT_IDS = 4_000_000
+SEGMENT_IDS = 1_000_000
 
 _SEGMENTS = (
     "part int, number int, doc_ids array<{id}>, n_tokens array<long>, frequencies binary, "
@@ -65,7 +65,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str) -> DataFr
                 ["part", "number", "doc_ids", "n_tokens", "frequencies", "coded", "block_bytes", "block_crc32"],
             )
 
-        for piece in pieces(batches, most=2_000_000):
+        for piece in pieces(batches, most=500_000):
             part = piece.column("part")[:1]
             texts = [text or "" for text in piece.column("text").to_pylist()]
             ids = [np.array([*x.ids, END_ID], np.uint32) for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]

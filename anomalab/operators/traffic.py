@@ -3,7 +3,9 @@ as episodes."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from anomalab.functions.columns import ANOMALY, clean_class
@@ -81,6 +83,27 @@ def derive_traffic_features(
     return rows.select("conn_id", *features("", "h", "s", "hs", "hs"), *features("dst_host_", "lh", "ls", "lh_same", "ls_same"))
 
 
+def paused(start: str, before: Column, gap_micros: int) -> Column:
+    """Whether ``start`` lies more than the gap after the time before it, or is the first."""
+    return F.coalesce(F.unix_micros(start) - F.unix_micros(before) > F.lit(gap_micros), F.lit(True))
+
+
+def number_episodes(seen: DataFrame, run: Sequence[str], gap_micros: int) -> DataFrame:
+    """Add ``episode``, numbered per host, to rows of runs of connections.
+
+    The columns in ``run`` name a run within its ``dst_host``; ``first_ts`` and ``last_ts`` are the
+    ends of each row.  Runs that follow each other within the gap are one episode.  ``seen`` is
+    read twice and should be a written table.
+    """
+    runs = seen.groupBy("dst_host", *run).agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
+    # Runs are few beside connections, so a host's runs fit in one window.
+    of_host = Window.partitionBy("dst_host").orderBy("first_ts")
+    stitched = runs.withColumn("_starts", paused("first_ts", F.lag("last_ts").over(of_host), gap_micros).cast("int")).select(
+        "dst_host", *run, F.sum("_starts").over(of_host).alias("episode")
+    )
+    return join_on_keys(seen, stitched, ["dst_host", *run])
+
+
 def attack_episodes(
     records: DataFrame, gap_micros: int = EPISODE_GAP_MICROS, part_micros: int = EPISODE_PART_MICROS
 ) -> DataFrame:
@@ -95,8 +118,7 @@ def attack_episodes(
         "dst_host", "src_host", "attack_type", "ts", F.floor(at / F.lit(part_micros)).alias("part")
     )
     in_part = Window.partitionBy("dst_host", "part").orderBy("ts")
-    paused = lambda start, before: F.coalesce(F.unix_micros(start) - F.unix_micros(before) > F.lit(gap_micros), F.lit(True))
-    flagged = anomalies.withColumn("_starts", paused(F.col("ts"), F.lag("ts").over(in_part)).cast("int"))
+    flagged = anomalies.withColumn("_starts", paused("ts", F.lag("ts").over(in_part), gap_micros).cast("int"))
     numbered = flagged.withColumn("run", F.sum("_starts").over(in_part))
     # One row per run, source and type: all that the episodes ask for.
     seen = materialize(
@@ -104,13 +126,7 @@ def attack_episodes(
             F.count("*").alias("n"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
         )
     )
-    runs = seen.groupBy("dst_host", "part", "run").agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
-    # A part has few runs, as each ends in a pause, so a host's runs fit in one window.
-    of_host = Window.partitionBy("dst_host").orderBy("first_ts")
-    stitched = runs.withColumn("_starts", paused(F.col("first_ts"), F.lag("last_ts").over(of_host)).cast("int")).select(
-        "dst_host", "part", "run", F.sum("_starts").over(of_host).alias("episode")
-    )
-    return join_on_keys(seen, stitched, ["dst_host", "part", "run"]).groupBy("dst_host", "episode").agg(
+    return number_episodes(seen, ["part", "run"], gap_micros).groupBy("dst_host", "episode").agg(
         F.min("first_ts").alias("start_ts"),
         F.max("last_ts").alias("end_ts"),
         F.sum("n").alias("anomalies"),

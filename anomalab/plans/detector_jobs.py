@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anomalab.functions.columns import ANOMALY, NORMAL, clean_class
-from anomalab.operators import curves
+from anomalab.operators import auc_intervals, curves
 from anomalab.operators.connection_reports import apply_label_corrections
 from anomalab.plans.connection_jobs import APPLY_LABEL_CORRECTIONS_SQL
 from anomalab.sources.connections import dedupe_records
@@ -68,6 +68,11 @@ def detector_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.roc_auc(_counts(spark, data_dir), DETECTOR)
 
 
+def detector_auc_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each detector's exact ROC area with its 95% interval."""
+    return auc_intervals.auc_intervals(_counts(spark, data_dir), DETECTOR)
+
+
 def detector_f1_by_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.f1_by_threshold(_counts(spark, data_dir), DETECTOR).select("detector", "threshold", "tp", "fp", "f1")
 

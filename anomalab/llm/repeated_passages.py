@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -287,13 +288,13 @@ def _stretches(strings: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.flatnonzero(np.concatenate([[some], new])[: len(strings)]), np.flatnonzero(np.concatenate([new, [some]])[: len(strings)])
 
 
-_RUNS = "anchor long, id long, text_hash long, starts array<int>, last int, run binary"
+_RUNS = "anchor long, id long, text_hash long, starts array<int>, run binary"
 
 
-def _candidate_runs(texts: DataFrame) -> DataFrame:
-    """Stretches of strings that an earlier document is known to have (without ``run``), and the
-    runs, with their bytes, whose strings must be compared with those around equal anchors.
-    A run that many documents have travels about once."""
+def _candidate_runs(texts: DataFrame) -> tuple[DataFrame, Broadcast, Broadcast]:
+    """The runs, with their bytes, whose strings must be compared with those around equal anchors;
+    a run that many documents have travels about once.  All other runs are settled by the bit
+    filters of repeated anchors and of runs, which are returned too."""
     context = texts.sparkSession.sparkContext
     repeated = context.broadcast(_repeated_anchors(texts))
     filters = context.broadcast(_run_filters(texts, repeated))
@@ -320,15 +321,6 @@ def _candidate_runs(texts: DataFrame) -> DataFrame:
             owners, mixed = filters.value
             first = owners.has(_slot(anchors, whole, ids))
             hashes = piece.column("text_hash").to_numpy()[row]
-            later = np.flatnonzero(~first)
-            strings = np.repeat(starts[later], counts[later]) + run_starts(counts[later])
-            of_run = np.repeat(later, counts[later])
-            begin, end = _stretches(strings, row[of_run])
-            at = of_run[begin]
-            before = offsets[row[at]]
-            # Settled stretches meet nobody, so any task may take them.
-            columns = mix(strings[begin].astype(np.uint64)).view(np.int64), ids[at], hashes[at], strings[begin] - before, strings[end] - before
-            yield _runs_batch(columns, np.arange(len(at) + 1), pa.nulls(len(at), pa.binary()))
             # A run that a text repeats travels once, with all its places.
             leading = anchors >> np.uint64(64 - FILTER_BITS)
             rest = np.flatnonzero(first & (mixed.has(leading) | contested.value.has(leading)))
@@ -340,19 +332,12 @@ def _candidate_runs(texts: DataFrame) -> DataFrame:
             taken = data[np.repeat(starts[one], sizes) + run_starts(sizes)]
             ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
             runs = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(taken)])
-            columns = anchors.view(np.int64)[one], ids[one], hashes[one], (starts - offsets[row])[rest], np.zeros(len(one))
-            yield _runs_batch(columns, np.append(np.flatnonzero(new), len(rest)), runs)
+            cuts = np.append(np.flatnonzero(new), len(rest)).astype(np.int32)
+            listed = pa.ListArray.from_arrays(pa.array(cuts), pa.array((starts - offsets[row])[rest].astype(np.int32)))
+            longs = [pa.array(x) for x in (anchors.view(np.int64)[one], ids[one], hashes[one])]
+            yield pa.RecordBatch.from_arrays([*longs, listed, runs], ["anchor", "id", "text_hash", "starts", "run"])
 
-    return texts.mapInArrow(find, _RUNS)
-
-
-def _runs_batch(columns: tuple[np.ndarray, ...], cuts: np.ndarray, runs: pa.Array) -> pa.RecordBatch:
-    anchors, ids, hashes, starts, last = columns
-    listed = pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(starts.astype(np.int32)))
-    longs = [pa.array(x.astype(np.int64)) for x in (anchors, ids, hashes)]
-    return pa.RecordBatch.from_arrays(
-        [*longs, listed, pa.array(last.astype(np.int32)), runs], ["anchor", "id", "text_hash", "starts", "last", "run"]
-    )
+    return texts.mapInArrow(find, _RUNS), repeated, filters
 
 
 def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -362,11 +347,6 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["id", "text_hash", "start", "last"]
     held: pa.RecordBatch | None = None
     for batch in batches:
-        settled = batch.column("run").is_null()
-        done = batch.filter(settled)
-        columns = [done.column("id"), done.column("text_hash"), done.column("starts").flatten(), done.column("last")]
-        yield pa.RecordBatch.from_arrays(columns, names)
-        batch = batch.filter(pc.invert(settled))
         rows = pa.concat_batches([held, batch]) if held is not None else batch
         if not batch.num_rows:
             continue
@@ -397,15 +377,18 @@ def _binary(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.diff(offsets), data
 
 
-def _cut(texts: pa.Array, marks: pa.Array) -> pa.Array:
-    """The texts' bytes without the marked strings, with counts."""
+def _cut(texts: pa.Array, ids: pa.Array, marks: pa.Array, repeated: BitFilter, owners: BitFilter) -> pa.Array:
+    """The texts' bytes without the marked strings and without runs that an earlier document is
+    known to have whole, with counts."""
     sizes, removed, spans, kept = [], [], [], []
-    for piece in pieces([pa.RecordBatch.from_arrays([texts, marks], ["text", "marks"])]):
-        data, offsets = text_bytes(piece.column("text"))
+    for piece in pieces([pa.RecordBatch.from_arrays([texts, ids, marks], ["text", "id", "marks"])], most=_PIECE):
+        data, starts, counts, anchors, whole, _, documents, offsets = _shared_runs(piece, repeated)
+        later = ~owners.has(_slot(anchors, whole, documents))
         listed = piece.column("marks")
         of_mark = np.repeat(np.arange(piece.num_rows), pc.fill_null(pc.list_value_length(listed), 0).to_numpy())
         runs = listed.flatten()
         begin, end = (runs.field(name).to_numpy() + offsets[of_mark] for name in ("start", "last"))
+        begin, end = np.append(begin, starts[later]), np.append(end, (starts + counts - 1)[later])
         change = np.bincount(begin, minlength=len(data) + 1) - np.bincount(end + LENGTH, minlength=len(data) + 1)
         covered = np.cumsum(change)[:-1] > 0
         opens = covered.copy()
@@ -434,14 +417,18 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     keys = {"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)), "_text_hash": F.xxhash64("text")}
     keyed = docs.select(*own, "text").withColumns(keys)
     texts = keyed.select(F.col("_id").alias("id"), F.col("_text_hash").alias("text_hash"), "text")
-    runs = _candidate_runs(texts).repartition("anchor").sortWithinPartitions("anchor", "id")
-    found = runs.mapInArrow(_settle, "id long, text_hash long, start int, last int")
+    runs, repeated, filters = _candidate_runs(texts)
+    found = runs.repartition("anchor").sortWithinPartitions("anchor", "id").mapInArrow(_settle, "id long, text_hash long, start int, last int")
     marks = found.groupBy(F.col("id").alias("_id"), F.col("text_hash").alias("_text_hash")).agg(
         F.collect_list(F.struct("start", "last")).alias("_marks")
     )
-    cut = F.arrow_udf(_cut, "struct<n_bytes: long, n_removed: long, n_spans: long, kept: binary>")
+
+    def cut_texts(texts: pa.Array, ids: pa.Array, marks: pa.Array) -> pa.Array:
+        return _cut(texts, ids, marks, repeated.value, filters.value[0])
+
+    cut = F.arrow_udf(cut_texts, "struct<n_bytes: long, n_removed: long, n_spans: long, kept: binary>")
     marked = join_on_keys(keyed, marks, ["_id", "_text_hash"], "left")
-    return marked.select(*own, cut("text", "_marks").alias("_cut")).select(*own, "_cut.*")
+    return marked.select(*own, cut("text", "_id", "_marks").alias("_cut")).select(*own, "_cut.*")
 
 
 def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

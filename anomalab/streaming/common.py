@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from anomalab.sources.tables import read_or_empty
+from anomalab.sources.tables import read_or_empty, table_path
 
 
 def file_stream(
@@ -25,6 +25,15 @@ def file_stream(
     return reader.parquet(source_dir)
 
 
+def table_files(data_dir: str, name: str) -> str:
+    """Where a stream finds the files of a data folder's table, which is one file or a folder of them.
+
+    It is a pattern that only the table matches: Spark takes a plain path for a folder.
+    """
+    folder, _, file = table_path(data_dir, name).rpartition("/")
+    return f"{folder}/{{{file}}}"
+
+
 def append_new_keys(batch: DataFrame, out_path: str, key: str) -> None:
     """Append the rows of a micro-batch whose key is not in the output yet.
 

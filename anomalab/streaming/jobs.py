@@ -24,6 +24,7 @@ from anomalab.streaming.common import (
     file_stream,
     once_per_key,
     run_until_caught_up,
+    table_files,
     write_batch_once,
 )
 
@@ -182,7 +183,7 @@ def score_connections_stream(
 def stream_ingest_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     base = resumable_path(spark, "stream-ingest", table_path(data_dir, "conn_records"))
     return ingest_connections_stream(
-        spark, data_dir, "conn_records.parquet", f"{base}/table", f"{base}/checkpoint"
+        spark, table_files(data_dir, "conn_records"), "*", f"{base}/table", f"{base}/checkpoint"
     )
 
 

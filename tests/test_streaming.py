@@ -2,8 +2,10 @@
 
 import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
+from anomalab.sources.tables import read_table
 from anomalab.streaming import jobs
 from anomalab.streaming.common import write_batch_once
 
@@ -110,3 +112,13 @@ def test_stream_scores_equal_batch_scores(spark, small_dir, tmp_path):
     assert got.keys() == want.keys() and len(got) > 0
     for k, (p, pred) in want.items():
         assert abs(got[k][0] - p) < 1e-12 and got[k][1] == pred
+
+
+@pytest.mark.parametrize("job", [
+    jobs.stream_ingest_connections,
+])
+def test_a_table_may_be_several_files(spark, small_dir, tmp_path, job):
+    for name in ("conn_records", "detector_scores"):
+        read_table(spark, small_dir, name).repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    found, wanted = (sorted(map(str, job(spark, folder).drop("query").collect())) for folder in (str(tmp_path), small_dir))
+    assert found == wanted and len(found) > 0

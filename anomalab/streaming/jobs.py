@@ -189,7 +189,7 @@ def stream_ingest_connections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_windowed_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     base = resumable_path(spark, "stream-counts", table_path(data_dir, "conn_records"))
-    return windowed_class_counts_stream(spark, data_dir, "conn_records.parquet", base)
+    return windowed_class_counts_stream(spark, table_files(data_dir, "conn_records"), "*", base)
 
 
 def stream_detector_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

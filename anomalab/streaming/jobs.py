@@ -195,7 +195,7 @@ def stream_windowed_class_counts(spark: SparkSession, data_dir: str) -> DataFram
 def stream_detector_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     base = resumable_path(spark, "stream-alerts", table_path(data_dir, "detector_scores"))
     return detector_alerts_stream(
-        spark, data_dir, "detector_scores.parquet", f"{base}/alerts", f"{base}/checkpoint"
+        spark, table_files(data_dir, "detector_scores"), "*", f"{base}/alerts", f"{base}/checkpoint"
     )
 
 

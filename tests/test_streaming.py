@@ -117,6 +117,7 @@ def test_stream_scores_equal_batch_scores(spark, small_dir, tmp_path):
 @pytest.mark.parametrize("job", [
     jobs.stream_ingest_connections,
     jobs.stream_windowed_class_counts,
+    jobs.stream_detector_alerts,
 ])
 def test_a_table_may_be_several_files(spark, small_dir, tmp_path, job):
     for name in ("conn_records", "detector_scores"):

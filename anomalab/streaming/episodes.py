@@ -17,7 +17,7 @@ from anomalab.operators.traffic import EPISODE_GAP_MICROS, number_episodes
 from anomalab.plans.traffic_jobs import ATTACK_EPISODES_SQL
 from anomalab.session import materialize, resumable_path
 from anomalab.sources.tables import read_or_empty, table_path
-from anomalab.streaming.common import file_stream, run_until_caught_up, write_batch_once
+from anomalab.streaming.common import file_stream, run_until_caught_up, table_files, write_batch_once
 
 STRETCH = ["dst_host", "stretch", "src_host"]
 STRETCH_SCHEMA = """dst_host string, stretch long, src_host string, n long, first_ts timestamp, last_ts timestamp,
@@ -73,7 +73,9 @@ def current_episodes(spark: SparkSession, path: str) -> DataFrame:
 def stream_attack_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attack episodes of the connection records, read as a stream."""
     base = resumable_path(spark, "stream-episodes", table_path(data_dir, "conn_records"))
-    return attack_episodes_stream(spark, data_dir, "conn_records.parquet", f"{base}/stretches", f"{base}/checkpoint")
+    return attack_episodes_stream(
+        spark, table_files(data_dir, "conn_records"), "*", f"{base}/stretches", f"{base}/checkpoint"
+    )
 
 
 # Reference SQL (DuckDB) for the tests: the episodes of the whole table.

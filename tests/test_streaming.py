@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from anomalab.sources.tables import read_table
-from anomalab.streaming import jobs
+from anomalab.streaming import episodes, jobs
 from anomalab.streaming.common import write_batch_once
 
 
@@ -118,6 +118,7 @@ def test_stream_scores_equal_batch_scores(spark, small_dir, tmp_path):
     jobs.stream_ingest_connections,
     jobs.stream_windowed_class_counts,
     jobs.stream_detector_alerts,
+    episodes.stream_attack_episodes,
 ])
 def test_a_table_may_be_several_files(spark, small_dir, tmp_path, job):
     for name in ("conn_records", "detector_scores"):

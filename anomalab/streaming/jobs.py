@@ -205,7 +205,7 @@ def stream_score_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     if read_or_empty(spark, f"{base}/model/threshold", "threshold double").isEmpty():
         save_scoring_model(spark, *scoring_model(spark, data_dir), f"{base}/model")
     return score_connections_stream(
-        spark, data_dir, "conn_records.parquet", read_table(spark, data_dir, "codebook"),
+        spark, table_files(data_dir, "conn_records"), "*", read_table(spark, data_dir, "codebook"),
         f"{base}/model", f"{base}/scores", f"{base}/checkpoint",
     )
 

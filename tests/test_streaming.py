@@ -125,3 +125,13 @@ def test_a_table_may_be_several_files(spark, small_dir, tmp_path, job):
         read_table(spark, small_dir, name).repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
     found, wanted = (sorted(map(str, job(spark, folder).drop("query").collect())) for folder in (str(tmp_path), small_dir))
     assert found == wanted and len(found) > 0
+
+
+def test_scored_tables_may_be_several_files(spark, small_dir, tmp_path):
+    for name in ("conn_records", "codebook", "kdd_lines"):
+        read_table(spark, small_dir, name).repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    found, wanted = (
+        {r["conn_id"]: r["probability"] for r in jobs.stream_score_connections(spark, folder).collect()}
+        for folder in (str(tmp_path), small_dir)
+    )
+    assert found == pytest.approx(wanted, abs=1e-6) and len(found) > 0

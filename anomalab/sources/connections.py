@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from anomalab.functions.columns import class_to_label, clean_class
@@ -43,8 +43,14 @@ CODED_FIELDS = ["protocol_type", "service", "flag"]
 
 
 def dedupe_records(records: DataFrame) -> DataFrame:
-    """One row per conn_id (repeats are exact copies, so any copy will do)."""
-    return records.dropDuplicates(["conn_id"])
+    """One row per conn_id (repeats are exact copies, so any copy will do).
+
+    Records are dealt out by key first: few repeat, so looking for repeats in the input splits
+    would sort these whole, however large they are.  Numbering the copies passes wide rows on as
+    they are, where an aggregation would take them apart.
+    """
+    copy = F.row_number().over(Window.partitionBy("conn_id").orderBy("conn_id"))
+    return records.repartition("conn_id").withColumn("_copy", copy).where("_copy = 1").drop("_copy")
 
 
 def normalized_protocol(col="protocol_type"):

@@ -15,13 +15,17 @@ from pyspark.sql import functions as F
 
 
 def sliding_sums(
-    rows: DataFrame, groups: Sequence[str], at: str, width: int, part_width: int, values: Mapping[str, Column]
+    rows: DataFrame, groups: Sequence[str], at: str, width: int, part_width: int, values: Mapping[str, Column],
+    within: str | None = None, within_values: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add a column per entry of ``values``: its sum over the rows of the same group whose
     position ``at`` (a long) lies from ``width`` before this row's up to this row's, both
     included.  Rows at the same position count for each other.  Null groups are groups.
 
     ``part_width``, greater than ``width``, is the length of a part in positions.
+
+    The entries of ``within_values`` are summed over those of these rows that also agree in the
+    column ``within``.  Both kinds of sums share one exchange of the rows.
     """
     if part_width <= width:
         raise ValueError("parts must be longer than the window")
@@ -39,15 +43,20 @@ def sliding_sums(
         F.when((last > first) & (part(leaves) == last), event(last, leaves, -1, nothing)),
     )
     keys = [f"_group_{k}" for k in range(len(groups))]
+    inner = dict(within_values or {})
     events = rows.select(
         *[F.col(g).alias(k) for g, k in zip(groups, keys, strict=True)],
-        *[value.cast("long").alias(f"_value_{name}") for name, value in values.items()],
+        (F.lit(None) if within is None else F.col(within)).alias("_within"),
+        *[value.cast("long").alias(f"_value_{name}") for name, value in {**values, **inner}.items()],
         F.explode(moves).alias("_event"),
-    ).where(F.col("_event").isNotNull())
+    ).where(F.col("_event").isNotNull()).select("*", "_event.*").drop("_event")
+    # Dealt out by group and part, rows are in place for both windows.
+    placed = events.repartition(*keys, "_part")
     # The default frame: everything up to this position, rows at the same position included.
-    running = Window.partitionBy(*keys, "_event._part").orderBy("_event._when")
-    summed = events.select(
-        F.col("_event._row").alias("_row"),
-        *[F.sum(F.col("_event._sign") * F.col(f"_value_{name}")).over(running).alias(name) for name in values],
+    running = Window.partitionBy(*keys, "_part").orderBy("_when")
+    running_within = Window.partitionBy(*keys, "_part", "_within").orderBy("_when")
+    total = lambda name, window: F.sum(F.col("_sign") * F.col(f"_value_{name}")).over(window).alias(name)
+    summed = placed.select(
+        "_row", *[total(name, running) for name in values], *[total(name, running_within) for name in inner]
     )
-    return summed.where(F.col("_row").isNotNull()).select("_row.*", *values)
+    return summed.where(F.col("_row").isNotNull()).select("_row.*", *values, *inner)

@@ -53,17 +53,13 @@ def derive_traffic_features(
     one, syn, rej = F.col("one"), F.col("syn"), F.col("rej")
     recent = (RECENT_MICROS, time_part)
     last = (RECENT_RECORDS - 1, record_part)
-    host, service, both = ["dst_host"], ["service"], ["dst_host", "service"]
-    for groups, at, (width, part), values in (
-        (host, "at", recent, {"h": one, "h_syn": syn, "h_rej": rej}),
-        (service, "at", recent, {"s": one, "s_syn": syn, "s_rej": rej}),
-        (both, "at", recent, {"hs": one}),
-        (host, "host_place", last, {"lh": one, "lh_syn": syn, "lh_rej": rej}),
-        (service, "service_place", last, {"ls": one, "ls_syn": syn, "ls_rej": rej}),
-        (both, "host_place", last, {"lh_same": one}),
-        (both, "service_place", last, {"ls_same": one}),
+    for group, at, (width, part), values, within, same in (
+        ("dst_host", "at", recent, {"h": one, "h_syn": syn, "h_rej": rej}, "service", "hs"),
+        ("service", "at", recent, {"s": one, "s_syn": syn, "s_rej": rej}, None, None),
+        ("dst_host", "host_place", last, {"lh": one, "lh_syn": syn, "lh_rej": rej}, "service", "lh_same"),
+        ("service", "service_place", last, {"ls": one, "ls_syn": syn, "ls_rej": rej}, "dst_host", "ls_same"),
     ):
-        rows = sliding_sums(rows, groups, at, width, part, values)
+        rows = sliding_sums(rows, [group], at, width, part, values, within, {same: one} if same else None)
 
     def features(prefix: str, h: str, s: str, same_service: str, same_host: str) -> list:
         # Each set holds the connection itself, so no divisor is zero.

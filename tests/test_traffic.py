@@ -106,3 +106,14 @@ def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert traffic.derive_traffic_features(empty).count() == 0
     assert traffic.attack_episodes(empty).count() == 0
+
+
+def test_sums_within_a_column_share_the_exchange(spark):
+    rows = spark.createDataFrame([(1, "h", "a"), (2, "h", "b"), (3, "h", "a"), (9, "h", "a"), (3, "g", None)], "at long, host string, service string")
+    one = F.lit(1)
+    summed = sliding_sums(rows, ["host"], "at", 2, 5, {"all": one}, "service", {"same": one})
+    assert sorted((r["host"], r["at"], r["all"], r["same"]) for r in summed.collect()) == [
+        ("g", 3, 1, 1), ("h", 1, 1, 1), ("h", 2, 2, 1), ("h", 3, 3, 2), ("h", 9, 1, 1)
+    ]
+    plan = summed._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert plan.count("Exchange") == 1

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from anomalab.operators import curves
+from anomalab.operators.indexing import without_zeros
 
 MAX_ITER = 100
 REG_PARAM = 0.3
@@ -28,8 +29,14 @@ ELASTIC_NET = 0.8
 
 
 def as_training_rows(labeled: DataFrame) -> DataFrame:
-    """Labeled rows with the features as an MLlib vector column ``vec``."""
-    return labeled.withColumn("vec", array_to_vector("features"))
+    """Labeled rows with the features as an MLlib vector column ``vec``, unless they have it."""
+    return labeled if "vec" in labeled.columns else labeled.withColumn("vec", array_to_vector("features"))
+
+
+def vector_rows(labeled: DataFrame) -> DataFrame:
+    """Labeled rows with ``vec`` in place of ``features``.  Persisted, they spare every fit and
+    scoring the conversion."""
+    return without_zeros(as_training_rows(labeled), "vec").drop("features")
 
 
 def require_both_labels(train: DataFrame) -> None:
@@ -47,7 +54,7 @@ def fit_logreg(
     tol: float = 1e-6,
     check_labels: bool = True,
 ) -> LogisticRegressionModel:
-    """Fit on labeled rows (``features`` array<double>, ``label`` double)."""
+    """Fit on labeled rows (``features`` array<double>, ``label`` double) or :func:`vector_rows`."""
     if check_labels:
         require_both_labels(train)
     lr = LogisticRegression(

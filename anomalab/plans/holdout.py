@@ -3,7 +3,7 @@
 Each experiment
 
 1. validates the lines once, writing the labeled table and the quarantine, and caches the
-   labeled table for all runs;
+   labeled table for all runs in the form that the fits read;
 2. for run r = 1..10 with seed 100 r, splits by keyed hash, fits, evaluates and writes one
    row into the runs table folder ``run=<r>``;
 3. writes the run summary (mean, min, max, deviation per metric).
@@ -60,16 +60,16 @@ def read_runs(spark: SparkSession, runs_path: str) -> DataFrame:
 
 
 def _logreg_run(labeled: DataFrame, seed: int, split_method: str = "keyed") -> tuple[float, float]:
-    train, test = split.train_test(labeled, seed, method=split_method)
-    model = logreg.fit_logreg(train, check_labels=False)
-    scored_train = logreg.probability(model, train).select("probability", "label").persist(StorageLevel.MEMORY_AND_DISK)
+    marked = split.marked_split(labeled, seed, method=split_method)
+    model = logreg.fit_logreg(marked.where("is_train"), check_labels=False)
+    scored = logreg.probability(model, marked).select("is_train", "probability", "label").persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        scored_train = scored.where("is_train")
         train_acc = logreg.accuracy(logreg.classify(scored_train, 0.5))
         threshold = logreg.tuned_threshold_value(scored_train)
+        return train_acc, logreg.accuracy(logreg.classify(scored.where("NOT is_train"), threshold))
     finally:
-        scored_train.unpersist()
-    test_acc = logreg.accuracy(logreg.classify(logreg.probability(model, test), threshold))
-    return train_acc, test_acc
+        scored.unpersist()
 
 
 def _tree_run(
@@ -130,16 +130,17 @@ def run_experiment(
     if pending:
         labeled, loading_ms = _loaded_once(spark, lines_df, out_dir)
         start = time.perf_counter()
-        labeled = persist_for_fits(labeled)
+        placed = split.with_sides(labeled, [seed for _, seed in pending]) if split_method == "keyed" else labeled
+        if model == "logreg":
+            logreg.require_both_labels(labeled)
+            rows = persist_for_fits(logreg.vector_rows(placed))
+            fit_and_score = partial(_logreg_run, rows, split_method=split_method)
+        else:
+            indexers = {"label_model": indexing.fit_label_indexer(labeled), "feature_model": indexing.fit_feature_indexer(labeled)}
+            rows = persist_for_fits(placed)
+            fit_and_score = partial(_tree_run, rows, **indexers, split_method=split_method)
         try:
-            if model == "logreg":
-                logreg.require_both_labels(labeled)
-                fit_and_score = partial(_logreg_run, labeled, split_method=split_method)
-            else:
-                fit_and_score = partial(
-                    _tree_run, labeled, label_model=indexing.fit_label_indexer(labeled),
-                    feature_model=indexing.fit_feature_indexer(labeled), split_method=split_method,
-                )
+            rows.count()  # fills the cache, so that no run's own time has it
             shared_ms = loading_ms + _milliseconds_since(start)
             for run, seed in pending:
                 start = time.perf_counter()
@@ -147,7 +148,7 @@ def run_experiment(
                 elapsed = shared_ms + _milliseconds_since(start)
                 record_run(spark, runs_path, (model, run, seed, train_acc, test_acc, elapsed))
         finally:
-            labeled.unpersist()
+            rows.unpersist()
     if pending or read_summary(spark, out_dir).isEmpty():
         runs.run_summary(read_runs(spark, runs_path), ("model",)).write.mode("overwrite").parquet(f"{out_dir}/summary")
     return read_runs(spark, runs_path)

@@ -3,7 +3,7 @@
 Each experiment
 
 1. validates the lines once, writing the labeled table and the quarantine, and caches the
-   labeled table for all runs in the form that the fits read;
+   labeled table for all runs as the vectors, or indexed vectors, that the fits read;
 2. for run r = 1..10 with seed 100 r, splits by keyed hash, fits, evaluates and writes one
    row into the runs table folder ``run=<r>``;
 3. writes the run summary (mean, min, max, deviation per metric).
@@ -137,7 +137,7 @@ def run_experiment(
             fit_and_score = partial(_logreg_run, rows, split_method=split_method)
         else:
             indexers = {"label_model": indexing.fit_label_indexer(labeled), "feature_model": indexing.fit_feature_indexer(labeled)}
-            rows = persist_for_fits(placed)
+            rows = persist_for_fits(tree.indexed_rows(placed, **indexers))
             fit_and_score = partial(_tree_run, rows, **indexers, split_method=split_method)
         try:
             rows.count()  # fills the cache, so that no run's own time has it

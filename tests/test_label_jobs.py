@@ -128,3 +128,18 @@ def test_recall_of_types_seen_and_unseen(spark):
         "loud": (1.0, True, 0.0), "shrill": (1.0, True, 0.0), "quiet": (1.0, False, 0.0)
     }
     assert sum(r["train_rows"] + r["test_rows"] for r in found.values()) == sum(r[3] is not None for r in rows)
+
+
+def test_all_trees_of_the_recall_share_indexed_records(spark, monkeypatch):
+    """Made-up records; their features are indexed once, not for each attack type."""
+    read, fit = [], label_jobs.tree.fit_tree_model
+
+    def kept(train, *indexers, **params):
+        read.append(train.columns)
+        return fit(train, *indexers, **params)
+
+    monkeypatch.setattr(label_jobs.tree, "fit_tree_model", kept)
+    rows = [(i, [float(i % 3), float(i % 7)], "anomaly" if i % 3 else "normal", [None, "loud", "quiet"][i % 3]) for i in range(90)]
+    encoded = spark.createDataFrame(rows, "conn_id long, features array<double>, class_token string, attack_type string")
+    assert label_jobs.recall_without_type(encoded).count() == 2
+    assert len(read) == 3 and all("indexed_vec" in columns and "features" not in columns for columns in read)

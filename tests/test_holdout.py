@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from anomalab.operators import split
+from anomalab.operators import indexing, split
 from anomalab.plans import holdout
 from anomalab.sources.tables import table_path
 
@@ -103,3 +103,23 @@ def test_a_repeated_job_adds_only_missing_runs(spark, small_dir, monkeypatch):
     table = holdout.tree_holdout(spark, small_dir)
     _check_runs(sorted(table.collect(), key=lambda r: r["run"]), "tree")
     assert [seed for seed in fitted if seed] == list(split.EXPERIMENT_SEEDS)
+
+
+@pytest.mark.parametrize("model", ["logreg"])
+def test_runs_read_prepared_rows(spark, small_dir, tmp_path, monkeypatch, model):
+    """Vectors, indices and sides are made once for all runs, and change no accuracy."""
+    seen, fit = [], getattr(holdout, f"_{model}_run")
+
+    def kept(rows, seed, **options):
+        seen.append((rows.columns, fit(rows, seed, **options)))
+        return seen[-1][1]
+
+    monkeypatch.setattr(holdout, f"_{model}_run", kept)
+    lines_df = spark.read.parquet(table_path(small_dir, "kdd_lines"))
+    holdout.run_experiment(spark, lines_df, model, str(tmp_path / model), seeds=(100, 200))
+    assert all({"is_train_100", "is_train_200", "vec" if model == "logreg" else "indexed_vec"} <= set(c) and "features" not in c for c, _ in seen)
+    labeled = holdout.lines.load_labeled_lines(lines_df)
+    options = {}
+    if model == "tree":
+        options = {"label_model": indexing.fit_label_indexer(labeled), "feature_model": indexing.fit_feature_indexer(labeled)}
+    assert [found for _, found in seen] == [pytest.approx(fit(labeled, seed, **options), abs=0.01) for seed in (100, 200)]

@@ -34,7 +34,7 @@ SHALLOW = 24
 FILTER_BITS, SEEN_BITS, PART_BITS = 28, 34, 10
 
 _PIECE = 1_000_000
-_MOST_PART_BITS = 18
+_MOST_PART_BITS = 12
 _NO_ID = -(1 << 63)
 
 
@@ -73,7 +73,8 @@ def anchored_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     first[1:] &= (anchors[1:] != anchors[:-1]) | ~inside[:-1]
     starts = np.flatnonzero(first)
     stops = np.flatnonzero(np.concatenate([first[1:] | ~inside[1:], [True]]) & inside) + 1
-    return data, offsets, starts, stops - starts, grams[anchors[starts].astype(np.int64)]
+    # Anchors are the smallest hashes around; mixed again, they spread evenly over all values.
+    return data, offsets, starts, stops - starts, mix(grams[anchors[starts].astype(np.int64)])
 
 
 def _relabel(order: np.ndarray, *keys: np.ndarray) -> np.ndarray:
@@ -162,6 +163,27 @@ def _unpacked(packed: bytes) -> BitFilter:
     return BitFilter(np.frombuffer(zlib.decompress(packed), np.uint8))
 
 
+def pack(values: np.ndarray) -> bytes:
+    """Numbers with all their first bytes before all second ones: the upper bytes of small numbers are
+    then long runs of zeros, which a shuffle compresses away."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def unpack(packed: bytes, kind: type) -> np.ndarray:
+    """The numbers given to :func:`pack`."""
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def pack_ascending(values: np.ndarray) -> bytes:
+    """Ascending 32-bit numbers, packed as their differences."""
+    return pack(np.diff(values.astype(np.uint32), prepend=np.zeros(1, np.uint32)))
+
+
+def unpack_ascending(packed: bytes) -> np.ndarray:
+    """The numbers given to :func:`pack_ascending`."""
+    return np.cumsum(unpack(packed, np.uint32), dtype=np.uint32)
+
+
 def _all_anchors(piece: pa.RecordBatch) -> np.ndarray:
     return anchored_runs(piece.column("text"))[-1]
 
@@ -172,13 +194,13 @@ def _repeated_anchors(texts: DataFrame, anchors_of: Callable[[pa.RecordBatch], n
     low = SEEN_BITS - PART_BITS
 
     def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, most=4 * _PIECE):
+        for piece in pieces(batches, most=16 * _PIECE):
             found = [anchors_of(part) for part in pieces([piece], most=_PIECE)]
             values = np.sort(np.concatenate(found) >> np.uint64(64 - SEEN_BITS))
             cuts = np.searchsorted(values, np.arange(0, (1 << PART_BITS) + 1, dtype=np.uint64) << np.uint64(low))
-            packed = (values & np.uint64((1 << low) - 1)).astype("<u4").tobytes()
+            shown = values & np.uint64((1 << low) - 1)
             parts = np.flatnonzero(np.diff(cuts))
-            rows = [packed[4 * cuts[p] : 4 * cuts[p + 1]] for p in parts]
+            rows = [pack_ascending(shown[cuts[p] : cuts[p + 1]]) for p in parts]
             yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), pa.array(rows, pa.binary())], ["part", "anchors"])
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,7 +216,7 @@ def _repeated_anchors(texts: DataFrame, anchors_of: Callable[[pa.RecordBatch], n
                         yield marked()
                     part = number
                     seen[:] = twice[:] = False
-                values = np.frombuffer(anchors, "<u4")
+                values = unpack_ascending(anchors)
                 again = seen[values]
                 again[1:] |= values[1:] == values[:-1]
                 twice[values[again] >> SEEN_BITS - FILTER_BITS] = True
@@ -207,10 +229,16 @@ def _repeated_anchors(texts: DataFrame, anchors_of: Callable[[pa.RecordBatch], n
     return _gathered(marks, PART_BITS)[0]
 
 
-def _slot(anchors: np.ndarray, whole: np.ndarray, ids: np.ndarray) -> np.ndarray:
+def run_part_bits(partitions: int) -> int:
+    """How many leading bits of an anchor choose the part of the run filters that it belongs to."""
+    return min(max(8, int(np.ceil(np.log2(partitions)))), _MOST_PART_BITS)
+
+
+def owner_places(anchors: np.ndarray, whole: np.ndarray, ids: np.ndarray, part_bits: int) -> np.ndarray:
     """Place in the owner bits of a run, given by its anchor and its own hash, in a document.
-    The leading bits are the anchor's."""
-    own = mix(whole ^ ids.view(np.uint64)) & np.uint64((1 << FILTER_BITS - _MOST_PART_BITS) - 1)
+    Only the part is the anchor's: runs around a frequent anchor spread over the whole part, as
+    they would fill a narrower place and then all pass for first."""
+    own = mix(whole ^ ids.view(np.uint64)) & np.uint64((1 << FILTER_BITS - part_bits) - 1)
     return anchors >> np.uint64(64 - FILTER_BITS) ^ own
 
 
@@ -225,14 +253,11 @@ def _shared_runs(piece: pa.RecordBatch, repeated: BitFilter) -> tuple[np.ndarray
     return data, starts, counts, anchors, whole, row, piece.column("id").to_numpy()[row], offsets
 
 
-def _run_filters(texts: DataFrame, repeated) -> tuple[BitFilter, ...]:
+def _run_filters(texts: DataFrame, repeated, part_bits: int) -> tuple[BitFilter, ...]:
     """Two bit filters.  The first has each run together with the first document that has it: a
     document whose bit for a run is missing can't be the first, so an earlier one has the whole
     run.  The second has the anchors of runs that differ.  Bits set by chance must only mean that
     a run is looked at again."""
-    wanted = int(np.ceil(np.log2(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))))
-    part_bits = min(max(8, wanted), _MOST_PART_BITS)
-
     def first_of(anchors: np.ndarray, whole: np.ndarray, ids: np.ndarray) -> list[np.ndarray]:
         order = np.lexsort((ids, whole, anchors))
         anchors, whole, ids = anchors[order], whole[order], ids[order]
@@ -248,7 +273,7 @@ def _run_filters(texts: DataFrame, repeated) -> tuple[BitFilter, ...]:
             cuts = np.append(np.searchsorted(anchors, bounds), len(whole))
             parts = np.flatnonzero(np.diff(cuts))
             shown = (anchors << np.uint64(part_bits) >> np.uint64(32)).astype(np.uint32)
-            packed = [pa.array([x[cuts[p] : cuts[p + 1]].tobytes() for p in parts], pa.binary()) for x in (shown, whole, ids)]
+            packed = [pa.array([pack(x[cuts[p] : cuts[p + 1]]) for p in parts], pa.binary()) for x in (shown, whole, ids)]
             yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), *packed], ["part", "anchors", "runs", "ids"])
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -256,11 +281,12 @@ def _run_filters(texts: DataFrame, repeated) -> tuple[BitFilter, ...]:
         for rows, starts in whole_groups(batches, "part"):
             for start, end in zip(starts[:-1], starts[1:]):
                 part = rows.slice(start, end - start)
-                shown, whole, ids = (_binary(part.column(name))[1].view(t) for name, t in (("anchors", np.uint32), ("runs", np.uint64), ("ids", np.int64)))
+                kinds = {"anchors": np.uint32, "runs": np.uint64, "ids": np.int64}
+                shown, whole, ids = (np.concatenate([unpack(x, kind) for x in part.column(name).to_pylist()]) for name, kind in kinds.items())
                 anchors, whole, ids = first_of(shown.astype(np.uint64) << np.uint64(32 - part_bits), whole, ids)
                 mixed = anchors[1:][anchors[1:] == anchors[:-1]] >> np.uint64(64 - FILTER_BITS)
                 filters = []
-                for places in (_slot(anchors, whole, ids), mixed):
+                for places in (owner_places(anchors, whole, ids, part_bits), mixed):
                     bits = np.zeros(size, bool)
                     bits[places] = True
                     filters.append(pa.array([np.packbits(bits).tobytes()]))
@@ -291,19 +317,19 @@ def _stretches(strings: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.nda
 _RUNS = "anchor long, id long, text_hash long, starts array<int>, run binary"
 
 
-def _candidate_runs(texts: DataFrame) -> tuple[DataFrame, Broadcast, Broadcast]:
+def _candidate_runs(texts: DataFrame, part_bits: int) -> tuple[DataFrame, Broadcast, Broadcast]:
     """The runs, with their bytes, whose strings must be compared with those around equal anchors;
     a run that many documents have travels about once.  All other runs are settled by the bit
     filters of repeated anchors and of runs, which are returned too."""
     context = texts.sparkSession.sparkContext
     repeated = context.broadcast(_repeated_anchors(texts))
-    filters = context.broadcast(_run_filters(texts, repeated))
+    filters = context.broadcast(_run_filters(texts, repeated, part_bits))
 
     def taken_for_first(piece: pa.RecordBatch) -> np.ndarray:
         """Anchors whose runs are all equal, once for each text that may be the first to have them."""
         _, _, _, anchors, whole, row, ids, _ = _shared_runs(piece, repeated.value)
         owners, mixed = filters.value
-        kept = owners.has(_slot(anchors, whole, ids)) & ~mixed.has(anchors >> np.uint64(64 - FILTER_BITS))
+        kept = owners.has(owner_places(anchors, whole, ids, part_bits)) & ~mixed.has(anchors >> np.uint64(64 - FILTER_BITS))
         anchors, row = anchors[kept], row[kept]
         order = np.lexsort((anchors, row))
         anchors, row = anchors[order], row[order]
@@ -319,7 +345,7 @@ def _candidate_runs(texts: DataFrame) -> tuple[DataFrame, Broadcast, Broadcast]:
         for piece in pieces(batches, most=_PIECE):
             data, starts, counts, anchors, whole, row, ids, offsets = _shared_runs(piece, repeated.value)
             owners, mixed = filters.value
-            first = owners.has(_slot(anchors, whole, ids))
+            first = owners.has(owner_places(anchors, whole, ids, part_bits))
             hashes = piece.column("text_hash").to_numpy()[row]
             # A run that a text repeats travels once, with all its places.
             leading = anchors >> np.uint64(64 - FILTER_BITS)
@@ -377,13 +403,13 @@ def _binary(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.diff(offsets), data
 
 
-def _cut(texts: pa.Array, ids: pa.Array, marks: pa.Array, repeated: BitFilter, owners: BitFilter) -> pa.Array:
+def _cut(texts: pa.Array, ids: pa.Array, marks: pa.Array, repeated: BitFilter, owners: BitFilter, part_bits: int) -> pa.Array:
     """The texts' bytes without the marked strings and without runs that an earlier document is
     known to have whole, with counts."""
     sizes, removed, spans, kept = [], [], [], []
     for piece in pieces([pa.RecordBatch.from_arrays([texts, ids, marks], ["text", "id", "marks"])], most=_PIECE):
         data, starts, counts, anchors, whole, _, documents, offsets = _shared_runs(piece, repeated)
-        later = ~owners.has(_slot(anchors, whole, documents))
+        later = ~owners.has(owner_places(anchors, whole, documents, part_bits))
         listed = piece.column("marks")
         of_mark = np.repeat(np.arange(piece.num_rows), pc.fill_null(pc.list_value_length(listed), 0).to_numpy())
         runs = listed.flatten()
@@ -417,14 +443,15 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     keys = {"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)), "_text_hash": F.xxhash64("text")}
     keyed = docs.select(*own, "text").withColumns(keys)
     texts = keyed.select(F.col("_id").alias("id"), F.col("_text_hash").alias("text_hash"), "text")
-    runs, repeated, filters = _candidate_runs(texts)
+    part_bits = run_part_bits(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    runs, repeated, filters = _candidate_runs(texts, part_bits)
     found = runs.repartition("anchor").sortWithinPartitions("anchor", "id").mapInArrow(_settle, "id long, text_hash long, start int, last int")
     marks = found.groupBy(F.col("id").alias("_id"), F.col("text_hash").alias("_text_hash")).agg(
         F.collect_list(F.struct("start", "last")).alias("_marks")
     )
 
     def cut_texts(texts: pa.Array, ids: pa.Array, marks: pa.Array) -> pa.Array:
-        return _cut(texts, ids, marks, repeated.value, filters.value[0])
+        return _cut(texts, ids, marks, repeated.value, filters.value[0], part_bits)
 
     cut = F.arrow_udf(cut_texts, "struct<n_bytes: long, n_removed: long, n_spans: long, kept: binary>")
     marked = join_on_keys(keyed, marks, ["_id", "_text_hash"], "left")

@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -244,3 +245,21 @@ def test_fewer_links_join_the_same_texts(spark):
     fewer = near_duplicates.to_smallest(table)
     before, after = ({r["node"]: r["component"] for r in connected_components(t).collect()} for t in (table, fewer))
     assert before == after and fewer.count() < table.count()
+
+
+def test_runs_of_a_frequent_anchor_spread_over_the_filter():
+    """Were they to share a few places, nearly all documents would pass for the first to have them."""
+    count = 100_000
+    rng = np.random.default_rng(1)
+    whole = rng.integers(0, 1 << 63, count).astype(np.uint64)
+    places = repeated_passages.owner_places(np.full(count, 12345 << 40, np.uint64), whole, np.arange(count), repeated_passages.run_part_bits(200))
+    assert len(np.unique(places)) > 0.9 * count
+    ascending = np.sort(rng.integers(0, 1 << 32, 1000)).astype(np.uint32)
+    assert (repeated_passages.unpack_ascending(repeated_passages.pack_ascending(ascending)) == ascending).all()
+
+
+def test_anchors_spread_evenly_over_all_hash_values():
+    """Bit filters go by an anchor's leading bits; they would fill up if most anchors had small hashes."""
+    text = " ".join(_words(random.Random(6), 20_000))
+    anchors = repeated_passages.anchored_runs(pa.array([text]))[-1]
+    assert 0.45 < np.mean(anchors >> np.uint64(63)) < 0.55

@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from anomalab.llm.components import connected_components, whole_groups
 from anomalab.llm.words import mix, pieces, run_starts, shingles, words
@@ -78,12 +79,20 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*piece.select(["id", "text_hash"]).columns, column], ["id", "text_hash", "sketch"])
 
 
+@F.arrow_udf(T.BinaryType())
+def _digest(sketches: pa.Array) -> pa.Array:
+    """One byte of each value of a sketch.  Equal values stay equal and others seldom become so, which
+    is enough to tell how far two sketches agree."""
+    values = np.frombuffer(b"".join(sketches.to_pylist()), "<u4").reshape(len(sketches), -1)
+    return pa.array([row.tobytes() for row in values.astype(np.uint8)], pa.binary())
+
+
 def _link_to_leaders(slack: float):
     """Link each text of a group to the first one it is connected to by way of leaders."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, starts in whole_groups(batches, "group"):
-            sketches = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), "<u4").reshape(rows.num_rows, -1)
+            sketches = np.frombuffer(b"".join(rows.column("digest").to_pylist()), np.uint8).reshape(rows.num_rows, -1)
             roots, leads = np.arange(rows.num_rows), np.zeros(rows.num_rows, bool)
             for start, end in zip(starts[:-1].tolist(), starts[1:].tolist()):
                 group, root = sketches[start:end], roots[start:end]
@@ -100,31 +109,39 @@ def _link_to_leaders(slack: float):
                     rest = np.flatnonzero(~covered[at:])
                     at = at + int(rest[0]) if len(rest) else len(covered)
             # One link per text says all: to the first of those it is connected to.  Leaders of a
-            # prefix in several pieces carry their sketches on.
+            # prefix in several pieces carry their digests on.
             leads &= rows.column("pieces").to_numpy() > 1
             kept = np.flatnonzero((roots != np.arange(len(roots))) | leads)
             linked = rows.take(pa.array(kept))
-            sketch = pc.if_else(pa.array(leads[kept]), linked.column("sketch"), pa.scalar(None, pa.binary()))
-            columns = [linked.column("id"), rows.column("id").take(pa.array(roots[kept])), linked.column("bucket"), linked.column("pieces"), sketch]
-            yield pa.RecordBatch.from_arrays(columns, ["a", "b", "bucket", "pieces", "sketch"])
+            digest = pc.if_else(pa.array(leads[kept]), linked.column("digest"), pa.scalar(None, pa.binary()))
+            columns = [linked.column("id"), rows.column("id").take(pa.array(roots[kept])), linked.column("bucket"), linked.column("pieces"), digest]
+            yield pa.RecordBatch.from_arrays(columns, ["a", "b", "bucket", "pieces", "digest"])
 
     return link
 
 
-def candidate_links(texts: DataFrame) -> DataFrame:
-    """Links (``a``, ``b``) that connect all texts likely to be similar, from ``id`` and ``sketch``."""
-    id_type = texts.schema["id"].dataType.simpleString()
+def shared_buckets(texts: DataFrame) -> DataFrame:
+    """Texts that meet under an equal label: ``id``, ``bucket`` and ``pieces``, the number of pieces
+    that the bucket is compared in.  Of buckets with the very same texts only one is kept, as near
+    copies meet under most of their labels."""
     bytes_used = 4 * prefix_length()
     labels = [F.xxhash64(F.lit(tree), F.substring("sketch", 4 * DEPTH * tree + 1, bytes_used)) for tree in range(TREES)]
     met = texts.select("id", F.explode(F.array(*labels)).alias("bucket"))
-    shared = met.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    pieces_of = F.ceil(F.col("n") / PIECE_ROWS).cast("int")
-    members = met.join(shared, "bucket").select("id", "bucket", pieces_of.alias("pieces")).join(texts.select("id", "sketch"), "id")
+    sums = [F.bit_xor(F.xxhash64(F.lit(seed), "id")).alias(f"sum_{seed}") for seed in (1, 2)]
+    shared = met.groupBy("bucket").agg(F.count("*").alias("n"), *sums).where("n > 1")
+    chosen = shared.groupBy("n", "sum_1", "sum_2").agg(F.min("bucket").alias("bucket"))
+    return met.join(chosen, "bucket").select("id", "bucket", F.ceil(F.col("n") / PIECE_ROWS).cast("int").alias("pieces"))
+
+
+def candidate_links(texts: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) that connect all texts likely to be similar, from ``id`` and ``sketch``."""
+    id_type = texts.schema["id"].dataType.simpleString()
+    members = shared_buckets(texts).join(texts.select("id", _digest("sketch").alias("digest")), "id")
     piece = F.xxhash64("bucket", F.pmod(F.xxhash64("id"), "pieces"))
-    schema = f"a {id_type}, b {id_type}, bucket long, pieces int, sketch binary"
+    schema = f"a {id_type}, b {id_type}, bucket long, pieces int, digest binary"
     grouped = lambda rows: rows.repartition("group").sortWithinPartitions("group", "id")
     inside = materialize(grouped(members.withColumn("group", piece)).mapInArrow(_link_to_leaders(SLACK), schema))
-    leaders = inside.where("pieces > 1 and sketch is not null").select(F.col("a").alias("id"), "bucket", "pieces", "sketch")
+    leaders = inside.where("pieces > 1 and digest is not null").select(F.col("a").alias("id"), "bucket", "pieces", "digest")
     across = grouped(leaders.withColumn("group", F.col("bucket"))).mapInArrow(_link_to_leaders(ACROSS), schema)
     return to_smallest(inside.select("a", "b").union(across.select("a", "b")))
 

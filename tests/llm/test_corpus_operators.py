@@ -258,6 +258,16 @@ def test_runs_of_a_frequent_anchor_spread_over_the_filter():
     assert (repeated_passages.unpack_ascending(repeated_passages.pack_ascending(ascending)) == ascending).all()
 
 
+def test_near_copies_are_compared_in_one_bucket(spark):
+    words = _words(random.Random(4), 400)
+    texts = [(i, " ".join([*words[:200], f"changed{i}", *words[201:]])) for i in range(3)]
+    table = spark.createDataFrame(texts, "id long, text string").withColumn("text_hash", F.col("id").cast("string"))
+    sketched = table.mapInArrow(near_duplicates._sketch, "id long, text_hash string, sketch binary")
+    met = near_duplicates.shared_buckets(sketched).groupBy("bucket").agg(F.sort_array(F.collect_list("id")).alias("ids")).collect()
+    together = [tuple(r.ids) for r in met]
+    assert (0, 1, 2) in together and len(together) == len(set(together))
+
+
 def test_anchors_spread_evenly_over_all_hash_values():
     """Bit filters go by an anchor's leading bits; they would fill up if most anchors had small hashes."""
     text = " ".join(_words(random.Random(6), 20_000))

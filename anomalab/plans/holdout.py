@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from anomalab.operators import indexing, logreg, runs, split, tree
-from anomalab.session import persist_for_fits, resumable_path
+from anomalab.session import persist_for_fits, resumable_path, spread_rows
 from anomalab.sources import lines
 from anomalab.sources.tables import read_or_empty, table_path
 
@@ -101,7 +101,7 @@ def _loaded_once(spark: SparkSession, lines_df: DataFrame, out_dir: str) -> tupl
     if loading is not None:
         return lines.read_loaded(spark, lines_path)[0], loading["elapsed_ms"]
     start = time.perf_counter()
-    labeled, _ = lines.load_and_quarantine(lines_df, lines_path)
+    labeled, _ = lines.load_and_quarantine(spread_rows(lines_df), lines_path)
     elapsed = _milliseconds_since(start)
     spark.createDataFrame([(elapsed,)], time_schema).coalesce(1).write.mode("overwrite").parquet(time_path)
     return labeled, elapsed

@@ -2,12 +2,14 @@
 that agrees with the runs table."""
 
 import os
+from functools import partial
 
 import duckdb
 import pytest
 
 from anomalab.operators import indexing, split
 from anomalab.plans import holdout
+from anomalab.session import spread_rows
 from anomalab.sources.tables import table_path
 
 SUMMARY_SQL = """
@@ -123,3 +125,12 @@ def test_runs_read_prepared_rows(spark, small_dir, tmp_path, monkeypatch, model)
     if model == "tree":
         options = {"label_model": indexing.fit_label_indexer(labeled), "feature_model": indexing.fit_feature_indexer(labeled)}
     assert [found for _, found in seen] == [pytest.approx(fit(labeled, seed, **options), abs=0.01) for seed in (100, 200)]
+
+
+def test_lines_of_one_file_are_loaded_in_many_tasks(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(holdout, "spread_rows", partial(spread_rows, rows_per_task=100))
+    stored = spark.read.parquet(table_path(small_dir, "kdd_lines")).coalesce(1)
+    labeled, _ = holdout._loaded_once(spark, stored, str(tmp_path))
+    sizes = [r["count"] for r in labeled.groupBy("_metadata.file_path").count().collect()]
+    assert len(sizes) == -(-stored.count() // 100) and max(sizes) <= 110
+    assert labeled.count() == holdout.lines.load_labeled_lines(stored).count()

@@ -15,14 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from anomalab.llm.bit_filter import bit_filter, held
 from anomalab.llm.words import NOT_ALPHANUMERIC, mix, pieces, words
 from anomalab.sources.tables import read_table
 
 WINDOW = 10
 SHORTEST_ITEM = 5
 MOST_REPLACED = 2
-#: Size of the bit filter that training hashes pass before the join: 2**26 bits, 8 MB.
-FILTER_BITS = 26
 
 _FACTORS = mix(np.arange(1, WINDOW + 1, dtype=np.uint64)) | np.uint64(1)
 _MASKS = list(combinations(range(WINDOW // 2), 2))
@@ -81,19 +80,6 @@ def _benchmark_seeds(benchmark: DataFrame, item_id: str, text: str) -> DataFrame
     return items.mapInArrow(make, f"id {id_type}, at long, {_SEED_TYPE}")
 
 
-def _bit_filter(seeds: DataFrame) -> np.ndarray:
-    """One bit for each possible value of a key's leading bits, of fixed size for any benchmark."""
-    value = F.shiftrightunsigned("key", 64 - FILTER_BITS) + 1
-    parts = seeds.groupBy(F.bitmap_bucket_number(value).alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(value)).alias("bits")
-    )
-    bits = np.zeros(1 << FILTER_BITS - 3, np.uint8)
-    for row in parts.toLocalIterator():
-        start = (row["part"] - 1) * len(row["bits"])
-        bits[start : start + len(row["bits"])] = np.frombuffer(row["bits"], np.uint8)
-    return bits
-
-
 def find_overlaps(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -124,7 +110,7 @@ def _matched_windows(docs: DataFrame, seeds: DataFrame, doc_id: str = "doc_id",
     """First and last word of every window of a document that agrees with a benchmark window,
     and that window, from the benchmark's distinct windows with their keys."""
     spark = docs.sparkSession
-    bits = spark.sparkContext.broadcast(_bit_filter(seeds))
+    bits = spark.sparkContext.broadcast(bit_filter(seeds))
     short = [r[0] for r in seeds.select(F.size("window").alias("n")).distinct().collect() if r[0] < WINDOW]
     lengths = [*short, WINDOW]
 
@@ -133,9 +119,7 @@ def _matched_windows(docs: DataFrame, seeds: DataFrame, doc_id: str = "doc_id",
             w = words(piece.column("text"), NOT_ALPHANUMERIC)
             found = []
             for length, keys in _seeds(w.hashes, lengths):
-                value = keys >> np.uint64(64 - FILTER_BITS)
-                bit = bits.value[value >> np.uint64(3)] >> (value & np.uint64(7)).astype(np.uint8) & 1
-                at = np.flatnonzero(bit)
+                at = np.flatnonzero(held(bits.value, keys))
                 found.append((length, keys[at], at))
             yield from _rows(piece.column("id"), found, w, False)
 

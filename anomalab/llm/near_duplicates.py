@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from anomalab.llm.bit_filter import may_be_in
 from anomalab.llm.components import connected_components, whole_groups
 from anomalab.llm.words import mix, pieces, run_starts, shingles, words
 from anomalab.session import fresh_path, materialize, write_and_read
@@ -246,10 +247,10 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     )
     worded = texts.where(~F.col("text_hash").startswith("blank "))
     clusters = connected_components(candidate_links(worded.select(F.col("text_hash").alias("id"), "sketch")))
+    clustered = clusters.withColumnRenamed("node", "text_hash")
     members = (
-        clusters.withColumnRenamed("node", "text_hash")
-        .join(texts.select("text_hash", "first_id", "copies"), "text_hash")
-        .join(rows.withColumnRenamed("id", "_id"), "text_hash")
+        clustered.join(texts.select("text_hash", "first_id", "copies"), "text_hash")
+        .join(rows.withColumnRenamed("id", "_id").where(may_be_in(clustered, "text_hash")), "text_hash")
         .where(F.col("_id").eqNullSafe(F.col("first_id")))
         .dropDuplicates(["text_hash"])
         .select(F.col("text_hash").alias("id"), "component", "copies", "text")
@@ -278,13 +279,14 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     )
     chosen = found.groupBy("component").agg(F.min(F.struct("doc_id", "_key"))["_key"].alias("_key"))
     first = F.coalesce("_chosen", F.lit(False))
-    # Only what goes, or comes more than once, is looked up: while that is small, Spark
-    # broadcasts it and no text moves.
+    # Only what goes, or comes more than once, is looked up, so most texts never move.
     ruled = found.join(chosen.select("_key", F.lit(True).alias("_chosen")), "_key", "left").select("_key", first.alias("_first"), "rows")
-    ruled = write_and_read(ruled.where("NOT _first OR rows > 1"), fresh_path(spark, "near-duplicates"))
+    ruled = write_and_read(ruled.where("NOT _first OR rows > 1").select("_key", "_first"), fresh_path(spark, "near-duplicates"))
     keyed = docs.select("*", key(_text_hash()))
-    repeated = keyed.join(ruled.where("_first").select("_key"), "_key", "left_semi").dropDuplicates(["_key"])
-    return keyed.join(ruled, "_key", "left_anti").unionByName(repeated).select(*docs.columns)
+    listed = may_be_in(ruled, "_key")
+    # Keys that passed the filter by chance are not ruled on, and each has a single row.
+    looked_up = keyed.where(listed).join(ruled, "_key", "left").where(F.coalesce("_first", F.lit(True))).dropDuplicates(["_key"])
+    return keyed.where(~listed).select(*docs.columns).unionByName(looked_up.select(*docs.columns))
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

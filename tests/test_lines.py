@@ -84,3 +84,14 @@ def test_text_lines_keep_their_ids_however_files_are_cut(spark, tmp_path):
     assert blocks[0] == 1 and blocks[1] > 5
     assert found[0] == found[1]
     assert [(r["line_id"], r["value"]) for r in found[0]] == list(enumerate(expected))
+
+
+def test_fields_of_number_characters_are_still_checked(spark):
+    """Fields made of digits, signs, dots and exponents count only where they form a number."""
+    fields = {"1-2": None, "": None, " ": None, ".": None, "1e": None, "+-1": None, "1 2": None,
+              "1.": 1.0, ".5": 0.5, " +1E2 ": 100.0, "-0": 0.0, "1e999": float("inf"), "1d": None, "0x1p3": None}
+    rows = [(k, "f", f"7,{field},3,e5,,") for k, field in enumerate(fields)]
+    found = lines.classify_lines(spark.createDataFrame(rows, "line_id long, file_name string, value string"), width=3)
+    reasons = {None: "not_numeric", float("inf"): "not_finite"}
+    for row, value in zip(found.orderBy("line_id").collect(), fields.values(), strict=True):
+        assert (row["token"], row["features"], row["reason"]) == ("e5", [7.0, value, 3.0], reasons.get(value))

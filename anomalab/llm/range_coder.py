@@ -21,36 +21,45 @@ RATE = 5
 _ONE = 1 << MIX_BITS
 _U = np.uint64
 _TOP, _BOTTOM, _WORD = _U(1 << 48), _U(1 << 32), _U(16)
+_HASH_SHIFTS = np.array([[3], [4]])
+#: Change of a slot's confidence after a miss at 0 to 3 (at 0 the slot is refilled), then after a hit.
+_SURER = np.array([0, -1, -1, -1, 1, 1, 1, 0], np.int32)
+_CHANCE = np.arange(_ONE)
+#: The next value of every chance after a miss, then after a hit.
+_NEXT_CHANCE = np.concatenate([_CHANCE + (aim - _CHANCE >> RATE) for aim in (0, _ONE)]).clip(32, _ONE - 32)
 
 
 class _Predictors:
     """What every block has seen so far: one slot per context with an id and a confidence from
-    0 to 3, and the adaptive chance that a slot of each confidence is right."""
+    0 to 3, and the adaptive chance that a slot of each confidence is right.
+
+    Arrays have a row for each order, 2 and then 1, so that one numpy call serves both.
+    """
 
     def __init__(self, blocks: int):
-        self.rows = np.arange(blocks)
-        self.slots = [np.zeros(blocks << SLOT_BITS, np.int32) for _ in range(2)]
-        self.chances = [np.full(blocks * 4, _ONE // 8, np.int64) for _ in range(2)]
+        rows = np.arange(2 * blocks).reshape(2, blocks)
+        self.first_slot, self.first_chance = rows << SLOT_BITS, rows * 4
+        self.slots = np.zeros(2 * blocks << SLOT_BITS, np.int32)
+        self.chances = np.full(2 * blocks * 4, _ONE // 8, np.int64)
         self.last = self.before = np.zeros(blocks, np.int64)
 
-    def guess(self) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-        """The predicted ids of order 2 and order 1, and their shares of the probability."""
-        mask = (1 << SLOT_BITS) - 1
-        hashes = ((self.last * 40503 + self.before * 30011) >> 3, self.last * 40503 >> 4)
-        self.at = [(self.rows << SLOT_BITS) + (h & mask) for h in hashes]
-        self.held = [slots[at] for slots, at in zip(self.slots, self.at)]
-        self.of_chance = [self.rows * 4 + (held & 3) for held in self.held]
-        two, one = (chances[at] for chances, at in zip(self.chances, self.of_chance))
-        return [held >> 2 for held in self.held], two, np.maximum((_ONE - two) * one >> MIX_BITS, 1)
-
-    def learn(self, ids: np.ndarray, hits: list[np.ndarray]) -> None:
-        for slots, at, held, chances, of_chance, hit in zip(
-            self.slots, self.at, self.held, self.chances, self.of_chance, hits
-        ):
-            sure = held & 3
-            slots[at] = np.where(hit, held + (sure < 3), np.where(sure > 0, held - 1, ids << 2))
-            chance = chances[of_chance]
-            chances[of_chance] = np.clip(chance + (np.where(hit, _ONE, 0) - chance >> RATE), 32, _ONE - 32)
+    def guess(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The predicted ids of both orders, and the shares of the probability of each."""
+        contexts = np.empty(self.first_slot.shape, np.int64)
+        np.multiply(self.last, 40503, out=contexts[1])
+        np.add(contexts[1], self.before * 30011, out=contexts[0])
+        self.at = (contexts >> _HASH_SHIFTS & (1 << SLOT_BITS) - 1) + self.first_slot
+        self.held = self.slots[self.at]
+        self.sure = self.held & 3
+        self.of_chance = self.first_chance + self.sure
+        self.chance = self.chances[self.of_chance]
+        two, one = self.chance
+        return self.held >> 2, two, np.maximum((_ONE - two) * one >> MIX_BITS, 1)
+
+    def learn(self, ids: np.ndarray, hits: np.ndarray) -> None:
+        outcome = self.sure + (hits << 2)
+        self.slots[self.at] = np.where(outcome == 0, ids << 2, self.held + _SURER[outcome])
+        self.chances[self.of_chance] = _NEXT_CHANCE[self.chance + (hits << MIX_BITS)]
         self.before, self.last = self.last, ids
 
 
@@ -80,18 +89,19 @@ def encode(ids: np.ndarray) -> tuple[bytes, bytes, list[int], list[int]]:
     words, ends = np.zeros((blocks, 3 * BLOCK + 8), "<u2"), np.zeros(blocks, np.int64)
     known = _Predictors(blocks)
     for now, rank in zip(columns, ranks):
-        (second, first), two, one = known.guess()
-        hit_two, hit_one = second == now, first == now
+        guesses, two, one = known.guess()
+        hits = guesses == now
+        hit_two, hit_one = hits
         rest = _ONE - two - one
         start = np.where(hit_two, 0, np.where(hit_one, two << COUNT_BITS, (two + one << COUNT_BITS) + below[rank] * rest))
         size = np.where(hit_two, two << COUNT_BITS, np.where(hit_one, one << COUNT_BITS, shares[rank] * rest))
         unit = width >> _U(COUNT_BITS + MIX_BITS)
         low += unit * start.astype(_U)
         width = unit * size.astype(_U)
-        known.learn(now, [hit_two, hit_one])
+        known.learn(now, hits)
         while True:
             settled = (low ^ (low + width)) < _TOP
-            at = np.flatnonzero(settled | (width < _BOTTOM))
+            at = (settled | (width < _BOTTOM)).nonzero()[0]
             if not len(at):
                 break
             left = low[at]
@@ -100,7 +110,7 @@ def encode(ids: np.ndarray) -> tuple[bytes, bytes, list[int], list[int]]:
             width[at] = np.where(settled[at], width[at], (~left + _U(1)) & (_BOTTOM - _U(1))) << _WORD
             low[at] = left << _WORD
     for _ in range(4):
-        words[known.rows, ends] = low >> _U(48)
+        words[np.arange(blocks), ends] = low >> _U(48)
         ends, low = ends + 1, low << _WORD
     coded = b"".join(row[:end].tobytes() for row, end in zip(words, ends))
     sums = [zlib.crc32(ids[k : k + BLOCK].astype("<u4").tobytes()) for k in range(0, len(ids), BLOCK)]
@@ -125,7 +135,8 @@ def decode(table: bytes, coded: bytes, sizes: list[int], sums: list[int], count:
     out = np.empty((BLOCK, blocks), np.uint32)
     known = _Predictors(blocks)
     for row in out:
-        (second, first), two, one = known.guess()
+        guesses, two, one = known.guess()
+        second, first = guesses
         rest = _ONE - two - one
         unit = width >> _U(COUNT_BITS + MIX_BITS)
         value = np.minimum((code - low) // unit, _BOTTOM - _U(1)).astype(np.int64)
@@ -139,10 +150,10 @@ def decode(table: bytes, coded: bytes, sizes: list[int], sums: list[int], count:
         low += unit * start.astype(_U)
         width = unit * size.astype(_U)
         row[:] = now
-        known.learn(now, [second == now, first == now])
+        known.learn(now, guesses == now)
         while True:
             settled = (low ^ (low + width)) < _TOP
-            at = np.flatnonzero(settled | (width < _BOTTOM))
+            at = (settled | (width < _BOTTOM)).nonzero()[0]
             if not len(at):
                 break
             left = low[at]

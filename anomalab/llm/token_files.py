@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anomalab.llm import range_coder
+from anomalab.llm.text_encoder import TextEncoder
 from anomalab.llm.words import pieces
 from anomalab.operators.ordered import running_totals
 from anomalab.session import fresh_path, write_and_read
@@ -48,7 +49,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str) -> DataFr
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, number = load_tokenizer(tokenizer_file), 0
+        encoder, number = TextEncoder(load_tokenizer(tokenizer_file)), 0
         held: list[tuple] = []
 
         def segment() -> pa.RecordBatch:
@@ -68,8 +69,8 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str) -> DataFr
         for piece in pieces(batches, most=500_000):
             part = piece.column("part")[:1]
             texts = [text or "" for text in piece.column("text").to_pylist()]
-            ids = [np.array([*x.ids, END_ID], np.uint32) for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            held.append((piece.column("doc_id"), np.concatenate(ids), np.array([len(x) for x in ids])))
+            ids, ends = encoder.encode(texts)
+            held.append((piece.column("doc_id"), np.insert(ids, ends, END_ID), np.diff(ends, prepend=0) + 1))
             if sum(len(ids) for _, ids, _ in held) >= SEGMENT_IDS:
                 yield segment()
                 held, number = [], number + 1

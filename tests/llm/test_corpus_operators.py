@@ -132,6 +132,13 @@ def test_range_coder_round_trip(ids):
     assert range_coder.decode(*range_coder.encode(np.array(ids, np.int64)), len(ids)).tolist() == ids
 
 
+def test_coded_ids_keep_their_form():
+    # Files written earlier must stay readable, so the same ids give the same bytes.
+    ids = np.arange(20_000) ** 2 % 997 * (np.arange(20_000) % 50 // 10)
+    table, coded, sizes, sums = range_coder.encode(ids)
+    assert (zlib.crc32(coded), len(coded), sizes[0], sums[0]) == (1400095667, 16730, 3394, 2475216188)
+
+
 def test_damaged_blocks_are_noticed():
     table, coded, sizes, sums = range_coder.encode(np.arange(6000))
     for at in (0, len(coded) // 2):

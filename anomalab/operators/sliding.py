derive_traffic_features moves each connection once per sliding sum

Symptom: The query shuffled 841 MB for 1.5 million connections, whose table takes 51 MB.
Evidence: In Spark's event log, 516 MB of that was the four sliding sums: every connection was sent once when it enters a window and again when it leaves, with its host, service and counters a second time beside the row. The numbering before them carried the time and the id twice.
Fix: A connection is sent once for each part it counts in, and what it does there is written out after the move. Time and id travel once, and a position is dropped after its last sum. The number of partitions is given, so that Spark does not merge the smaller ones into tasks that sort more. Connections without a time are kept, as before.
Effect: at 1 GB of input CPU 1500 -> 1401 s, shuffle 8.54 -> 5.24 GB, spill 0.05 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 872 -> 302 MB; at 6 GB of input CPU 6999 -> 6238 s, shuffle 50.55 -> 31.39 GB, spill 0.28 -> 0.06 GB, read 1.22 -> 1.22 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 1141 -> 1007 MB; with hot keys, at 1 GB of input CPU 1512 -> 1332 s, shuffle 8.36 -> 5.17 GB, spill 0.04 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 872 -> 302 MB.

@@ -32,31 +32,36 @@ def sliding_sums(
     part = lambda position: F.floor(position / F.lit(part_width)).cast("long")
     position, leaves = F.col(at), F.col(at) + F.lit(width + 1)
     first, last = part(position), part(position + F.lit(width))
-    row, nothing = F.struct(*rows.columns), F.lit(None)
-    event = lambda where, when, sign, kept: F.struct(
-        where.alias("_part"), when.alias("_when"), F.lit(sign).alias("_sign"), kept.alias("_row")
-    )
+    # Each row moves once for each part that it counts in, dealt out by group and part, so that
+    # rows are in place for both windows.  What it does there is written out after the move.
+    placed = rows.select("*", F.explode(F.when(last > first, F.array(first, last)).otherwise(F.array(first))).alias("_part"))
+    # With their number given, Spark does not merge partitions by their size on the way, which
+    # says little about the memory that sorting takes here.
+    placed = placed.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *groups, "_part")
+    keys = [f"_group_{k}" for k in range(len(groups))]
+    # Columns that the windows go by are beside the rest of the row, not in it as well.
+    beside = {**({within: "_within"} if within else {}), **dict(zip(groups, keys, strict=True))}
+    row, nothing = F.struct(*[c for c in rows.columns if c not in beside]), F.lit(None)
+    event = lambda when, sign, kept: F.struct(when.alias("_when"), F.lit(sign).alias("_sign"), kept.alias("_row"))
     moves = F.array(
-        event(first, position, 1, row),
-        F.when(part(leaves) == first, event(first, leaves, -1, nothing)),
-        F.when(last > first, event(last, position, 1, nothing)),
-        F.when((last > first) & (part(leaves) == last), event(last, leaves, -1, nothing)),
+        event(position, 1, F.when(F.col("_part").eqNullSafe(first), row)),
+        F.when(part(leaves) == F.col("_part"), event(leaves, -1, nothing)),
     )
-    keys = [f"_group_{k}" for k in range(len(groups))]
     inner = dict(within_values or {})
-    events = rows.select(
+    events = placed.select("*", F.explode(moves).alias("_event")).where(F.col("_event").isNotNull()).select(
         *[F.col(g).alias(k) for g, k in zip(groups, keys, strict=True)],
+        "_part",
         (F.lit(None) if within is None else F.col(within)).alias("_within"),
-        *[value.cast("long").alias(f"_value_{name}") for name, value in {**values, **inner}.items()],
-        F.explode(moves).alias("_event"),
-    ).where(F.col("_event").isNotNull()).select("*", "_event.*").drop("_event")
-    # Dealt out by group and part, rows are in place for both windows.
-    placed = events.repartition(*keys, "_part")
+        "_event._when",
+        "_event._row",
+        *[(F.col("_event._sign") * value.cast("long")).alias(f"_value_{name}") for name, value in {**values, **inner}.items()],
+    )
     # The default frame: everything up to this position, rows at the same position included.
     running = Window.partitionBy(*keys, "_part").orderBy("_when")
     running_within = Window.partitionBy(*keys, "_part", "_within").orderBy("_when")
-    total = lambda name, window: F.sum(F.col("_sign") * F.col(f"_value_{name}")).over(window).alias(name)
-    summed = placed.select(
-        "_row", *[total(name, running) for name in values], *[total(name, running_within) for name in inner]
+    total = lambda name, window: F.sum(f"_value_{name}").over(window).alias(name)
+    summed = events.select(
+        "_row", *beside.values(), *[total(name, running) for name in values], *[total(name, running_within) for name in inner]
     )
-    return summed.where(F.col("_row").isNotNull()).select("_row.*", *values, *inner)
+    columns = [F.col(beside.get(c, f"_row.{c}")).alias(c) for c in rows.columns]
+    return summed.where(F.col("_row").isNotNull()).select(*columns, *values, *inner)

@@ -38,8 +38,7 @@ def derive_traffic_features(
     """
     flag = F.coalesce(F.col("flag"), F.lit(""))
     rows = dedupe_records(records).select(
-        "conn_id", "dst_host", "service",
-        F.unix_micros("ts").alias("at"),
+        "dst_host", "service",
         F.struct("ts", "conn_id").alias("place"),
         flag.isin(SYN_ERRORS).cast("int").alias("syn"),
         (flag == REJECTED).cast("int").alias("rej"),
@@ -48,9 +47,9 @@ def derive_traffic_features(
     for group, name in (("dst_host", "host_place"), ("service", "service_place")):
         placed = running_totals(rows, [group], "place", ["one"], rows_per_part=rows_per_part)
         rows = placed.withColumnRenamed("cum_one", name).drop("tot_one")
-    rows = rows.drop("place")
+    rows = rows.select("*", "place.conn_id", F.unix_micros("place.ts").alias("at")).drop("place", "one")
 
-    one, syn, rej = F.col("one"), F.col("syn"), F.col("rej")
+    one, syn, rej = F.lit(1), F.col("syn"), F.col("rej")
     recent = (RECENT_MICROS, time_part)
     last = (RECENT_RECORDS - 1, record_part)
     for group, at, (width, part), values, within, same in (
@@ -60,6 +59,8 @@ def derive_traffic_features(
         ("service", "service_place", last, {"ls": one, "ls_syn": syn, "ls_rej": rej}, "dst_host", "ls_same"),
     ):
         rows = sliding_sums(rows, [group], at, width, part, values, within, {same: one} if same else None)
+        if (group, at) != ("dst_host", "at"):
+            rows = rows.drop(at)  # no later sum asks for it, so it need not move again
 
     def features(prefix: str, h: str, s: str, same_service: str, same_host: str) -> list:
         # Each set holds the connection itself, so no divisor is zero.

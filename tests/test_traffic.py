@@ -117,3 +117,19 @@ def test_sums_within_a_column_share_the_exchange(spark):
     ]
     plan = summed._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
     assert plan.count("Exchange") == 1
+
+
+def test_rows_move_once_and_not_once_per_event(spark):
+    rows = spark.createDataFrame([(1, "h", "a"), (2, "h", "b")], "at long, host string, service string")
+    summed = sliding_sums(rows, ["host"], "at", 2, 5, {"all": F.lit(1)}, "service", {"same": F.lit(1)})
+    plan = summed._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    above, below = plan.split("Exchange")
+    assert "_when" in above and "_when" not in below
+
+
+def test_rows_without_a_position_are_kept(spark):
+    rows = spark.createDataFrame([(None, "h"), (None, "h"), (1, "h"), (None, None)], "at long, host string")
+    got = sliding_sums(rows, ["host"], "at", 2, 5, {"all": F.lit(1)}).collect()
+    assert sorted((str(r["host"]), str(r["at"]), r["all"]) for r in got) == [
+        ("None", "None", 1), ("h", "1", 1), ("h", "None", 2), ("h", "None", 2)
+    ]

feature_drift works out the daily value counts once

Symptom: The query shuffled 308 MB for 1.5 million connections, whose table takes 51 MB.
Evidence: In Spark's event log, the connections went through the shuffle that removes repeated deliveries twice, and were encoded and counted twice, because two later steps each ask for the counts of every day's values.
Fix: These counts, which are few beside the connections, are written once to the shared folder, and both steps read them there.
Effect: at 1 GB of input CPU 976 -> 720 s, shuffle 2.90 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.58 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 3472 -> 2446 s, shuffle 17.34 -> 8.80 GB, spill 0.00 -> 0.00 GB, read 5.71 -> 3.43 GB, longest task 32 -> 29 s, peak JVM execution memory of a task 361 -> 361 MB; with hot keys, at 1 GB of input CPU 973 -> 817 s, shuffle 2.90 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.58 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from anomalab.operators.ordered import join_on_keys, running_totals
+from anomalab.session import fresh_path, write_and_read
 
 
 def _value_counts(rows: DataFrame, groups: Sequence[str], name: str) -> DataFrame:
@@ -31,7 +32,8 @@ def feature_drift(
     group's own values: between two of these only the reference changes, so the largest
     difference lies at one of them or just before it.
     """
-    now = _value_counts(current, [group], "n")
+    # Asked for twice below.  The counts are few beside the rows, which are thus worked out once.
+    now = write_and_read(_value_counts(current, [group], "n"), fresh_path(current.sparkSession, "value-counts"))
     known = _value_counts(reference, [], "r").unionByName(now.select("slot", "value", F.lit(0).cast("long").alias("r")))
     totals = running_totals(known.groupBy("slot", "value").agg(F.sum("r").alias("r")), ["slot"], "value", ["r"], rows_per_part=rows_per_part)
     running = running_totals(now, [group, "slot"], "value", ["n"], rows_per_part=rows_per_part)

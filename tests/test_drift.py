@@ -1,6 +1,7 @@
 """Distances between feature distributions: by hand, and laws they keep."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from anomalab.operators.drift import feature_drift
 
@@ -39,3 +40,24 @@ def test_equal_shares_are_at_distance_zero_and_codes_can_be_renumbered(spark):
 def test_without_reference_rows_or_current_ones(spark):
     assert distances(spark, [], [("a", [1.0, 2.0])]) == {("a", 0): (1, None), ("a", 1): (1, None)}
     assert distances(spark, [([1.0, 2.0],)], []) == {}
+
+
+def test_current_rows_are_worked_out_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def features(value):
+        seen.add(1)
+        return [value, 1.0]
+
+    # Spark may call a deterministic function more than once for a row.
+    counted = F.udf(features, "array<double>").asNondeterministic()
+    current = spark.range(6).select(F.lit("a").alias("day"), counted(F.col("id").cast("double")).alias("features"))
+    found = feature_drift(spark.createDataFrame([([9.0, 1.0],)], REFERENCE), current, "day", [1]).collect()
+    assert sorted((r["slot"], r["records"], r["distance"]) for r in found) == [(0, 6, 1.0), (1, 6, 0.0)]
+    assert seen.value == 6
+
+
+def test_null_groups_and_values_and_rows_without_features(spark):
+    current = [(None, [None, 1.0]), (None, [2.0, 1.0]), ("a", None), ("b", [])]
+    assert distances(spark, [([2.0, 1.0],)], current)[None, 1] == (2, 0.0)
+    assert distances(spark, [([2.0, 1.0],)], current).keys() == {(None, 0), (None, 1)}
